@@ -8,6 +8,7 @@ to the table, whose commit records how far it has followed the journal.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumecast.jobs.run_log import RunLog
 from plumecast.operators.ingest import hourly_features
 from plumecast.operators.versions import newest
 from plumecast.schema import FEATURE_SCHEMA, POLL_ORDER, READING_KEY
@@ -16,20 +17,21 @@ from plumecast.sources.keyed_table import KeyedTable, TableSpec
 from plumecast.sources.landing import Landing
 from plumecast.sources.pollution import current_readings
 
-_MARK = "hourly_ingest"
+JOB = "ingest"
+
 _JOURNAL = TableSpec(
     schema=f"run bigint, payload_id bigint, fetched_at timestamp, {FEATURE_SCHEMA}",
     key=["payload_id"],
     description="The feature row that each ingested poll produced",
-    partition_seconds="epoch_s",
+    partition_seconds="unix_seconds(fetched_at)",
 )
 
 
 def _follow_journal(table: KeyedTable, journal: KeyedTable) -> None:
-    applied, written = table.commit().marks.get(_MARK, 0), journal.commit().number
+    applied, written = table.head().marks.get(JOB, 0), journal.head().number
     if applied < written:
-        pending = journal.read().where(F.col("run") > applied)
-        table.publish(table.stage(newest(pending, READING_KEY, POLL_ORDER)), {_MARK: written})
+        pending = journal.written_after(applied).where(F.col("run") > applied)
+        table.publish(table.stage(newest(pending, READING_KEY, POLL_ORDER)), {JOB: written})
 
 
 def run_hourly_ingest(landing: Landing, features: FeatureTable) -> DataFrame:
@@ -37,11 +39,11 @@ def run_hourly_ingest(landing: Landing, features: FeatureTable) -> DataFrame:
     spark = features.spark
     table = features.get_or_create()
     journal = KeyedTable.get_or_create(spark, f"{features.path}/ingest_journal", _JOURNAL)
-    _follow_journal(table, journal)
-
-    polls = current_readings(landing.read(spark)).distinct()
-    unseen = polls.join(journal.read_around(polls), "payload_id", "left_anti")
-    run = F.lit(journal.commit().number + 1)
-    journal.upsert(hourly_features(unseen, table.read()).withColumn("run", run))
-    _follow_journal(table, journal)
+    with RunLog(features, JOB).run():
+        _follow_journal(table, journal)
+        payloads = landing.read(spark)
+        unseen = payloads.join(journal.read_around(payloads), "payload_id", "left_anti")
+        rows = hourly_features(current_readings(unseen).distinct(), table.read())
+        journal.upsert(rows.withColumn("run", F.lit(journal.head().number + 1)))
+        _follow_journal(table, journal)
     return table.read()

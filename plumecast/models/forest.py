@@ -23,8 +23,9 @@ Result = TypeVar("Result")
 MAX_PARTITION_ROWS = 2_000_000
 _PARTITION_SCALE_ROWS = 20_000
 _MIN_PARTITIONS = 3
-# Histograms for this many megabytes of nodes are filled per pass, few enough to stay in cache.
-_HISTOGRAM_MB = 32
+# Megabytes of histograms that one pass over the rows fills. Few stay in the processor's cache,
+# but once rows no longer fit in memory it is cheaper to make fewer passes.
+_HISTOGRAM_MB, _HISTOGRAM_MB_WHEN_LARGE, _LARGE_ROWS = 32, 256, 50_000_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def fit_models(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> F
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy="all",
-            maxMemoryInMB=_HISTOGRAM_MB,
+            maxMemoryInMB=_HISTOGRAM_MB if row_count < _LARGE_ROWS else _HISTOGRAM_MB_WHEN_LARGE,
         )
         return PipelineModel([assembler.copy(), forest.fit(examples)])
 

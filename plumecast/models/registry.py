@@ -43,7 +43,7 @@ def _load(spark: SparkSession, paths: dict[int, str]) -> ForecastModels:
 
 def load_models(spark: SparkSession, folder: str) -> ForecastModels:
     """The models that were saved in `folder` last; none if there was no save."""
-    return _load(spark, dict(JsonLog(Location(spark, folder) / "index").read() or []))
+    return _load(spark, dict(JsonLog(Location(spark, folder) / "index").last() or []))
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ class ModelRegistry:
         if not models.pipelines:
             return {}
         paths = save_models(self.spark, models, self.model_folder)
-        latest = {row.horizon: row.model_version for row in latest_entries(self.entries()).collect()}
+        latest = dict(latest_entries(self.entries()).select("horizon", "model_version").collect())
         last_id = self.entries().agg(F.max("entry_id")).first()[0] or 0
         versions = {horizon: (latest[horizon] or 0) + 1 for horizon in paths}
         added = [

@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.functions.aqi import TOP_OF_SCALE, aqi_of
@@ -11,7 +11,7 @@ from plumecast.functions.clock import HOUR_S, calendar_fields, instant, period_i
 from plumecast.functions.inputs import input_array, input_name
 from plumecast.functions.numeric import all_present, nan_as_null
 from plumecast.operators.cleaning import TRIAL_CUTOFF_S, has_usable_pm2_5
-from plumecast.operators.series import with_frames
+from plumecast.operators.series import with_previous
 from plumecast.schema import MODEL_INPUTS, POLLUTANTS, READING_KEY
 
 SKEW_TOLERANCE = 1e-6
@@ -41,14 +41,10 @@ def audit_features(features: DataFrame, cutoff_s: int = TRIAL_CUTOFF_S) -> DataF
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """One row per run of clock hours in which a station has no reading, between two that do."""
-
-    def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("previous_s", F.lag("epoch_s").over(window))
-
     first_missing = period_index(F.col("previous_s"), HOUR_S) + 1
     next_covered = period_index(F.col("epoch_s"), HOUR_S)
     return (
-        with_frames(readings.select(*READING_KEY), with_previous, before=1)
+        with_previous(readings.select(*READING_KEY), {"previous_s": "epoch_s"})
         .where(first_missing < next_covered)
         .select(
             "station_id",

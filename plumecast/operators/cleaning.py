@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.functions.aqi import aqi_change, aqi_of
@@ -13,7 +13,7 @@ from plumecast.operators.series import (
     nearest_later,
     row_index,
     time_blocks,
-    with_frames,
+    with_previous,
     with_scans,
 )
 from plumecast.schema import CALENDAR, FEATURE_VALUES, POLLUTANTS, READING_KEY, WEATHER
@@ -45,24 +45,21 @@ def usable_readings(features: DataFrame, cutoff_s: int = TRIAL_CUTOFF_S) -> Data
     )
 
 
-def with_change_rate(readings: DataFrame) -> DataFrame:
-    """Set `aqi_change_rate` against the station's previous row, however long ago that was."""
+def _change_from_previous(readings: DataFrame) -> DataFrame:
+    change = aqi_change(F.col("aqi"), F.col("_previous"))
+    return readings.withColumn("aqi_change_rate", change).drop("_previous")
 
-    def compare(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        previous = F.lag("aqi").over(window)
-        return rows.withColumn("aqi_change_rate", aqi_change(F.col("aqi"), previous))
 
-    return with_frames(readings, compare, before=1)
+def with_change_rate(readings: DataFrame) -> DataFrame:
+    """Set `aqi_change_rate` against the station's previous row, however long ago that was."""
+    return _change_from_previous(with_previous(readings, {"_previous": "aqi"}))
 
 
 def clean_history(features: DataFrame, cutoff_s: int = TRIAL_CUTOFF_S) -> DataFrame:
     """The usable readings, numbered in time order and with their change in AQI."""
     scans = {"row_index": row_index(), "_previous": nearest_earlier(F.col("aqi"))}
-    return (
-        with_scans(usable_readings(features, cutoff_s), scans)
-        .withColumn("aqi_change_rate", aqi_change(F.col("aqi"), F.col("_previous")))
-        .select(*READING_KEY, "row_index", *FEATURE_VALUES)
-    )
+    scanned = with_scans(usable_readings(features, cutoff_s), scans)
+    return _change_from_previous(scanned).select(*READING_KEY, "row_index", *FEATURE_VALUES)
 
 
 def attach_weather(readings: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
@@ -82,12 +79,8 @@ def history_with_weather(
     """
     readings = usable_readings(features, cutoff_s)
     joined = time_blocks(attach_weather(readings, weather, "left"))
-    return (
-        with_scans(joined, {"_previous": nearest_earlier(F.col("aqi"))}, outline=readings)
-        .withColumn("aqi_change_rate", aqi_change(F.col("aqi"), F.col("_previous")))
-        .drop("_previous")
-        .where(all_present(WEATHER))
-    )
+    scanned = with_scans(joined, {"_previous": nearest_earlier(F.col("aqi"))}, outline=readings)
+    return _change_from_previous(scanned).where(all_present(WEATHER))
 
 
 def fill_missing(readings: DataFrame, columns: Sequence[str] = tuple(POLLUTANTS)) -> DataFrame:

@@ -82,6 +82,15 @@ def with_frames(
     return interior.unionByName(seams).drop("_place", "_size", BLOCK)
 
 
+def with_previous(rows: DataFrame, columns: dict[str, str], series: Series = READINGS) -> DataFrame:
+    """For each new name in `columns`, add the given column's value in the row before."""
+
+    def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
+
+    return with_frames(rows, look_back, before=1, series=series)
+
+
 class Sides(NamedTuple):
     """Frames over the earlier rows, the later rows and all rows. The nearest row comes last."""
 

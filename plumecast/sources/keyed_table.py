@@ -70,6 +70,10 @@ def months_spanning(first_s: int, last_s: int) -> set[int]:
     return {day.year * 100 + day.month for day in days}
 
 
+def _number_of(batch_name: str) -> int:
+    return int(batch_name.partition("-")[0])
+
+
 def _months_in(batch_folder: Location) -> list[int]:
     return [int(entry.removeprefix("month=")) for entry in batch_folder.names()]
 
@@ -96,19 +100,19 @@ class KeyedTable:
             spec_file.create(json.dumps(asdict(spec)).encode())
         return cls(spark, path)
 
-    def commit(self, number: int | None = None) -> Commit:
-        """The given commit, by default the newest. Commit 0 is the empty table."""
-        stored = self._commits.read(number) or asdict(Commit())
+    def head(self) -> Commit:
+        """The present state. Commit 0 is the empty table."""
+        stored = self._commits.last() or asdict(Commit())
         batches = {int(month): names for month, names in stored["batches"].items()}
         return Commit(stored["number"], batches, stored["marks"])
 
     def months(self) -> list[int]:
         """The months that hold rows."""
-        return list(self.commit().batches)
+        return list(self.head().batches)
 
-    def read(self, months: Iterable[int] | None = None, commit: int | None = None) -> DataFrame:
-        """The rows, optionally of some months only or as they stood at an earlier commit."""
-        batches = self.commit(commit).batches
+    def read(self, months: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they stand now, optionally of some months only."""
+        batches = self.head().batches
         if months is not None:
             batches = {month: batches[month] for month in months if month in batches}
         revised = {month: names for month, names in batches.items() if len(names) > 1}
@@ -127,16 +131,22 @@ class KeyedTable:
             return self.read()
         return self.read([month for (month,) in rows.select(self._month()).distinct().collect()])
 
-    def read_batch(self, batch: Batch) -> DataFrame:
+    def read_batch(self, batch: Batch, months: Iterable[int] | None = None) -> DataFrame:
         """The rows that `batch` inserts or replaces, whether or not it is published."""
-        return self._visible(self._scan((batch.name, month) for month in batch.months))
+        months = batch.months if months is None else {*batch.months} & {*months}
+        return self._visible(self._scan((batch.name, month) for month in months))
+
+    def written_after(self, number: int) -> DataFrame:
+        """Every row that the commits after `number` wrote, including those they compacted."""
+        parts = ((name, month) for month, names in self.head().batches.items() for name in names)
+        return self._visible(self._scan(part for part in parts if _number_of(part[0]) > number))
 
     def stage(self, rows: DataFrame, delete_where: Column | None = None) -> Batch:
         """Write rows with distinct, non-null keys without making them readable.
 
         Rows that meet `delete_where` remove their key from the table.
         """
-        number = self.commit().number + 1
+        number = self.head().number + 1
         name = f"{number:010d}-{uuid.uuid4().hex}"
         folder = self._root / f"data/{name}"
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
@@ -159,7 +169,7 @@ class KeyedTable:
         """Make a staged batch readable, and record `marks` in the same atomic step."""
         if not batch.months and not marks:
             return
-        parent = self.commit(batch.number - 1)
+        parent = self.head()
         grown = {month: [*parent.batches.get(month, []), batch.name] for month in batch.months}
         self._record(Commit(batch.number, parent.batches | grown, parent.marks | (marks or {})))
         if any(len(names) > MAX_BATCHES_PER_MONTH for names in grown.values()):
@@ -173,21 +183,21 @@ class KeyedTable:
 
     def compact(self, max_batches: int = 1) -> None:
         """Rewrite the months that have more than `max_batches`, so they read as plain scans."""
-        parent = self.commit()
+        parent = self.head()
         crowded = [month for month, names in parent.batches.items() if len(names) > max_batches]
         if crowded:
-            batch = self.stage(self.read(crowded, parent.number))
+            batch = self.stage(self.read(crowded))
             kept = {m: names for m, names in parent.batches.items() if m not in crowded}
             rewritten = {month: [batch.name] for month in batch.months}
             self._record(Commit(parent.number + 1, kept | rewritten, parent.marks))
 
     def superseded(self) -> list[str]:
         """Data folders that the newest commit does not use, for a retention policy to expire."""
-        head, data = self.commit(), self._root / "data"
+        head, data = self.head(), self._root / "data"
         return [
             f"{data.path}/{name}/month={month}"
             for name in data.names()
-            if int(name.partition("-")[0]) <= head.number
+            if _number_of(name) <= head.number
             for month in _months_in(data / name)
             if name not in head.batches.get(month, [])
         ]

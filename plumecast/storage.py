@@ -70,9 +70,9 @@ class JsonLog:
             bound *= 2
         return bisect_left(range(1, bound), True, key=lambda n: not self._file(n).exists())
 
-    def read(self, number: int | None = None) -> Any:
-        """The document with that number, by default the last; None for an empty log."""
-        number = self.last_number() if number is None else number
+    def last(self) -> Any:
+        """The newest document; None for an empty log."""
+        number = self.last_number()
         return json.loads(self._file(number).read()) if number else None
 
     def append(self, document: Any, number: int | None = None) -> None:

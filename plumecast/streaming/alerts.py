@@ -1,10 +1,10 @@
 """Notices for forecasts that change a station's alert level."""
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.operators.forecasts import with_alerts
-from plumecast.operators.series import Series, balanced_blocks, greatest, with_frames, with_scans
+from plumecast.operators.series import Series, balanced_blocks, greatest, with_previous, with_scans
 from plumecast.operators.versions import newest
 from plumecast.schema import RUN_ORDER
 from plumecast.sources.keyed_table import TableSpec
@@ -26,10 +26,6 @@ _LEVELS = TableSpec(
 _RUNS = Series(["station_id"], [*RUN_ORDER, "remembered"])
 
 
-def _with_previous_level(runs: DataFrame, window: WindowSpec) -> DataFrame:
-    return runs.withColumn("previous_level", F.lag("alert_level").over(window))
-
-
 class AlertChangeStream(TableStream):
     """Writes one notice for a station's first forecast and one for each change of level.
 
@@ -56,7 +52,7 @@ class AlertChangeStream(TableStream):
         position, handled = F.struct(*RUN_ORDER), F.col("handled")
         scans = {"handled": greatest(F.when(F.col("remembered"), position))}
         self.output.upsert(
-            with_frames(with_scans(log, scans, _RUNS), _with_previous_level, 1, series=_RUNS)
+            with_previous(with_scans(log, scans, _RUNS), {"previous_level": "alert_level"}, _RUNS)
             .where(handled.isNull() | (position > handled))
             .where(~F.col("alert_level").eqNullSafe(F.col("previous_level")))
         )

@@ -1,38 +1,31 @@
 """Continuous ingest of polls into the feature table."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.functions.aqi import aqi_change
 from plumecast.functions.numeric import all_present
 from plumecast.operators.ingest import latest_aqi, with_derived_columns
-from plumecast.operators.series import with_frames
+from plumecast.operators.series import with_previous
 from plumecast.operators.versions import overlay
 from plumecast.schema import POLL_ORDER, POLLUTANTS, READING_KEY
 from plumecast.sources.feature_store import FeatureTable
+from plumecast.sources.keyed_table import KeyedTable
 from plumecast.sources.pollution import current_readings
 from plumecast.streaming.base import POLLED_READINGS, TableStream, absorb
 
 
 def _changes_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The change in AQI of each arrived row and of the row after it, once both are stored."""
-
-    def compare(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns(
-            {
-                "aqi_change_rate": aqi_change(F.col("aqi"), F.lag("aqi").over(window)),
-                "follows_arrival": F.lag("arrived").over(window),
-            }
-        )
-
     series = overlay(
         stored.select(*READING_KEY, "aqi", F.lit(False).alias("arrived")),
         arrived.select(*READING_KEY, "aqi", F.lit(True).alias("arrived")),
         READING_KEY,
     )
     return (
-        with_frames(series, compare, before=1)
+        with_previous(series, {"previous_aqi": "aqi", "follows_arrival": "arrived"})
         .where(F.col("arrived") | F.col("follows_arrival"))
+        .withColumn("aqi_change_rate", aqi_change(F.col("aqi"), F.col("previous_aqi")))
         .select(*READING_KEY, "aqi_change_rate")
     )
 
@@ -55,12 +48,14 @@ class IngestStream(TableStream):
         batch = absorb(self._readings, polls, POLL_ORDER)
         if not batch.months:
             return
-        # Of the months before the oldest arrival, only each station's last row can matter.
-        earlier = {month for month in self.output.months() if month < min(batch.months)}
-        affected = {*self.output.months(), *batch.months} - earlier
-        stored = latest_aqi(self.output.read(earlier)).unionByName(
-            self.output.read(affected), allowMissingColumns=True
-        )
-        changes = _changes_around(stored, with_derived_columns(self._readings.read_batch(batch)))
-        streamed = with_derived_columns(self._readings.read(affected))
-        self.output.upsert(streamed.join(changes, READING_KEY))
+        arrived = with_derived_columns(self._readings.read_batch(batch))
+        affected = F.col("epoch_s") >= arrived.agg(F.min("epoch_s")).first()[0]
+
+        def affected_rows(table: KeyedTable) -> DataFrame:
+            return table.read(m for m in table.months() if m >= min(batch.months)).where(affected)
+
+        # Of all rows before the oldest arrival, only each station's last can matter.
+        predecessors = latest_aqi(self.output.read().where(~affected))
+        stored = predecessors.unionByName(affected_rows(self.output), allowMissingColumns=True)
+        streamed = with_derived_columns(affected_rows(self._readings))
+        self.output.upsert(streamed.join(_changes_around(stored, arrived), READING_KEY))

@@ -47,10 +47,10 @@ class WeatherJoinStream(TableStream):
         new_readings = absorb(self._readings, polls, POLL_ORDER)
         new_weather = absorb(self._weather, weather_reports(weather), ELEMENT_ORDER)
 
+        months = {*new_readings.months, *new_weather.months} & {*self._readings.months()}
         touched = self._readings.read_batch(new_readings).unionByName(
-            self._weather.read_batch(new_weather), allowMissingColumns=True
+            self._weather.read_batch(new_weather, months), allowMissingColumns=True
         )
-        months = {*new_readings.months, *new_weather.months} & {*self._readings.months()}
         readings = self._readings.read(months).join(touched, READING_KEY, "semi")
         joined = attach_weather(readings, self._weather.read(months)).withColumns(
             {"event_time": instant(F.col("epoch_s")), "aqi": aqi_of(F.col("pm2_5"))}

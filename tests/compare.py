@@ -45,7 +45,7 @@ def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows; doubles may differ in their last digits."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, f"columns are {actual.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for name in actual.column_names:
         _assert_same_column(name, actual[name], expected[name])
