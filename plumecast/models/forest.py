@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plumecast.functions.numeric import all_present
 from plumecast.schema import HORIZONS, MODEL_INPUTS, PREDICTIONS, READING_KEY, TARGETS
+from plumecast.session import heap_per_task_mb
 
 Result = TypeVar("Result")
 
@@ -23,9 +24,6 @@ Result = TypeVar("Result")
 MAX_PARTITION_ROWS = 2_000_000
 _PARTITION_SCALE_ROWS = 20_000
 _MIN_PARTITIONS = 3
-# Megabytes of histograms that one pass over the rows fills. Few stay in the processor's cache,
-# but once rows no longer fit in memory it is cheaper to make fewer passes.
-_HISTOGRAM_MB, _HISTOGRAM_MB_WHEN_LARGE, _LARGE_ROWS = 32, 256, 50_000_000
 
 
 @dataclass(frozen=True)
@@ -55,9 +53,13 @@ def for_each_horizon(
 
 @dataclass(frozen=True)
 class ForecastModels:
-    """By horizon, a pipeline of the ordered input list and the forest. It may be empty."""
+    """By horizon, a pipeline of the ordered input list and the forest. There may be none.
+
+    `versions` is known for models that were loaded from a registry.
+    """
 
     pipelines: dict[int, PipelineModel] = field(default_factory=dict)
+    versions: dict[int, int] = field(default_factory=dict)
 
     def inputs(self, horizon: int) -> list[str]:
         return self.pipelines[horizon].stages[0].getInputCols()
@@ -79,6 +81,11 @@ def _partition_count(row_count: int) -> int:
     return max(_MIN_PARTITIONS, balanced, math.ceil(row_count / MAX_PARTITION_ROWS))
 
 
+def _histogram_mb(spark: SparkSession) -> int:
+    """How much of the histograms one pass fills; a task holds several copies of that much."""
+    return min(max(heap_per_task_mb(spark) // 32, 8), 256)
+
+
 def fit_models(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> ForecastModels:
     """Fit the three forests on all rows of `train`, which is read twice; none if it is empty."""
     row_count = train.count()
@@ -103,7 +110,7 @@ def fit_models(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> F
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy="all",
-            maxMemoryInMB=_HISTOGRAM_MB if row_count < _LARGE_ROWS else _HISTOGRAM_MB_WHEN_LARGE,
+            maxMemoryInMB=_histogram_mb(train.sparkSession),
         )
         return PipelineModel([assembler.copy(), forest.fit(examples)])
 

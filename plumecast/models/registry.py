@@ -37,13 +37,14 @@ def save_models(spark: SparkSession, models: ForecastModels, folder: str) -> dic
     return paths
 
 
-def _load(spark: SparkSession, paths: dict[int, str]) -> ForecastModels:
-    return ForecastModels(for_each_horizon(spark, lambda h: PipelineModel.load(paths[h]), paths))
+def _load(spark: SparkSession, paths: dict[int, str]) -> dict[int, PipelineModel]:
+    return for_each_horizon(spark, lambda horizon: PipelineModel.load(paths[horizon]), paths)
 
 
 def load_models(spark: SparkSession, folder: str) -> ForecastModels:
     """The models that were saved in `folder` last; none if there was no save."""
-    return _load(spark, dict(JsonLog(Location(spark, folder) / "index").last() or []))
+    paths = dict(JsonLog(Location(spark, folder) / "index").last() or [])
+    return ForecastModels(_load(spark, paths))
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -122,8 +123,9 @@ class ModelRegistry:
         for horizon, version in pinned.items():
             other_model = F.col("model_name") != MODEL_NAMES[horizon]
             entries = entries.where(other_model | (F.col("model_version") == version))
-        found = latest_entries(entries).select("horizon", "model_path").dropna()
-        paths = dict(found.collect())
-        if absent := pinned.keys() - paths.keys():
+        found = latest_entries(entries).dropna(subset="model_path").collect()
+        versions = {entry.horizon: entry.model_version for entry in found}
+        if absent := pinned.keys() - versions.keys():
             raise LookupError(f"No saved model has the pinned version of horizons {sorted(absent)}")
-        return _load(self.spark, paths)
+        paths = {entry.horizon: entry.model_path for entry in found}
+        return ForecastModels(_load(self.spark, paths), versions)

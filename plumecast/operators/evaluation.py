@@ -10,13 +10,11 @@ from plumecast.operators.cleaning import attach_weather, usable_readings
 from plumecast.operators.features import with_targets
 from plumecast.operators.forecasts import model_name, per_horizon, rounded
 from plumecast.operators.versions import newest
-from plumecast.schema import HORIZONS, PREDICTIONS, TARGETS, WEATHER
+from plumecast.schema import PREDICTIONS, TARGETS, VERSIONS, WEATHER
 
 # The forecast that needs no model: the mean of the last day persists.
 PERSISTENCE = "aqi_rolling_mean_24h"
 
-_VERSIONS = {horizon: f"version_day{horizon}" for horizon in HORIZONS}
-
 
 def prediction_pairs(predicted: DataFrame, **others: dict[int, str]) -> DataFrame:
     """One row per labelled row and `horizon` that has both an `actual` and a `prediction`."""
@@ -55,7 +53,7 @@ def forecast_accuracy(verified_runs: DataFrame) -> DataFrame:
 
 def version_accuracy(verified_runs: DataFrame, registry: DataFrame) -> DataFrame:
     """Each model version's error in use, and its ratio to the error claimed at registration."""
-    pairs = prediction_pairs(verified_runs, model_version=_VERSIONS)
+    pairs = prediction_pairs(verified_runs, model_version=VERSIONS)
     in_use = score(pairs.dropna(subset="model_version"), ["horizon", "model_version"], "pair_count")
     model = ["model_name", "model_version"]
     claimed = (

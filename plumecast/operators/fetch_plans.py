@@ -9,6 +9,8 @@ from plumecast.operators.series import BLOCK_S
 BACKFILL_MONTHS = 36
 _MONTH_S = 30 * DAY_S
 _REQUEST = ["station_id", "range_start", "range_end"]
+# Weather times have years of four digits, so no span needs to reach further.
+_LAST_WEATHER_S = 253_402_300_800
 
 
 def backfill_ranges(stations: DataFrame, now_s: int, months: int = BACKFILL_MONTHS) -> DataFrame:
@@ -69,7 +71,8 @@ def weather_for_span(weather: DataFrame, readings: DataFrame) -> DataFrame:
     A span is repeated for each block of whole days that it touches. That turns the range
     condition into a join on (station, block), which no station can skew.
     """
-    first, last, time = F.col("first_s"), F.col("last_s"), F.col("epoch_s")
+    first, last = (F.least(bound, F.lit(_LAST_WEATHER_S)) for bound in ("first_s", "last_s"))
+    time = F.col("epoch_s")
     blocks = F.sequence(period_index(first, BLOCK_S), period_index(last, BLOCK_S))
     spans = _spans(readings).withColumn("block", F.explode(blocks))
     return (

@@ -7,16 +7,16 @@ from plumecast.functions.aqi import aqi_of
 from plumecast.functions.clock import instant
 from plumecast.functions.inputs import input_array
 from plumecast.functions.numeric import nan_as_null
-from plumecast.jobs.training_table import refresh_training_table, write_training_table
+from plumecast.jobs.materialize import run_materialization
+from plumecast.jobs.training_table import run_training_table
 from plumecast.operators import cleaning, features, split
-from plumecast.operators.uploads import winning_uploads
-from plumecast.operators.versions import overlay
 from plumecast.plans.common import (
     SQL_CYCLES,
     SQL_WINDOWS,
     USABLE_READINGS_SQL,
     each,
     listed,
+    restored_table,
     sql_aqi,
     sql_calendar,
     sql_denoise,
@@ -186,13 +186,12 @@ TRAINING_SET_SQL = f"SELECT * FROM ({LABELLED_INPUTS_SQL}) WHERE COLUMNS(*) IS N
 
 
 def training_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the training set, update it for the staged uploads, and list the rows that changed."""
-    data = Dataset(spark, data_dir)
-    stored, weather = data.stored_features(), pin(data.hourly_weather())
-    table = write_training_table(stored, weather, working_folder(spark))
-    corrections = pin(winning_uploads(data.staged_features()).select(*FEATURE_COLUMNS))
-    corrected = overlay(stored, corrections, READING_KEY)
-    return refresh_training_table(table, corrected, weather, corrections)
+    """Write the training set, merge the staged uploads, update the set and list what changed."""
+    data, folder = Dataset(spark, data_dir), working_folder(spark)
+    table, weather = restored_table(data), pin(data.hourly_weather())
+    run_training_table(table, weather, folder)
+    run_materialization(data.staging, table)
+    return run_training_table(table, weather, folder)
 
 
 _SQL_DISTANCES = each(

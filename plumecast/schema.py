@@ -19,6 +19,7 @@ CYCLES = ["month_sin", "month_cos", "hour_sin", "hour_cos"]
 HORIZONS = [1, 2, 3]
 TARGETS = {horizon: f"future_aqi_day{horizon}" for horizon in HORIZONS}
 PREDICTIONS = {horizon: f"pred_day{horizon}" for horizon in HORIZONS}
+VERSIONS = {horizon: f"version_day{horizon}" for horizon in HORIZONS}
 MODEL_NAMES = {horizon: f"aqi_day{horizon}" for horizon in HORIZONS}
 
 # The 25 model inputs, in the order in which the forests see them.
@@ -58,6 +59,9 @@ FEATURE_SCHEMA = (
     "event_time timestamp"
 )
 UPLOAD_SCHEMA = f"upload_id bigint, batch_id bigint, uploaded_at timestamp, {FEATURE_SCHEMA}"
+TRAINING_SCHEMA = ", ".join(
+    [FEATURE_SCHEMA, *(f"{name} double" for name in TRAINING_COLUMNS[len(FEATURE_COLUMNS) :])]
+)
 
 PAYLOAD_SCHEMA = "payload_id bigint, station_id bigint, fetched_at timestamp, payload string"
 HISTORY_REQUEST_SCHEMA = f"{PAYLOAD_SCHEMA}, range_start bigint, range_end bigint"

@@ -1,7 +1,4 @@
-"""A Spark session with the settings that suit these jobs.
-
-No result depends on any of them, so an existing session works just as well.
-"""
+"""Setting up a Spark session. No result depends on the settings, so any session will do."""
 
 import io
 import zipfile
@@ -10,9 +7,10 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from plumecast.storage import Location, working_folder
+from plumecast.storage import Location, is_local, working_folder
 
 _ARCHIVE = "plumecast-sources.zip"
+_ASSUMED_EXECUTOR_CORES = "8"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +28,15 @@ def build_session(app_name: str = "plumecast", extra: dict[str, str] | None = No
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (extra or {})).getOrCreate()
 
 
+def heap_per_task_mb(spark: SparkSession) -> int:
+    """Roughly the heap that one task can count on."""
+    context = spark.sparkContext
+    if is_local(spark):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
+    cores = int(spark.conf.get("spark.executor.cores", _ASSUMED_EXECUTOR_CORES))
+    return context._jsc.sc().executorMemory() // cores
+
+
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, prefix: str) -> None:
     for entry in package.iterdir():
         if entry.is_dir():

@@ -25,6 +25,8 @@ from plumecast.operators.versions import newest, overlay
 from plumecast.storage import JsonLog, Location
 
 MAX_BATCHES_PER_MONTH = 24
+# Times outside 1970 to 2100 share the first or last month, so bad data cannot add endless folders.
+_LAST_PARTITION_S = 4_102_444_800
 
 
 @dataclass(frozen=True)
@@ -203,8 +205,9 @@ class KeyedTable:
         ]
 
     def _month(self) -> Column:
-        date = utc_date(F.expr(self.spec.partition_seconds or "CAST(NULL AS BIGINT)"))
-        return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+        seconds = F.expr(self.spec.partition_seconds or "0")
+        date = utc_date(F.least(F.greatest(seconds, F.lit(0)), F.lit(_LAST_PARTITION_S)))
+        return F.year(date) * 100 + F.month(date)
 
     def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
         schema = f"{self.spec.schema}, _commit bigint, _deleted boolean"

@@ -84,6 +84,11 @@ class JsonLog:
         return self._folder / f"{number:010d}.json"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can read and write.
 
@@ -92,7 +97,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="plumecast-")
     if context.getCheckpointDir() is None:

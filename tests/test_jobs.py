@@ -9,7 +9,7 @@ from plumecast.jobs import backfill, materialize
 from plumecast.jobs.hourly import run_hourly_ingest
 from plumecast.jobs.quarantine import run_quarantine
 from plumecast.jobs.run_log import RunLog
-from plumecast.jobs.training_table import refresh_training_table, write_training_table
+from plumecast.jobs.training_table import run_training_table
 from plumecast.operators.features import training_set
 from plumecast.plans.common import restored_table
 from plumecast.plans.store import MERGED_TABLE_SQL
@@ -17,6 +17,7 @@ from plumecast.schema import FEATURE_SCHEMA
 from plumecast.sources import keyed_table
 from plumecast.sources.dataset import Dataset
 from plumecast.sources.feature_store import FeatureTable
+from plumecast.sources.keyed_table import KeyedTable
 from plumecast.sources.landing import Feeds
 from tests.builders import (
     HOURLY_WEATHER_SCHEMA,
@@ -177,19 +178,20 @@ def test_a_refreshed_training_table_equals_a_rebuild(spark, tmp_path):
         (3, 159): stored_row(3, hour(159), 400.0),
         (3, 75): before[3, 75] | {"co": 1 + 1e-8},
     }
-    old, fixes, new = (
-        frame(spark, rows.values(), FEATURE_SCHEMA)
-        for rows in (before, corrections, before | corrections)
-    )
-    table = write_training_table(old, weather, str(tmp_path))
-    changes = records(refresh_training_table(table, new, weather, fixes), "station_id")
+    features, folder = FeatureTable(spark, str(tmp_path / "store")), str(tmp_path / "training")
+    features.load(frame(spark, before.values(), FEATURE_SCHEMA))
+    assert run_training_table(features, weather, folder).count() == 4 * 16
+    features.load(frame(spark, corrections.values(), FEATURE_SCHEMA))
+    changes = records(run_training_table(features, weather, folder), "station_id")
 
     assert [(row["station_id"], row["epoch_s"], row["change_kind"]) for row in changes] == [
         (1, hour(88), "added"),
         (2, hour(72), "removed"),
         (3, hour(87), "changed"),
     ]
-    assert_same_rows(table.read(), training_set(new, weather))
-    assert refresh_training_table(table, new, weather, fixes).isEmpty()
-    with pytest.raises(FileExistsError):
-        write_training_table(new, weather, str(tmp_path))
+    assert_same_rows(KeyedTable(spark, folder).read(), training_set(features.read(), weather))
+    assert run_training_table(features, weather, folder).isEmpty()
+
+    warmer = weather.withColumn("temperature", weather.temperature + 1)
+    run_training_table(features, warmer, folder, all_stations=True)
+    assert_same_rows(KeyedTable(spark, folder).read(), training_set(features.read(), warmer))
