@@ -64,16 +64,21 @@ class ForecastModels:
     def inputs(self, horizon: int) -> list[str]:
         return self.pipelines[horizon].stages[0].getInputCols()
 
+    def only(self, horizon: int) -> "ForecastModels":
+        return ForecastModels({h: model for h, model in self.pipelines.items() if h == horizon})
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `pred_day1` to `pred_day3`, unrounded; null without a model or without an input."""
-        for horizon, name in PREDICTIONS.items():
-            if horizon in self.pipelines:
-                prediction = F.when(all_present(self.inputs(horizon)), F.col("_prediction"))
-                scored = self.pipelines[horizon].transform(rows)
-                rows = scored.withColumn(name, prediction).drop("_inputs", "_prediction")
-            else:
-                rows = rows.withColumn(name, F.lit(None).cast("double"))
-        return rows
+        assembled = None
+        for horizon, pipeline in self.pipelines.items():
+            (assembler, forest), inputs = pipeline.stages, self.inputs(horizon)
+            if inputs != assembled:
+                rows, assembled = assembler.transform(rows.drop("_inputs")), inputs
+            prediction = F.when(all_present(inputs), F.col("_prediction"))
+            rows = forest.transform(rows).withColumn(PREDICTIONS[horizon], prediction)
+            rows = rows.drop("_prediction")
+        absent = [name for horizon, name in PREDICTIONS.items() if horizon not in self.pipelines]
+        return rows.drop("_inputs").withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
 
 
 def _partition_count(row_count: int) -> int:

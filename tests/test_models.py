@@ -74,7 +74,8 @@ def test_models_beat_the_mean_on_held_out_rows_and_stay_within_the_labels(traini
         seen, tested = labels[TARGETS[horizon]], pairs[pairs.horizon == horizon]
         assert len(tested) == 270
         assert tested.prediction.between(seen.min(), seen.max()).all()
-        assert scores.mae <= scores.rmse < 0.6 * np.sqrt(np.mean((tested.actual - seen.mean()) ** 2))
+        rmse_of_the_mean = np.sqrt(np.mean((tested.actual - seen.mean()) ** 2))
+        assert scores.mae <= scores.rmse < 0.6 * rmse_of_the_mean
 
 
 def test_a_seed_gives_the_same_models_however_the_rows_are_laid_out(training):
@@ -154,7 +155,9 @@ def test_station_models_see_only_their_own_station(training):
     assert_same_rows(among_others, station_model_scores(training.split.where(only_second), SMALL))
 
 
-def test_station_models_never_see_test_labels(training):
+@pytest.mark.parametrize("rows_per_share", [200, 2_000], ids=["three tasks", "one task"])
+def test_station_models_never_see_test_labels(training, monkeypatch, rows_per_share):
+    monkeypatch.setattr("plumecast.models.per_station.ROWS_PER_SHARE", rows_per_share)
     label = F.when(F.col("split") == "train", 10.0).otherwise(17.0)
     split = training.split.withColumns(dict.fromkeys(TARGETS.values(), label))
     scores = station_model_scores(split, SMALL).select("rmse", "mae", "r2")
@@ -171,7 +174,9 @@ def test_a_station_too_large_for_a_task_is_fitted_whole_on_the_cluster(training)
     assert min(mixed[0]["r2"], in_tasks[0]["r2"]) > 0.8
 
 
-def test_streamed_forecasts_equal_one_batch(spark, awkward_data, registry, training, tmp_path, crash):
+def test_streamed_forecasts_equal_one_batch(
+    spark, awkward_data, registry, training, tmp_path, crash
+):
     registry.register(training.models, POOR_SCORES, moment(0))
     stream = ForecastStream(spark, str(tmp_path / "stream"), registry.load(), lambda: NOW_S)
     parts = (deliveries(awkward_data, table) for table in ("history_payloads", "weather_payloads"))

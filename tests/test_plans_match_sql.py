@@ -4,7 +4,6 @@ import pytest
 
 from plumecast.plans import accuracy, analysis, feeds, serving, store, streams, training
 from tests.compare import assert_same_rows, run_sql
-from tests.exports import AwkwardExport, write_export
 
 SQL = {
     feeds.read_pollution_current: feeds.CURRENT_READINGS_SQL,
