@@ -42,8 +42,9 @@ def run_hourly_ingest(landing: Landing, features: FeatureTable) -> DataFrame:
     with RunLog(features, JOB).run():
         _follow_journal(table, journal)
         payloads = landing.read(spark)
-        unseen = payloads.join(journal.read_around(payloads), "payload_id", "left_anti")
-        rows = hourly_features(current_readings(unseen).distinct(), table.read())
+        polls = current_readings(payloads).dropDuplicates(["payload_id"])
+        unseen = polls.join(journal.read_around(payloads), "payload_id", "left_anti")
+        rows = hourly_features(unseen, features.month_ends().read())
         journal.upsert(rows.withColumn("run", F.lit(journal.head().number + 1)))
         _follow_journal(table, journal)
     return table.read()

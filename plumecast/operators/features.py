@@ -27,23 +27,27 @@ def _over_last_day(
     return F.when(F.count(name).over(day) >= min_rows, aggregate(name).over(day))
 
 
-def aqi_trends(window: WindowSpec, min_rows: int = DAY_ROWS) -> dict[str, Column]:
-    """AQI lags, and its mean and deviation over the last 24 rows if `min_rows` have a value."""
-    lags = {name: F.lag("aqi", rows).over(window).cast("double") for rows, name in LAGS.items()}
-    return lags | {
+def _add_aqi_trends(rows: DataFrame, window: WindowSpec, min_rows: int = DAY_ROWS) -> DataFrame:
+    lags = {name: F.lag("aqi", back).over(window).cast("double") for back, name in LAGS.items()}
+    rolling = {
         "aqi_rolling_mean_24h": _over_last_day(F.avg, "aqi", window, min_rows),
         "aqi_rolling_std_24h": _over_last_day(F.stddev_samp, "aqi", window, min_rows),
     }
+    return rows.withColumns(lags | rolling)
 
 
-def weather_trends(window: WindowSpec, min_rows: int = DAY_ROWS) -> dict[str, Column]:
-    """Humidity change, mean wind and total rain over the last 24 rows."""
-    humidity_change = F.col("humidity") - F.lag("humidity", DAY_ROWS).over(window)
-    return {
-        "humidity_change_24h": denoise(humidity_change),
+def _add_weather_trends(rows: DataFrame, window: WindowSpec, min_rows: int = DAY_ROWS) -> DataFrame:
+    trends = {
+        "humidity_change_24h": F.col("humidity") - F.lag("humidity", DAY_ROWS).over(window),
         "wind_speed_rolling_mean_24h": _over_last_day(F.avg, "wind_speed", window, min_rows),
         "precipitation_sum_24h": _over_last_day(F.sum, "precipitation", window, min_rows),
     }
+    return rows.withColumns(trends).withColumns({name: denoise(F.col(name)) for name in trends})
+
+
+def add_trends(rows: DataFrame, window: WindowSpec, min_rows: int = DAY_ROWS) -> DataFrame:
+    """Add all AQI and weather trends over `window`; a rolling one needs `min_rows` values."""
+    return _add_weather_trends(_add_aqi_trends(rows, window, min_rows), window, min_rows)
 
 
 def with_cycles(readings: DataFrame) -> DataFrame:
@@ -61,27 +65,23 @@ def with_local_calendar(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def with_aqi_trends(readings: DataFrame) -> DataFrame:
-    return with_frames(readings, lambda rows, w: rows.withColumns(aqi_trends(w)), ROWS_BACK)
+    """Add the AQI 24, 48 and 72 rows back, and its mean and deviation over the last 24 rows."""
+    return with_frames(readings, _add_aqi_trends, ROWS_BACK)
 
 
 def with_weather_trends(weather: DataFrame) -> DataFrame:
-    return with_frames(weather, lambda rows, w: rows.withColumns(weather_trends(w)), DAY_ROWS)
-
-
-def _add_inputs(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    return rows.withColumns(aqi_trends(window) | weather_trends(window))
+    """Add the change in humidity, the mean wind and the total rain over the last 24 rows."""
+    return with_frames(weather, _add_weather_trends, DAY_ROWS)
 
 
-def _add_targets(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    # The mean of day n ahead is the trailing mean at that day's last row, so one sliding frame
+def _add_targets(rows: DataFrame, window: WindowSpec, trailing_mean: str) -> DataFrame:
+    # The mean of a day ahead is the trailing mean at that day's last row, so one sliding frame
     # serves all horizons.
-    day_mean = _over_last_day(F.avg, "aqi", window, DAY_ROWS)
     targets = {
-        name: F.lead("_day_mean", DAY_ROWS * horizon).over(window)
+        name: F.lead(trailing_mean, DAY_ROWS * horizon).over(window)
         for horizon, name in TARGETS.items()
     }
-    label_end = {"label_end_s": F.lead("epoch_s", ROWS_AHEAD).over(window)}
-    return rows.withColumn("_day_mean", day_mean).withColumns(targets | label_end).drop("_day_mean")
+    return rows.withColumns(targets | {"label_end_s": F.lead("epoch_s", ROWS_AHEAD).over(window)})
 
 
 def with_targets(readings: DataFrame, warm_up_rows: int = 0) -> DataFrame:
@@ -92,26 +92,29 @@ def with_targets(readings: DataFrame, warm_up_rows: int = 0) -> DataFrame:
     """
 
     def label(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        warm = F.lag("epoch_s", warm_up_rows).over(window).isNotNull()
-        return _add_targets(rows.withColumn("_warm", warm), window)
+        helpers = {
+            "_warm": F.lag("epoch_s", warm_up_rows).over(window).isNotNull(),
+            "_mean": _over_last_day(F.avg, "aqi", window, DAY_ROWS),
+        }
+        return _add_targets(rows.withColumns(helpers), window, "_mean")
 
     return (
         with_frames(readings, label, warm_up_rows, ROWS_AHEAD)
         .withColumns({name: F.when(F.col("_warm"), F.col(name)) for name in TARGETS.values()})
-        .drop("_warm")
+        .drop("_warm", "_mean")
     )
 
 
 def model_inputs(features: DataFrame, weather: DataFrame) -> DataFrame:
     """Every usable reading with weather, and its 25 inputs. Incomplete windows give nulls."""
-    return with_cycles(with_frames(history_with_weather(features, weather), _add_inputs, ROWS_BACK))
+    return with_cycles(with_frames(history_with_weather(features, weather), add_trends, ROWS_BACK))
 
 
 def labelled_inputs(features: DataFrame, weather: DataFrame) -> DataFrame:
     """`model_inputs` with the columns of `with_targets`, computed in the same pass."""
 
     def build(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return _add_targets(_add_inputs(rows, window), window)
+        return _add_targets(add_trends(rows, window), window, "aqi_rolling_mean_24h")
 
     history = history_with_weather(features, weather)
     return with_cycles(with_frames(history, build, ROWS_BACK, ROWS_AHEAD))

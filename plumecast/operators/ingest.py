@@ -24,9 +24,9 @@ def with_derived_columns(readings: DataFrame, scale: Sequence[Band] = GAPPED_SCA
     )
 
 
-def latest_aqi(features: DataFrame) -> DataFrame:
+def latest_aqi(features: DataFrame, by: Sequence[str] = ("station_id",)) -> DataFrame:
     """`epoch_s` and `aqi` of each station's newest row, even if that AQI is null."""
-    return features.groupBy("station_id").agg(
+    return features.groupBy(*by).agg(
         F.max("epoch_s").alias("epoch_s"), F.max_by("aqi", "epoch_s").alias("aqi")
     )
 

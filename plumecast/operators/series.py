@@ -5,7 +5,8 @@ third of the table. Here a series is cut into blocks of bounded size. Rows are w
 their block, and only a few rows per block ever meet per station:
 
 * `with_frames` serves lags, leads and rolling frames. Rows near the ends of a block are worked
-  out in a second, small window that holds only such rows.
+  out in a second window that holds only such rows. For frames of 72 rows either way, that is
+  at most 288 rows per station and month, however often the station reports.
 * `with_scans` serves values that depend on arbitrarily distant rows, such as row numbers or
   fills. Each block is reduced to one summary, and the summaries are carried along the series.
 

@@ -18,6 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop checkpoints that are no longer in use, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default cache of 100 would keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The month folders of a few years are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

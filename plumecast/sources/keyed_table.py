@@ -117,21 +117,13 @@ class KeyedTable:
         batches = self.head().batches
         if months is not None:
             batches = {month: batches[month] for month in months if month in batches}
-        revised = {month: names for month, names in batches.items() if len(names) > 1}
-        rows = self._scan((names[0], m) for m, names in batches.items() if m not in revised)
-        if revised:
-            first = self._scan((names[0], m) for m, names in revised.items())
-            later = self._scan((name, m) for m, names in revised.items() for name in names[1:])
-            if any(len(names) > 2 for names in revised.values()):
-                later = newest(later, self.spec.key, ["_commit"])
-            rows = rows.unionByName(overlay(first, later, self.spec.key))
-        return self._visible(rows)
+        return self._merged(batches)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The part of the table in which the keys of `rows` can occur."""
         if not self.spec.partition_seconds or not self.months():
             return self.read()
-        return self.read([month for (month,) in rows.select(self._month()).distinct().collect()])
+        return self.read([month for (month,) in rows.select(self.month()).distinct().collect()])
 
     def read_batch(self, batch: Batch, months: Iterable[int] | None = None) -> DataFrame:
         """The rows that `batch` inserts or replaces, whether or not it is published."""
@@ -139,9 +131,12 @@ class KeyedTable:
         return self._visible(self._scan((batch.name, month) for month in months))
 
     def written_after(self, number: int) -> DataFrame:
-        """Every row that the commits after `number` wrote, including those they compacted."""
-        parts = ((name, month) for month, names in self.head().batches.items() for name in names)
-        return self._visible(self._scan(part for part in parts if _number_of(part[0]) > number))
+        """The present rows that were written, or rewritten by compaction, after that commit."""
+        later = {
+            month: [name for name in names if _number_of(name) > number]
+            for month, names in self.head().batches.items()
+        }
+        return self._merged({month: names for month, names in later.items() if names})
 
     def stage(self, rows: DataFrame, delete_where: Column | None = None) -> Batch:
         """Write rows with distinct, non-null keys without making them readable.
@@ -157,7 +152,7 @@ class KeyedTable:
                 *(F.col(column.name).cast(column.dataType) for column in self.schema),
                 F.lit(number).cast("long").alias("_commit"),
                 deleted.alias("_deleted"),
-                self._month().alias("month"),
+                self.month().alias("month"),
             )
             # Rebalancing splits a crowded month over many tasks and packs sparse ones together.
             .hint("rebalance", "month")
@@ -204,11 +199,23 @@ class KeyedTable:
             if name not in head.batches.get(month, [])
         ]
 
-    def _month(self) -> Column:
+    def month(self) -> Column:
+        """The month in which this table files a row."""
         seconds = F.expr(self.spec.partition_seconds or "0")
         date = utc_date(F.least(F.greatest(seconds, F.lit(0)), F.lit(_LAST_PARTITION_S)))
         return F.year(date) * 100 + F.month(date)
 
+    def _merged(self, batches: dict[int, list[str]]) -> DataFrame:
+        revised = {month: names for month, names in batches.items() if len(names) > 1}
+        rows = self._scan((names[0], m) for m, names in batches.items() if m not in revised)
+        if revised:
+            first = self._scan((names[0], m) for m, names in revised.items())
+            later = self._scan((name, m) for m, names in revised.items() for name in names[1:])
+            if any(len(names) > 2 for names in revised.values()):
+                later = newest(later, self.spec.key, ["_commit"])
+            rows = rows.unionByName(overlay(first, later, self.spec.key))
+        return self._visible(rows)
+
     def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
         schema = f"{self.spec.schema}, _commit bigint, _deleted boolean"
         folders = [f"{self.path}/data/{name}/month={month}" for name, month in parts]

@@ -1,6 +1,6 @@
 """Continuous ingest of polls into the feature table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.functions.aqi import aqi_change
@@ -10,7 +10,6 @@ from plumecast.operators.series import with_previous
 from plumecast.operators.versions import overlay
 from plumecast.schema import POLL_ORDER, POLLUTANTS, READING_KEY
 from plumecast.sources.feature_store import FeatureTable
-from plumecast.sources.keyed_table import KeyedTable
 from plumecast.sources.pollution import current_readings
 from plumecast.streaming.base import POLLED_READINGS, TableStream, absorb
 
@@ -18,7 +17,7 @@ from plumecast.streaming.base import POLLED_READINGS, TableStream, absorb
 def _changes_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The change in AQI of each arrived row and of the row after it, once both are stored."""
     series = overlay(
-        stored.select(*READING_KEY, "aqi", F.lit(False).alias("arrived")),
+        stored.withColumn("arrived", F.lit(False)),
         arrived.select(*READING_KEY, "aqi", F.lit(True).alias("arrived")),
         READING_KEY,
     )
@@ -41,6 +40,7 @@ class IngestStream(TableStream):
     def __init__(self, features: FeatureTable, folder: str):
         super().__init__(features.spark, folder)
         self.output = features.get_or_create()
+        self._features = features
         self._readings = self._table("readings", POLLED_READINGS)
 
     def process(self, arrivals: DataFrame) -> None:
@@ -50,12 +50,19 @@ class IngestStream(TableStream):
             return
         arrived = with_derived_columns(self._readings.read_batch(batch))
         affected = F.col("epoch_s") >= arrived.agg(F.min("epoch_s")).first()[0]
+        first_month = min(batch.months)
+        months = {month for month in (*self.output.months(), *batch.months) if month >= first_month}
 
-        def affected_rows(table: KeyedTable) -> DataFrame:
-            return table.read(m for m in table.months() if m >= min(batch.months)).where(affected)
-
-        # Of all rows before the oldest arrival, only each station's last can matter.
-        predecessors = latest_aqi(self.output.read().where(~affected))
-        stored = predecessors.unionByName(affected_rows(self.output), allowMissingColumns=True)
-        streamed = with_derived_columns(affected_rows(self._readings))
+        stored = self._last_unaffected(first_month, affected).unionByName(
+            self.output.read(months).where(affected).select(*READING_KEY, "aqi")
+        )
+        streamed = with_derived_columns(self._readings.read(months).where(affected))
         self.output.upsert(streamed.join(_changes_around(stored, arrived), READING_KEY))
+
+    def _last_unaffected(self, first_month: int, affected: Column) -> DataFrame:
+        """Each station's last row before the oldest arrival; no row before that can matter."""
+        rows = self.output.read([first_month]).where(~affected)
+        if earlier := [month for month in self.output.months() if month < first_month]:
+            ends = self._features.month_ends().read(earlier)
+            rows = rows.unionByName(ends, allowMissingColumns=True)
+        return latest_aqi(rows)
