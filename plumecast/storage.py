@@ -1,5 +1,6 @@
 """Shared storage: small control files, working folders and reliable checkpoints."""
 
+import copy
 import json
 import tempfile
 import uuid
@@ -19,7 +20,9 @@ class Location:
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
+        return child
 
     def qualified(self) -> str:
         """The absolute path with its file system, which means the same to every process."""
