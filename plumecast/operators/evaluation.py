@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.functions.alerts import alert_level, worst_aqi
-from plumecast.functions.metrics import error_scores
+from plumecast.functions.clock import month_start
+from plumecast.functions.metrics import error_scores, rmse
 from plumecast.functions.numeric import all_present, nan_as_null
 from plumecast.operators.cleaning import attach_weather, usable_readings
 from plumecast.operators.features import with_targets
@@ -40,7 +41,7 @@ def with_outcomes(runs: DataFrame, features: DataFrame, weather: DataFrame) -> D
     """
     history = attach_weather(usable_readings(features), weather).where(all_present(WEATHER))
     outcomes = with_targets(history).select(
-        "station_id", F.col("epoch_s").alias("origin_s"), *TARGETS.values()
+        "station_id", F.col("epoch_s").alias("origin_s"), PERSISTENCE, *TARGETS.values()
     )
     # A plain shuffle on both sides lets Spark split an origin that very many runs share.
     return runs.join(outcomes.hint("merge"), ["station_id", "origin_s"])
@@ -51,6 +52,26 @@ def forecast_accuracy(verified_runs: DataFrame) -> DataFrame:
     return score(prediction_pairs(verified_runs), ["horizon"], "pair_count")
 
 
+def forecast_skill(verified_runs: DataFrame) -> DataFrame:
+    """Per month of origin and horizon, issued forecasts against persistence on the same runs.
+
+    `skill` is the share of the baseline's squared error that the models removed. Below 0, readers
+    would have been better served without them. `bias` is positive if they forecast too high.
+    """
+    actual, prediction = F.col("actual"), F.col("prediction")
+    return (
+        prediction_pairs(verified_runs.dropna(subset=PERSISTENCE))
+        .groupBy(month_start(F.col("origin_s")).alias("month_start"), "horizon")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.avg(prediction - actual).alias("bias"),
+            rmse(actual, prediction).alias("rmse"),
+            rmse(actual, F.col(PERSISTENCE)).alias("baseline_rmse"),
+        )
+        .withColumn("skill", 1 - F.try_divide("rmse", "baseline_rmse") ** 2)
+    )
+
+
 def version_accuracy(verified_runs: DataFrame, registry: DataFrame) -> DataFrame:
     """Each model version's error in use, and its ratio to the error claimed at registration."""
     pairs = prediction_pairs(verified_runs, model_version=VERSIONS)

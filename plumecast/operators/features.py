@@ -74,18 +74,18 @@ def with_weather_trends(weather: DataFrame) -> DataFrame:
     return with_frames(weather, _add_weather_trends, DAY_ROWS)
 
 
-def _add_targets(rows: DataFrame, window: WindowSpec, trailing_mean: str) -> DataFrame:
+def _add_targets(rows: DataFrame, window: WindowSpec) -> DataFrame:
     # The mean of a day ahead is the trailing mean at that day's last row, so one sliding frame
     # serves all horizons.
     targets = {
-        name: F.lead(trailing_mean, DAY_ROWS * horizon).over(window)
+        name: F.lead("aqi_rolling_mean_24h", DAY_ROWS * horizon).over(window)
         for horizon, name in TARGETS.items()
     }
     return rows.withColumns(targets | {"label_end_s": F.lead("epoch_s", ROWS_AHEAD).over(window)})
 
 
 def with_targets(readings: DataFrame, warm_up_rows: int = 0) -> DataFrame:
-    """Add the mean AQI of the first, second and third 24 rows ahead.
+    """Add the mean AQI of the last 24 rows, and of the first, second and third 24 rows ahead.
 
     A target needs all 24 values, and is null on a station's first `warm_up_rows` rows.
     `label_end_s` is the time of the last row that any of the targets reads.
@@ -94,14 +94,14 @@ def with_targets(readings: DataFrame, warm_up_rows: int = 0) -> DataFrame:
     def label(rows: DataFrame, window: WindowSpec) -> DataFrame:
         helpers = {
             "_warm": F.lag("epoch_s", warm_up_rows).over(window).isNotNull(),
-            "_mean": _over_last_day(F.avg, "aqi", window, DAY_ROWS),
+            "aqi_rolling_mean_24h": _over_last_day(F.avg, "aqi", window, DAY_ROWS),
         }
-        return _add_targets(rows.withColumns(helpers), window, "_mean")
+        return _add_targets(rows.withColumns(helpers), window)
 
     return (
-        with_frames(readings, label, warm_up_rows, ROWS_AHEAD)
+        with_frames(readings, label, max(warm_up_rows, DAY_ROWS - 1), ROWS_AHEAD)
         .withColumns({name: F.when(F.col("_warm"), F.col(name)) for name in TARGETS.values()})
-        .drop("_warm", "_mean")
+        .drop("_warm")
     )
 
 
@@ -114,7 +114,7 @@ def labelled_inputs(features: DataFrame, weather: DataFrame) -> DataFrame:
     """`model_inputs` with the columns of `with_targets`, computed in the same pass."""
 
     def build(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return _add_targets(add_trends(rows, window), window, "aqi_rolling_mean_24h")
+        return _add_targets(add_trends(rows, window), window)
 
     history = history_with_weather(features, weather)
     return with_cycles(with_frames(history, build, ROWS_BACK, ROWS_AHEAD))

@@ -1,9 +1,9 @@
 """What to request from the pollution and weather services."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.functions.clock import DAY_S, WEEK_S, period_index, utc_date
+from plumecast.functions.clock import DAY_S, HOUR_S, WEEK_S, period_index, utc_date
 from plumecast.operators.series import BLOCK_S
 
 BACKFILL_MONTHS = 36
@@ -13,6 +13,10 @@ _REQUEST = ["station_id", "range_start", "range_end"]
 _LAST_WEATHER_S = 253_402_300_800
 
 
+def _range_end(now_s: int) -> Column:
+    return F.least(F.col("range_start") + WEEK_S, F.lit(now_s))
+
+
 def backfill_ranges(stations: DataFrame, now_s: int, months: int = BACKFILL_MONTHS) -> DataFrame:
     """Cut the last `months` of 30 days into weekly requests for each station.
 
@@ -26,7 +30,7 @@ def backfill_ranges(stations: DataFrame, now_s: int, months: int = BACKFILL_MONT
         "station_id",
         F.col("range_index").cast("long"),
         "range_start",
-        F.least(F.col("range_start") + WEEK_S, F.lit(now_s)).alias("range_end"),
+        _range_end(now_s).alias("range_end"),
         "lat",
         "lon",
     )
@@ -48,6 +52,28 @@ def pending_ranges(ranges: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def gap_ranges(
+    gaps: DataFrame, stations: DataFrame, now_s: int, months: int = BACKFILL_MONTHS
+) -> DataFrame:
+    """Those of the `backfill_ranges` that overlap a gap, with the hours that each could fill."""
+    begin_s = now_s - months * _MONTH_S
+    start = F.greatest(F.unix_seconds("gap_start"), F.lit(begin_s))
+    end = F.least(F.unix_seconds("gap_end"), F.lit(now_s))
+    weeks = F.sequence(start - F.pmod(start - begin_s, F.lit(WEEK_S)), end - 1, F.lit(WEEK_S))
+    overlap_s = F.least(end, "range_end") - F.greatest(start, "range_start")
+    return (
+        gaps.where(start < end)
+        .withColumn("range_start", F.explode(weeks))
+        .withColumn("range_end", _range_end(now_s))
+        .groupBy(*_REQUEST)
+        .agg(
+            F.count("*").alias("gap_count"),
+            F.ceil(F.sum(overlap_s) / HOUR_S).alias("missing_hours"),
+        )
+        .join(stations.select("station_id", "lat", "lon"), "station_id")
+    )
+
+
 def _spans(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id").agg(
         F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")

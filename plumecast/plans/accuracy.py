@@ -12,6 +12,7 @@ from plumecast.plans.common import (
     SQL_WINDOWS,
     each,
     listed,
+    sql_instant,
     sql_level,
     sql_nan_as_null,
     sql_rounded,
@@ -40,7 +41,8 @@ _VERIFIED_RUNS_SQL = f"""
 SELECT *
 FROM (SELECT DISTINCT * FROM forecast_runs)
 JOIN (
-    SELECT station_id, epoch_s AS origin_s, {SQL_TARGETS}
+    SELECT station_id, epoch_s AS origin_s, {SQL_TARGETS},
+           CASE WHEN count(*) OVER last_day = 24 THEN avg(aqi) OVER last_day END AS baseline
     FROM ({HISTORY_WITH_WEATHER_SQL}) {SQL_WINDOWS}
 ) USING (station_id, origin_s)
 """
@@ -48,7 +50,7 @@ _VERIFIED_PAIRS_SQL = f"""
 SELECT *
 FROM (
     SELECT {_SQL_HORIZONS}, unnest([{listed(PREDICTIONS.values())}]) AS prediction,
-           unnest([version_day1, version_day2, version_day3]) AS model_version
+           unnest([version_day1, version_day2, version_day3]) AS model_version, origin_s, baseline
     FROM ({_VERIFIED_RUNS_SQL})
 )
 WHERE actual IS NOT NULL AND NOT isnan(prediction)
@@ -72,6 +74,23 @@ GROUP BY horizon
 """
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the issued forecasts beat the no-model forecast, by month and horizon."""
+    return evaluation.forecast_skill(_verified_runs(Dataset(spark, data_dir)))
+
+
+FORECAST_SKILL_SQL = f"""
+SELECT date_trunc('month', {sql_instant("origin_s")})::DATE AS month_start, horizon,
+       count(*) AS pair_count, avg(prediction - actual) AS bias,
+       sqrt(avg((actual - prediction) ** 2)) AS rmse,
+       sqrt(avg((actual - baseline) ** 2)) AS baseline_rmse,
+       1 - sum((actual - prediction) ** 2) / nullif(sum((actual - baseline) ** 2), 0) AS skill
+FROM ({_VERIFIED_PAIRS_SQL})
+WHERE baseline IS NOT NULL
+GROUP BY month_start, horizon
+"""
+
+
 def model_version_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's error in use, beside the holdout error it was registered with."""
     data = Dataset(spark, data_dir)

@@ -10,7 +10,7 @@ from plumecast.functions.clock import DAY_S
 from plumecast.jobs.backfill import run_backfill
 from plumecast.jobs.hourly import run_hourly_ingest
 from plumecast.jobs.materialize import run_materialization
-from plumecast.operators import audit, ingest, uploads
+from plumecast.operators import audit, fetch_plans, ingest, uploads
 from plumecast.plans.common import (
     NOW_S,
     SQL_FEATURE_ROW,
@@ -24,7 +24,7 @@ from plumecast.plans.common import (
     sql_newest,
     sql_utc,
 )
-from plumecast.plans.feeds import CURRENT_READINGS_SQL, HISTORY_READINGS_SQL
+from plumecast.plans.feeds import BACKFILL_RANGES_SQL, CURRENT_READINGS_SQL, HISTORY_READINGS_SQL
 from plumecast.schema import (
     CALENDAR,
     ELEMENT_ORDER,
@@ -266,3 +266,22 @@ SELECT *, date_diff('hour', gap_start, gap_end) AS missing_hours
 FROM neighbours
 WHERE gap_start < gap_end
 """
+
+
+def gap_backfill_ranges(spark: SparkSession, data_dir: str, now_s: int = NOW_S) -> DataFrame:
+    """The weekly history requests that would fill the table's missing hours."""
+    stations = Dataset(spark, data_dir).stations()
+    return fetch_plans.gap_ranges(reading_gaps(spark, data_dir), stations, now_s)
+
+
+GAP_RANGES_SQL = f"""
+WITH missing AS (
+    SELECT station_id, gap_start, epoch(unnest(range(gap_start, gap_end, INTERVAL 1 HOUR))) AS at_s
+    FROM ({READING_GAPS_SQL})
+), ranges AS ({BACKFILL_RANGES_SQL})
+SELECT station_id, range_start, range_end,
+       count(DISTINCT gap_start) AS gap_count, count(*) AS missing_hours, lat, lon
+FROM missing JOIN ranges USING (station_id)
+WHERE range_start <= at_s AND at_s < range_end
+GROUP BY ALL
+"""

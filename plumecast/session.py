@@ -18,7 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop checkpoints that are no longer in use, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column doubles the time it takes to build a plan.
+    # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch generates more classes than the default cache of 100 would keep for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -43,6 +43,11 @@ def heap_per_task_mb(spark: SparkSession) -> int:
     return context._jsc.sc().executorMemory() // cores
 
 
+def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """Partitions for a stage whose few bytes stand for much work, which Spark would misjudge."""
+    return max(4 * spark.sparkContext.defaultParallelism, work // work_per_task)
+
+
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, prefix: str) -> None:
     for entry in package.iterdir():
         if entry.is_dir():

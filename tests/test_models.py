@@ -17,6 +17,7 @@ from plumecast.models.registry import ModelRegistry, Scores, load_models, save_m
 from plumecast.operators.forecasts import forecast_cards
 from plumecast.operators.split import holdout_rows, train_rows
 from plumecast.plans.common import NOW_S
+from plumecast.plans.training import SPLIT_TRAINING_SET_SQL
 from plumecast.schema import FEATURE_SCHEMA, HORIZONS, MODEL_INPUTS, PREDICTIONS, TARGETS
 from plumecast.sources.dataset import Dataset
 from plumecast.streaming.base import with_weather_feed
@@ -36,7 +37,7 @@ from tests.builders import (
     weather_body,
     weather_hour,
 )
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.exports import deliveries
 
 SMALL = ForestSettings(trees=8, max_depth=5)
@@ -78,6 +79,16 @@ def test_models_beat_the_mean_on_held_out_rows_and_stay_within_the_labels(traini
         assert scores.mae <= scores.rmse < 0.6 * rmse_of_the_mean
 
 
+def test_odd_rows_reach_neither_the_fit_nor_the_scores(spark, awkward_data):
+    data = Dataset(spark, awkward_data)
+    pairs = train(data.stored_features(), data.hourly_weather(), SMALL).holdout_pairs()
+    sql = f"""SELECT station_id, epoch_s, future_aqi_day2 AS actual
+              FROM ({SPLIT_TRAINING_SET_SQL}) WHERE split = 'test'"""
+    expected = run_sql(sql, awkward_data)
+    assert_same_rows(pairs.where("horizon = 2").select(*expected.column_names), expected)
+    assert pairs.where(~pairs.prediction.between(0, 500)).isEmpty()
+
+
 def test_a_seed_gives_the_same_models_however_the_rows_are_laid_out(training):
     again = fit_models(train_rows(training.split).repartition(5), SMALL)
     holdout = holdout_rows(training.split)

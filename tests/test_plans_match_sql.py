@@ -26,6 +26,7 @@ SQL = {
     store.latest_stored_aqi: store.LATEST_STORED_AQI_SQL,
     store.stored_feature_audit: store.FEATURE_AUDIT_SQL,
     store.reading_gaps: store.READING_GAPS_SQL,
+    store.gap_backfill_ranges: store.GAP_RANGES_SQL,
     training.aqi_contiguous: training.CONTIGUOUS_AQI_SQL,
     training.local_calendar_features: training.LOCAL_CALENDAR_SQL,
     training.clean_history: training.CLEAN_HISTORY_SQL,
@@ -47,6 +48,7 @@ SQL = {
     serving.health_alerts: serving.HEALTH_ALERTS_SQL,
     serving.latest_models: serving.LATEST_MODELS_SQL,
     accuracy.forecast_accuracy: accuracy.FORECAST_ACCURACY_SQL,
+    accuracy.forecast_skill: accuracy.FORECAST_SKILL_SQL,
     accuracy.model_version_accuracy: accuracy.VERSION_ACCURACY_SQL,
     accuracy.alert_verification: accuracy.ALERT_VERIFICATION_SQL,
     accuracy.persistence_baseline: accuracy.PERSISTENCE_SCORES_SQL,
