@@ -35,7 +35,10 @@ def _follow_journal(table: KeyedTable, journal: KeyedTable) -> None:
 
 
 def run_hourly_ingest(landing: Landing, features: FeatureTable) -> DataFrame:
-    """Apply the landed polls that no earlier run has applied; return the table as read back."""
+    """Apply the landed polls that no earlier run has applied; return the table as read back.
+
+    They take effect in the order of fetching. One that lands late follows those applied before.
+    """
     spark = features.spark
     table = features.get_or_create()
     journal = KeyedTable.get_or_create(spark, f"{features.path}/ingest_journal", _JOURNAL)

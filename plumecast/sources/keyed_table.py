@@ -6,8 +6,8 @@
 
 An upsert writes only its own rows and then one small commit file, so its cost does not depend on
 the size of the table, and a job that stops in between leaves the table as it was. Readers lay a
-month's later batches over its first. No file is ever changed or deleted. A table takes one
-writer at a time.
+month's later batches over its first, and a month that has gathered many is written anew. No file
+is ever changed or deleted. A table takes one writer at a time.
 """
 
 import json
@@ -25,6 +25,7 @@ from plumecast.operators.versions import newest, overlay
 from plumecast.storage import JsonLog, Location
 
 MAX_BATCHES_PER_MONTH = 24
+MAX_VOLATILE_BATCHES = 3
 # Times outside 1970 to 2100 share the first or last month, so bad data cannot add endless folders.
 _LAST_PARTITION_S = 4_102_444_800
 
@@ -35,6 +36,8 @@ class TableSpec:
 
     `partition_seconds` is a SQL expression in epoch seconds that places a row in a month. All
     versions of a key must agree on it. Without it the table has a single partition.
+
+    In a `volatile` table most upserts replace most rows, so it is compacted sooner.
     """
 
     schema: str
@@ -42,6 +45,7 @@ class TableSpec:
     description: str
     partition_seconds: str | None = None
     event_time: str | None = None
+    volatile: bool = False
 
 
 @dataclass(frozen=True)
@@ -108,9 +112,9 @@ class KeyedTable:
         batches = {int(month): names for month, names in stored["batches"].items()}
         return Commit(stored["number"], batches, stored["marks"])
 
-    def months(self) -> list[int]:
-        """The months that hold rows."""
-        return list(self.head().batches)
+    def months(self, after: int = 0) -> list[int]:
+        """The months that hold rows, or only those written to `after` a commit."""
+        return [m for m, names in self.head().batches.items() if _number_of(names[-1]) > after]
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The rows as they stand now, optionally of some months only."""
@@ -169,8 +173,7 @@ class KeyedTable:
         parent = self.head()
         grown = {month: [*parent.batches.get(month, []), batch.name] for month in batch.months}
         self._record(Commit(batch.number, parent.batches | grown, parent.marks | (marks or {})))
-        if any(len(names) > MAX_BATCHES_PER_MONTH for names in grown.values()):
-            self.compact(MAX_BATCHES_PER_MONTH)
+        self.compact(MAX_VOLATILE_BATCHES if self.spec.volatile else MAX_BATCHES_PER_MONTH)
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> Batch:
         """Insert `rows`, each wholly replacing any row with its key."""

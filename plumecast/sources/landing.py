@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumecast.schema import PAYLOAD_SCHEMA
 from plumecast.storage import Location
@@ -25,7 +26,7 @@ def spread(payloads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder, or a single file, of landed records."""
+    """A folder, or a single file, of landed records. A line that names no station is skipped."""
 
     path: str
     file_format: str = "parquet"
@@ -33,18 +34,19 @@ class Landing:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that has landed so far."""
-        return spread(spark.read.format(self.file_format).schema(self.schema).load(self.path))
+        records = spark.read.load(self.path, self.file_format, self.schema)
+        return spread(records.where(F.isnotnull("station_id")))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The records as a stream, oldest file first."""
-        reader = spark.readStream.format(self.file_format).schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if not Location(spark, self.path).is_file():
-            return reader.load(self.path)
-        # A file stream takes a folder or a pattern, so one file is named by a pattern.
-        folder, slash, name = self.path.rpartition("/")
-        return reader.load(f"{folder}{slash}{{{name}}}")
+        path = self.path
+        if Location(spark, path).is_file():
+            # A file stream takes a folder or a pattern, so one file is named by a pattern.
+            folder, slash, name = path.rpartition("/")
+            path = folder + slash + "{" + name + "}"
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        records = spark.readStream.load(path, self.file_format, self.schema, **options)
+        return records.where(F.isnotnull("station_id"))
 
 
 class Feeds(NamedTuple):

@@ -22,6 +22,7 @@ _LAST_READINGS = TableSpec(
     schema="station_id bigint, epoch_s bigint, aqi bigint",
     key=["station_id"],
     description="Each station's last reading that was not late",
+    volatile=True,
 )
 
 

@@ -18,6 +18,7 @@ _BOARD = TableSpec(
     "recent array<struct<epoch_s: bigint, fetched_at: timestamp, payload_id: bigint, aqi: bigint>>",
     key=["station_id"],
     description="Each station's newest AQI and its last 24 readings",
+    volatile=True,
 )
 _DAYS = TableSpec(
     schema="station_id bigint, reading_date date, reading_count bigint, mean_aqi double, "

@@ -1,6 +1,7 @@
 """Reading and validating payloads. The corrupted bodies below are made up for these tests."""
 
 import json
+import random
 
 import pytest
 
@@ -95,6 +96,41 @@ def test_history_skips_elements_without_an_integer_time_but_counts_them(spark):
     assert [(r["list_index"], r["epoch_s"], r["co"]) for r in found] == [(0, 7, 1.0), (9, 7, None)]
 
 
+def damaged_copies(text, count):
+    """Copies of `text` in which one or two short stretches are replaced by bits of JSON."""
+    pick = random.Random(0)
+    bits = ["", "", *'{}[]",:.-e 7\\', "null", "true", "[]", "{}", '"x"', "},{", "]}"]
+    for _ in range(count):
+        copy = text
+        for _ in range(pick.randint(1, 2)):
+            at = pick.randrange(len(copy))
+            copy = copy[:at] + pick.choice(bits) + copy[at + pick.choice([0, 1, 1, 3, 9]) :]
+        yield copy
+
+
+def readings_by_python(text):
+    def member(holder, name, *types):
+        value = holder.get(name) if isinstance(holder, dict) else None
+        return value if type(value) in types else None
+
+    try:
+        elements = member(json.loads(text), "list", list) or []
+    except ValueError:
+        return
+    for index, element in enumerate(elements):
+        if (time := member(element, "dt", int)) is not None:
+            components = member(element, "components", dict)
+            yield index, time, *(member(components, name, int, float) for name in POLLUTANTS)
+
+
+def test_randomly_damaged_bodies_are_read_as_python_reads_them(spark):
+    intact = json.dumps({"coord": {"at": [1.5]}} | pollution_body(reading(100), reading(200)))
+    bodies = list(damaged_copies(intact, 20_000))
+    found = history_readings(landed(spark, bodies)).drop("station_id", "fetched_at").collect()
+    expected = {(id_, *row) for id_, body in enumerate(bodies) for row in readings_by_python(body)}
+    assert not [bodies[row[0]] for row in expected.symmetric_difference(map(tuple, found))]
+
+
 def test_reasons_for_pollution_payloads(spark):
     payloads = landed(
         spark,
@@ -143,7 +179,9 @@ def test_the_newest_weather_report_wins_with_its_nulls(spark):
 def test_payloads_can_land_as_json_lines(spark, tmp_path):
     record = payload(1, GOOD) | {"fetched_at": "2026-10-28T00:00:00Z"}
     (tmp_path / "polls.json").write_text(json.dumps(record) + '\n{"payload_id": 2, "cut off')
-    [row] = records(current_readings(Landing(str(tmp_path), "json").read(spark)), "payload_id")
+    payloads = Landing(str(tmp_path), "json").read(spark)
+    [row] = records(current_readings(payloads), "payload_id")
+    assert payloads.count() == 1
     assert (row["fetched_at"], row["epoch_s"], row["pm2_5"]) == (moment(START_S), 100, 10.0)
 
 
