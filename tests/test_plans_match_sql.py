@@ -66,6 +66,7 @@ SQL = {
     streams.stream_live_conditions: streams.LIVE_BOARD_SQL,
     streams.stream_weather_join: streams.POLLS_WITH_WEATHER_SQL,
     streams.stream_daily_aqi: streams.POLLED_DAYS_SQL,
+    streams.stream_feed_health: streams.FEED_HEALTH_SQL,
     streams.stream_alert_changes: streams.ALERT_CHANGES_SQL,
 }
 

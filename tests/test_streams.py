@@ -12,6 +12,7 @@ from plumecast.streaming.alerts import AlertChangeStream
 from plumecast.streaming.base import with_weather_feed
 from plumecast.streaming.change_rate import ChangeRateStream
 from plumecast.streaming.conditions import DailyAqiStream, LiveConditionsStream
+from plumecast.streaming.feed_health import FeedHealthStream
 from plumecast.streaming.ingest import IngestStream
 from plumecast.streaming.weather_join import WeatherJoinStream
 from tests.builders import (
@@ -43,8 +44,12 @@ def survive(crash):
 
 @pytest.mark.parametrize(
     ("make", "sql"),
-    [(LiveConditionsStream, streams.LIVE_BOARD_SQL), (DailyAqiStream, streams.POLLED_DAYS_SQL)],
-    ids=["board", "days"],
+    [
+        (LiveConditionsStream, streams.LIVE_BOARD_SQL),
+        (DailyAqiStream, streams.POLLED_DAYS_SQL),
+        (FeedHealthStream, streams.FEED_HEALTH_SQL),
+    ],
+    ids=["board", "days", "feed health"],
 )
 def test_views_of_shuffled_polls(spark, awkward_data, tmp_path, survive, make, sql):
     for index, rows in enumerate(deliveries(awkward_data, "current_payloads")):
