@@ -101,9 +101,9 @@ def weather_for_span(weather: DataFrame, readings: DataFrame) -> DataFrame:
     time = F.col("epoch_s")
     blocks = F.sequence(period_index(first, BLOCK_S), period_index(last, BLOCK_S))
     spans = _spans(readings).withColumn("block", F.explode(blocks))
-    return (
-        weather.withColumn("block", period_index(time, BLOCK_S))
-        .join(spans, ["station_id", "block"])
-        .where(utc_date(time).between(utc_date(first), utc_date(last)))
-        .select(*weather.columns)
+    within = (
+        (F.col("station_id") == F.col("spanned_station"))
+        & (period_index(time, BLOCK_S) == F.col("block"))
+        & utc_date(time).between(utc_date(first), utc_date(last))
     )
+    return weather.join(spans.withColumnRenamed("station_id", "spanned_station"), within, "semi")

@@ -66,7 +66,8 @@ def with_frames(
     """Apply `build(rows, window)` as if `window` ran over each whole series.
 
     `build` adds columns that look at most `before` rows back and `after` rows ahead. Rows that
-    are not in blocks yet are cut by time.
+    are not in blocks yet are cut by time. Both windows read the same shuffle, so whatever
+    produces `rows` runs once.
     """
     in_block = Window.partitionBy(*series.key, BLOCK).orderBy(*series.order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

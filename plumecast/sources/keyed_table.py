@@ -210,14 +210,14 @@ class KeyedTable:
 
     def _merged(self, batches: dict[int, list[str]]) -> DataFrame:
         revised = {month: names for month, names in batches.items() if len(names) > 1}
-        rows = self._scan((names[0], m) for m, names in batches.items() if m not in revised)
-        if revised:
-            first = self._scan((names[0], m) for m, names in revised.items())
-            later = self._scan((name, m) for m, names in revised.items() for name in names[1:])
-            if any(len(names) > 2 for names in revised.values()):
-                later = newest(later, self.spec.key, ["_commit"])
-            rows = rows.unionByName(overlay(first, later, self.spec.key))
-        return self._visible(rows)
+        settled = self._scan((names[0], m) for m, names in batches.items() if m not in revised)
+        if not revised:
+            return self._visible(settled)
+        first = self._scan((names[0], m) for m, names in revised.items())
+        later = self._scan((name, m) for m, names in revised.items() for name in names[1:])
+        if any(len(names) > 2 for names in revised.values()):
+            later = newest(later, self.spec.key, ["_commit"])
+        return self._visible(overlay(first, later, self.spec.key).unionByName(settled))
 
     def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
         schema = f"{self.spec.schema}, _commit bigint, _deleted boolean"

@@ -195,3 +195,23 @@ def test_a_refreshed_training_table_equals_a_rebuild(spark, tmp_path):
     warmer = weather.withColumn("temperature", weather.temperature + 1)
     run_training_table(features, warmer, folder, all_stations=True)
     assert_same_rows(KeyedTable(spark, folder).read(), training_set(features.read(), warmer))
+
+
+def test_updating_the_tail_of_long_histories_equals_a_rebuild(spark, tmp_path):
+    # Station 1 is complete, so its bounds are tight. Station 2 has rows that training drops.
+    keys = [(station, index) for station in (1, 2) for index in range(900)]
+    hours = (weather_hour(s, hour(i)) for s, i in keys if s == 1 or i % 7)
+    weather = frame(spark, hours, HOURLY_WEATHER_SCHEMA)
+    history = [
+        stored_row(s, hour(i), wavy_pm2_5(s, i), co=1.0 if s == 1 or i % 5 else None)
+        for s, i in keys
+        if i < 800
+    ]
+    revised = [stored_row(1, hour(500), 400.0), stored_row(2, hour(601), None)]
+    appended = [stored_row(s, hour(i)) for s, i in keys if i >= 850]
+
+    features, folder = FeatureTable(spark, str(tmp_path / "store")), str(tmp_path / "training")
+    for rows in (history, revised, appended):
+        features.load(frame(spark, rows, FEATURE_SCHEMA))
+        run_training_table(features, weather, folder)
+        assert_same_rows(KeyedTable(spark, folder).read(), training_set(features.read(), weather))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from plumecast.operators.features import training_set
 from plumecast.plans import accuracy, analysis, feeds, serving, store, training
+from plumecast.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -66,3 +68,11 @@ def test_weather_is_never_broadcast(executed):
 def test_frames_scan_their_input_once(executed):
     plan = executed(training.aqi_lags_rolling)
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+
+
+def test_training_from_a_revised_table_joins_its_weather_once(executed):
+    def from_revised_table(spark, data_dir):
+        weather = Dataset(spark, data_dir).hourly_weather()
+        return training_set(store.materialize_staged(spark, data_dir), weather)
+
+    assert executed(from_revised_table).count("SortMergeJoin") == 1

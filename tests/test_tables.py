@@ -9,7 +9,7 @@ from plumecast.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
 from plumecast.sources import keyed_table
 from plumecast.sources.feature_store import FeatureTable
 from plumecast.sources.keyed_table import ConcurrentWriteError, KeyedTable, TableSpec
-from plumecast.storage import JsonLog, Location, shared_folder, working_folder
+from plumecast.storage import JsonLog, Location, pin, shared_folder, working_folder
 from tests.builders import frame, hour, stored_row
 
 SPEC = TableSpec("epoch_s bigint, value bigint", ["epoch_s"], "For tests", "epoch_s")
@@ -122,6 +122,15 @@ def test_working_folders_are_new_and_in_shared_storage(spark):
     assert second.startswith(shared_folder(spark))
 
 
+def test_a_pinned_frame_needs_neither_its_source_nor_any_executor_storage(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "source"))
+    pinned = pin(spark.read.parquet(str(tmp_path / "source")))
+    (tmp_path / "source").rename(tmp_path / "elsewhere")
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(row.id for row in pinned.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
