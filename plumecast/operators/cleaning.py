@@ -79,7 +79,8 @@ def history_with_weather(
     """
     readings = usable_readings(features, cutoff_s)
     joined = time_blocks(attach_weather(readings, weather, "left"))
-    scanned = with_scans(joined, {"_previous": nearest_earlier(F.col("aqi"))}, outline=readings)
+    scans = {"_previous": nearest_earlier(F.col("aqi"))}
+    scanned = with_scans(joined, scans, outline=time_blocks(readings))
     return _change_from_previous(scanned).where(all_present(WEATHER))
 
 

@@ -23,6 +23,8 @@ from plumecast.functions.clock import DAY_S, period_index
 from plumecast.storage import pin
 
 BLOCK = "_block"
+# Wide frames need long blocks, or every row of an hourly station would lie near an end. Scans and
+# looks at the previous row do with blocks of a day.
 BLOCK_S = 30 * DAY_S
 
 
@@ -90,7 +92,7 @@ def with_previous(rows: DataFrame, columns: dict[str, str], series: Series = REA
     def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
 
-    return with_frames(rows, look_back, before=1, series=series)
+    return with_frames(time_blocks(rows, DAY_S), look_back, before=1, series=series)
 
 
 class Sides(NamedTuple):
@@ -192,13 +194,16 @@ def with_scans(
     """Add one column per scan. Rows that are not in blocks yet are cut by time.
 
     The block summaries take a second, narrow pass over `rows`. Where that would repeat costly
-    work, pass as `outline` a cheaper frame with the same rows and the columns that are scanned.
+    work, pass as `outline` a cheaper frame with the same rows, blocks and scanned columns.
     """
+    outline = rows if outline is None else outline
+    if (BLOCK in rows.columns) != (BLOCK in outline.columns):
+        raise ValueError("The outline must be cut into the same blocks as the rows")
     block_key = [*series.key, BLOCK]
     blocks, in_block = _sides(series.key, [BLOCK]), _sides(block_key, series.order)
     carried = {name: f"_carried_{name}" for name in scans}
     carries = (
-        time_blocks(rows if outline is None else outline)
+        time_blocks(outline, DAY_S)
         .groupBy(*block_key)
         .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
         .select(
@@ -208,7 +213,7 @@ def with_scans(
     )
     # The join partitions rows by block, so the windows after it need no shuffle of their own.
     return (
-        time_blocks(rows)
+        time_blocks(rows, DAY_S)
         .join(carries.hint("shuffle_hash"), block_key)
         .select(
             *rows.columns,

@@ -58,6 +58,11 @@ def test_scans_do_not_depend_on_the_blocks(readings, block_s):
     assert_same_rows(blocked, readings.withColumns(windows))
 
 
+def test_an_outline_without_the_blocks_of_the_rows_is_refused(readings):
+    with pytest.raises(ValueError):
+        series.with_scans(time_blocks(readings), {"index": series.row_index()}, outline=readings)
+
+
 @pytest.fixture
 def uncoalesced(spark):
     """Stops Spark from merging small partitions, which would leave a single block."""
