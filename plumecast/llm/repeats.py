@@ -80,7 +80,7 @@ def kept_text(deduplicated: DataFrame) -> DataFrame:
 
 
 def _runs_by_document(runs: DataFrame, name: str) -> DataFrame:
-    listed = F.collect_list(F.struct("start", "windows")).alias(name)
+    listed = F.collect_set(F.struct("start", "windows")).alias(name)
     return runs.repartition(*IDENTITY).groupBy(*IDENTITY).agg(listed)
 
 
