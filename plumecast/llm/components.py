@@ -28,7 +28,7 @@ def merge_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.groupBy(F.greatest("left", "right").alias("node"))
         roots = _roots(materialize(hooks.agg(F.min(F.least("left", "right")).alias("label"))))
-        labels = materialize(with_label(labels, roots, "label", "label").unionByName(roots))
+        labels = materialize(roots.unionByName(with_label(labels, roots, "label", "label")))
         edges = with_label(with_label(edges, roots, "left", "left"), roots, "right", "right")
         edges = materialize(edges.where("left != right").distinct())
     return labels
