@@ -107,7 +107,9 @@ class _Reader:
     def text(self, raw: str) -> None:
         if "&" in raw:
             raw = html.unescape(_ENDLESS_NUMBER.sub(lambda found: f"&#{found[1] or 0}", raw))
-        self._add(LINK_WORD if self._path[-1].in_link else WORD, raw, len(raw.split()))
+        _, landmark, in_furniture, in_link, _ = self._path[-1]
+        feature, words = LINK_WORD if in_link else WORD, len(raw.split())
+        self.tokens.append(Token(feature, raw, words, self._block, landmark, in_furniture))
 
     def start_tag(self, name: str, attributes: str) -> None:
         if name not in INLINE:
@@ -117,28 +119,29 @@ class _Reader:
         if name == self._path[-1].name and name in ("a", "dd", "dt", "li", "td", "th"):
             self._close(name)
         element = _child(self._path[-1], name, attributes)
-        self._add(FURNITURE_TAG if element.in_furniture > self._path[-1].in_furniture else name)
+        self._add_tag(name, element)
         if name not in VOID and not _closes_itself(attributes):
             self._path.append(element)
             self._open[name] += 1
 
     def end_tag(self, name: str) -> None:
-        was_in_furniture = self._path[-1].in_furniture
+        innermost = self._path[-1]
         if self._open[name]:
             self._close(name)
+        self._add_tag(name, innermost)
         if name not in INLINE:
             self._block += 1
-        self._add(FURNITURE_TAG if was_in_furniture > self._path[-1].in_furniture else name)
 
     def _close(self, name: str) -> None:
         while (closed := self._path.pop().name) != name:
             self._open[closed] -= 1
         self._open[name] -= 1
 
-    def _add(self, feature: str, text: str = "", words: int = 0) -> None:
-        around = self._path[-1]
-        token = Token(feature, text, words, self._block, around.landmark, around.in_furniture)
-        self.tokens.append(token)
+    def _add_tag(self, name: str, inner: _Element) -> None:
+        """The tags at the edge of furniture are not part of it, and are all that is scored of it."""
+        in_furniture = self._path[-1].in_furniture
+        feature = FURNITURE_TAG if inner.in_furniture and not in_furniture else name
+        self.tokens.append(Token(feature, "", 0, self._block, inner.landmark, in_furniture))
 
 
 def _closes_itself(attributes: str) -> bool:

@@ -32,12 +32,10 @@ TAG_COST = 3.0
 
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
-# The tags that make up running text. These and the inline tags get weights of their own.
-_TEXT_TAGS = frozenset(
-    "blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table td th tr ul".split()
-)
+# What running text is made of, and all the features that get weights of their own.
+_RUNNING_TEXT = INLINE | {WORD, *"blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()}
 _OTHER_TAG = "#other"
-_FEATURES = INLINE | _TEXT_TAGS | {WORD, LINK_WORD, FURNITURE_TAG, _OTHER_TAG}
+_FEATURES = _RUNNING_TEXT | {"table", "td", "th", "tr", LINK_WORD, FURNITURE_TAG, _OTHER_TAG}
 # A prior chance counts as so many labelled tokens.
 _PRIOR_TOKENS = 20
 # A region must be worth this many words of an article.
@@ -105,10 +103,12 @@ def learn_weights(labelled: DataFrame) -> TokenWeights:
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Every row with the main `text` of its whole `html`, one block per line; no shuffle.
 
-    The text has all blocks that the best region touches, less the menus, adverts, forms and
-    comments within it. Character references are decoded and white space is cut to single spaces.
-    A null page, or one without an article, gives an empty text. Repeated rows stay repeated, and an
-    input column named `text` is replaced.
+    The best region is widened to the ends of the running text that it lies in, so a short last
+    line stays. Menus, adverts, forms and comments within it are left out. Character references are
+    decoded, and white space is cut to single spaces.
+
+    A null page, or one without an article, gives an empty text. Of equally good regions the first
+    wins. Repeated rows stay repeated, and an input column named `text` is replaced.
     """
     ship_package(pages.sparkSession)
     text = F.arrow_udf(weights.extract, "string")(F.col("html").cast("string"))
@@ -149,7 +149,11 @@ def _main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
     start, end, total = best_subsequence(scores)
     if total < _MIN_SCORE:
         return ""
-    blocks = range(tokens[start].block, tokens[end - 1].block + 1)
+    while start > 0 and tokens[start - 1].feature in _RUNNING_TEXT:
+        start -= 1
+    while end < len(tokens) and tokens[end].feature in _RUNNING_TEXT:
+        end += 1
+    blocks = {token.block for token in tokens[start:end] if token.words}
     return "\n".join(block_texts([token for token in tokens if token.block in blocks]).values())
 
 
@@ -173,7 +177,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             region = range(wanted[0], wanted[-1] + 1) if wanted else range(0)
             unwanted = shown.keys() - wanted
             for token, (place, feature, count) in zip(tokens, _describe(tokens)):
-                belongs = token.block in region and token.block not in unwanted
+                belongs = (token.block in region or place == INSIDE) and token.block not in unwanted
                 # Every page also teaches what it would look like if nothing on it were marked.
                 for view in {UNMARKED} if token.in_furniture else {UNMARKED, place}:
                     seen[view, feature] += count
