@@ -1,7 +1,7 @@
 """Encoding batches of text with a `tokenizers` file, each distinct word only once."""
 
 import json
-import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -15,7 +15,11 @@ CACHED_WORDS = 500_000
 
 _STOPS = ".,;:!?"
 _CACHED_WORD_BYTES = 32
-_WORDS_PER_CALL = 4096
+# Latin letters after at most one space are one pre-token, and can go straight to the BPE model.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# That model spells the bytes that do not print by the characters from U+0100 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [0x100 + _UNPRINTED.index(b) if b in _UNPRINTED else b for b in range(0x100)]
 
 
 class TextEncoder:
@@ -29,6 +33,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _keeps_words_apart(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
@@ -45,24 +50,24 @@ class TextEncoder:
         return ids.take(ranges(starts, lengths)), offsets_of(lengths)[cuts.searchsorted(offsets)]
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            numbers = unknown[first : first + _WORDS_PER_CALL]
-            texts = [words[number].decode(errors="replace") for number in numbers]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, encoding in zip(numbers, encodings):
-                packed[number] = array("i", encoding.ids).tobytes()
-            if self._by_word and len(self._known) < CACHED_WORDS:
-                short = (number for number in numbers if len(words[number]) <= _CACHED_WORD_BYTES)
-                self._known.update((words[number], packed[number]) for number in short)
+        known = self._known.get
+        return [known(word) or self._encode_word(word) for word in words]
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            spelling = word.decode("latin-1").translate(_STAND_INS)
+            ids = [token.id for token in self._model.tokenize(spelling)]
+        else:
+            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        packed = array("i", ids).tobytes()
+        if len(word) <= _CACHED_WORD_BYTES and len(self._known) < CACHED_WORDS:
+            self._known[word] = packed
         return packed
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
     """This process's encoder, so that later tasks profit from the words of earlier ones."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
@@ -77,6 +82,7 @@ def _keeps_words_apart(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
+            or token["content"].isalpha()
             or set(token["content"]) & set(f" \n{_STOPS}")
             for token in definition["added_tokens"]
         )
