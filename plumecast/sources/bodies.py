@@ -6,7 +6,7 @@ does neither: it keeps the readable start of a broken body, and one bad element
 So the few bodies that it flags are read again as variants, which is exact but much slower.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,12 +43,22 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let variants take a key's last value, as `from_json` does. It is a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_body(payloads: DataFrame, schema: T.StructType) -> DataFrame:
     """Add `body`: the `payload` text read by `schema`, or null if it is not a JSON object."""
-    # Spark's parsers stop after the first value. A closing null that must follow the payload
-    # directly makes them notice trailing text.
-    framed = F.concat(F.lit('{"items":['), "payload", F.lit(",null]}"))
-    items_type = T.ArrayType(schema)
+    allow_repeated_keys(payloads.sparkSession)
+    # Spark's parsers stop after the first value. So the payload is put between two seals, which
+    # must stand directly beside it. They hold its hash, so that it cannot supply one itself.
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    framed = F.concat(
+        F.lit('{"items":['), sealed, F.lit(","), "payload", F.lit(","), sealed, F.lit("]}")
+    )
+    items_type = T.ArrayType(T.StructType([*schema, T.StructField("_seal", T.StringType())]))
     frame_type = T.StructType().add("items", items_type).add("flagged", T.StringType())
 
     quick = F.from_json(framed, frame_type, _STRICT_JSON)
@@ -58,11 +68,12 @@ def with_body(payloads: DataFrame, schema: T.StructType) -> DataFrame:
     items = F.when(F.isnull("_quick.flagged"), F.col("_quick.items")).otherwise(
         _typed(variants, items_type)
     )
-    whole = (F.size("_items") == 2) & F.get("_items", 1).isNull()
+    before, body, after = (F.get("_items", place) for place in range(3))
+    whole = (F.size("_items") == 3) & (before["_seal"] == seal) & (after["_seal"] == seal)
     return (
         payloads.withColumn("_quick", evaluated_once(quick))
         .withColumn("_items", evaluated_once(items))
-        .select(*payloads.columns, F.when(whole, F.get("_items", 0)).alias("body"))
+        .select(*payloads.columns, F.when(whole, body).alias("body"))
     )
 
 

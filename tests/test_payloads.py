@@ -42,6 +42,10 @@ NOT_JSON = [
     GOOD + GOOD,
     f"{GOOD},{GOOD}",
     GOOD + "]}",
+    GOOD + ",null]} junk",
+    GOOD + ',null],"z":[0',
+    GOOD + ',{"_seal":"0"}]} junk',
+    '0],"items":[null,' + GOOD,
     f"[{GOOD}]",
     GOOD.replace('"', "'"),
     GOOD.replace("10.0", "NaN"),
@@ -70,6 +74,20 @@ def test_broken_bodies_have_the_same_reasons_in_every_feed(spark, check):
     assert found == ["empty"] * 2 + ["not_json"] * len(NOT_JSON)
 
 
+def test_a_repeated_key_beside_a_value_of_the_wrong_type_spoils_nothing(spark):
+    def with_repeat(body):
+        return landed(spark, ['{"x": 1, "x": 2, ' + json.dumps(body)[1:]])
+
+    pollution = with_repeat(pollution_body(reading(100, pm10="n/a")))
+    for read in (current_readings, history_readings):
+        assert read(pollution).select("epoch_s", "pm2_5", "pm10").collect() == [(100, 10.0, None)]
+    assert reasons(check_current(pollution)) == ["missing_pollutant"]
+    assert reasons(check_history(pollution)) == [None]
+    weather = with_repeat(weather_body([weather_hour(1, hour(0), humidity="n/a")]))
+    assert records(hourly_weather(weather), "epoch_s") == [weather_hour(1, hour(0), humidity=None)]
+    assert reasons(check_weather(weather)) == [None]
+
+
 def test_a_value_that_is_no_number_is_null_and_leaves_the_others(spark):
     values = ["n/a", "7.5", "NaN", "", True, None, [1], {"value": 1}]
     bodies = [pollution_body(reading(100, -9999, pm10=value, co=2e2)) for value in values]
