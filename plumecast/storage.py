@@ -102,7 +102,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="plumecast-")
+        folder = _until_exit(Location(spark, tempfile.mkdtemp(prefix="plumecast-")))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -112,8 +112,12 @@ def working_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
     folder = Location(spark, shared_folder(spark)) / f"plumecast-{uuid.uuid4().hex}"
     folder._fs.mkdirs(folder._hadoop_path)
-    folder._fs.deleteOnExit(folder._hadoop_path)
-    return folder.path
+    return _until_exit(folder)
+
+
+def _until_exit(new_folder: Location) -> str:
+    new_folder._fs.deleteOnExit(new_folder._hadoop_path)
+    return new_folder.path
 
 
 def pin(frame: DataFrame) -> DataFrame:
