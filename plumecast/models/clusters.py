@@ -9,7 +9,7 @@ from plumecast.operators.features import with_local_calendar
 from plumecast.storage import pin
 
 _HOURS = range(24)
-_MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1000
 _ATTEMPTS = 10
 
 
@@ -45,9 +45,12 @@ def _k_means(profiles: DataFrame, clusters: int, seed: int) -> tuple[DataFrame,
             seed=seed + attempt,
             initSteps=2 + attempt,
             tol=0.0,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=MAX_ITERATIONS,
         )
-        labelled = k_means.fit(points).transform(points)
+        model = k_means.fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"k-means has not converged in {MAX_ITERATIONS} iterations")
+        labelled = model.transform(points)
         centres = _centres(labelled)
         if len(centres) == clusters:
             return labelled, centres

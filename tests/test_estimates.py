@@ -86,3 +86,10 @@ def test_equal_profiles_leave_no_cluster_empty(spark, levels, expected):
     rows = ({"station_id": index, "profile": [level] * 24} for index, level in enumerate(levels))
     clustered = cluster_profiles(frame(spark, rows, "station_id bigint, profile array<double>"))
     assert [row["cluster_id"] for row in records(clustered, "station_id")] == expected
+
+
+def test_k_means_that_has_not_converged_raises(spark, monkeypatch):
+    monkeypatch.setattr("plumecast.models.clusters.MAX_ITERATIONS", 1)
+    rows = ({"station_id": n, "profile": [n**1.5] * 24} for n in range(50))
+    with pytest.raises(RuntimeError, match="not converged"):
+        cluster_profiles(frame(spark, rows, "station_id bigint, profile array<double>"))
