@@ -3,12 +3,14 @@
 import logging
 from typing import NamedTuple
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from plumecast.jobs.run_log import RunLog
 from plumecast.operators.ingest import backfill_features
 from plumecast.sources.feature_store import FeatureTable
 from plumecast.sources.landing import Landing
 from plumecast.sources.pollution import history_readings
-from plumecast.storage import pin
 
 JOB = "backfill"
 
@@ -24,9 +26,14 @@ def run_backfill(landing: Landing, features: FeatureTable) -> BackfillReport:
     """Stage the rows, then make them readable at once. A repeated load changes no value."""
     table = features.get_or_create()
     with RunLog(features, JOB).run() as counts:
-        readings = pin(history_readings(landing.read(features.spark)))
-        staged = table.stage(backfill_features(readings))
-        counts.update(readings_read=readings.count(), rows_saved=table.read_batch(staged).count())
+        parsed, saved, count = Observation(), Observation(), F.count("*").alias("rows")
+        readings = history_readings(landing.read(features.spark)).observe(parsed, count)
+        staged = table.stage(backfill_features(readings).observe(saved, count))
+        if staged.folders != table.head().folders:
+            counts.update(readings_read=parsed.get["rows"], rows_saved=saved.get["rows"])
+        else:
+            # Spark drops the observations along with a plan that turns out to be empty.
+            counts.update(readings_read=readings.count(), rows_saved=0)
         table.publish(staged)
     log.info("Backfill of %s succeeded: %s", features.path, counts)
     return BackfillReport(**counts)

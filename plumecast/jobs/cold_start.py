@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.jobs.backfill import run_backfill
-from plumecast.jobs.forecast import predict_stations
+from plumecast.jobs.forecast import ServingInputs, predict_stations
 from plumecast.jobs.hourly import run_hourly_ingest
 from plumecast.jobs.training import run_daily_training
 from plumecast.models.forest import DEFAULT_FOREST, ForestSettings
@@ -12,6 +12,7 @@ from plumecast.models.registry import ModelRegistry
 from plumecast.operators.forecasts import day_forecasts
 from plumecast.sources.feature_store import FeatureTable
 from plumecast.sources.landing import Feeds
+from plumecast.storage import working_folder
 
 
 def run_cold_start(
@@ -25,7 +26,8 @@ def run_cold_start(
     run_backfill(feeds.history, features)
     run_hourly_ingest(feeds.current, features)
     counts = run_daily_training(features, feeds.weather, registry, settings).stage_counts
-    forecasts = predict_stations(feeds, registry, now_s).select(
+    inputs = ServingInputs(features.spark, feeds, working_folder(features.spark))
+    forecasts = predict_stations(inputs, registry, now_s).select(
         "station_id", F.col("event_time").alias("origin_time"), *day_forecasts()
     )
     return counts.select(

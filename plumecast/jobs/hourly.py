@@ -30,24 +30,28 @@ _JOURNAL = TableSpec(
 def _follow_journal(table: KeyedTable, journal: KeyedTable) -> None:
     applied, written = table.head().marks.get(JOB, 0), journal.head().number
     if applied < written:
-        pending = journal.written_after(applied).where(F.col("run") > applied)
+        pending = journal.read(journal.days(after=applied)).where(F.col("run") > applied)
         table.publish(table.stage(newest(pending, READING_KEY, POLL_ORDER)), {JOB: written})
 
 
 def run_hourly_ingest(landing: Landing, features: FeatureTable) -> DataFrame:
     """Apply the landed polls that no earlier run has applied; return the table as read back.
 
-    They take effect in the order of fetching. One that lands late follows those applied before.
+    Only new files are read, and polls that an earlier file brought are not parsed again. Polls take
+    effect in the order of fetching. One that lands late follows those applied by earlier runs.
     """
     spark = features.spark
     table = features.get_or_create()
     journal = KeyedTable.get_or_create(spark, f"{features.path}/ingest_journal", _JOURNAL)
-    with RunLog(features, JOB).run():
-        _follow_journal(table, journal)
-        payloads = landing.read(spark)
-        polls = current_readings(payloads).dropDuplicates(["payload_id"])
-        unseen = polls.join(journal.read_around(payloads), "payload_id", "left_anti")
-        rows = hourly_features(unseen, features.month_ends().read())
+
+    def apply(payloads: DataFrame) -> None:
+        known = journal.read(journal.days_of(payloads))
+        polls = current_readings(payloads.join(known, "payload_id", "left_anti"))
+        rows = hourly_features(polls.dropDuplicates(["payload_id"]), features.outline())
         journal.upsert(rows.withColumn("run", F.lit(journal.head().number + 1)))
         _follow_journal(table, journal)
+
+    with RunLog(features, JOB).run():
+        _follow_journal(table, journal)
+        landing.process_new(spark, journal.path, apply)
     return table.read()

@@ -18,19 +18,24 @@ _QUARANTINE = TableSpec(
     partition_seconds="unix_seconds(fetched_at)",
     event_time="fetched_at",
 )
+_CHECKS = {"current": check_current, "history": check_history, "weather": check_weather}
 
 
 def run_quarantine(spark: SparkSession, feeds: Feeds, folder: str) -> DataFrame:
-    """Check every payload of all feeds; return the quarantine table in `folder` as read back."""
-    checked = {
-        "current": check_current(feeds.current.read(spark)),
-        "history": check_history(feeds.history.read(spark)),
-        "weather": check_weather(feeds.weather.read(spark)),
+    """Check every payload of all feeds; return the quarantine table in `folder` as read back.
+
+    A landed record that lacks its id, station or time has the reason `unreadable`. Its whole text
+    is kept as the payload, under an id made from that text.
+    """
+    table, rejected = KeyedTable.get_or_create(spark, folder, _QUARANTINE), []
+    as_payload = {
+        "payload_id": F.xxhash64("record"),
+        "payload": F.col("record"),
+        "reason": F.lit("unreadable"),
     }
-    table = KeyedTable.get_or_create(spark, folder, _QUARANTINE)
-    rejected = (
-        payloads.where(F.isnotnull("reason")).withColumn("feed", F.lit(feed)).to(table.schema)
-        for feed, payloads in checked.items()
-    )
+    for feed, landing in feeds._asdict().items():
+        unusable = _CHECKS[feed](landing.read(spark)).where(F.isnotnull("reason"))
+        for rows in (unusable, landing.unreadable(spark).withColumns(as_payload)):
+            rejected.append(rows.withColumn("feed", F.lit(feed)).to(table.schema))
     table.upsert(reduce(DataFrame.unionByName, rejected).distinct())
     return table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumecast.functions.alerts import alert_level, worst_aqi
 from plumecast.functions.clock import month_start
-from plumecast.functions.metrics import error_scores, rmse
+from plumecast.functions.metrics import error_scores, mae, r2, rmse
 from plumecast.functions.numeric import all_present, nan_as_null
 from plumecast.operators.cleaning import attach_weather, usable_readings
 from plumecast.operators.features import with_targets
@@ -34,6 +34,17 @@ def persistence_scores(holdout: DataFrame) -> DataFrame:
     return score(prediction_pairs(predicted), ["station_id", "horizon"], "test_rows")
 
 
+def station_scores(pairs: DataFrame) -> DataFrame:
+    """Per station and horizon, the scores of `prediction_pairs` beside those of persistence.
+
+    Pooled scores count differences between stations as explained variance; these do not.
+    """
+    pair = F.col("actual"), F.col(PERSISTENCE)
+    baseline = (metric(*pair).alias(f"baseline_{metric.__name__}") for metric in (rmse, mae, r2))
+    by_model = pairs.groupBy("station_id", "horizon")
+    return by_model.agg(F.count("*").alias("test_rows"), *error_scores(), *baseline)
+
+
 def with_outcomes(runs: DataFrame, features: DataFrame, weather: DataFrame) -> DataFrame:
     """Issued forecasts with the targets that training would give the reading they started from.
 

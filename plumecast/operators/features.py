@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 
 from plumecast.functions.clock import calendar_fields, cyclical_fields, local_seconds
 from plumecast.functions.numeric import all_present, denoise
-from plumecast.operators.cleaning import history_with_weather
+from plumecast.operators.cleaning import attach_weather, history_with_weather, usable_readings
 from plumecast.operators.lookup import join_per_station
 from plumecast.operators.series import with_frames
-from plumecast.schema import DAY_ROWS, HORIZONS, LAGS, TARGETS, TRAINING_COLUMNS
+from plumecast.operators.versions import newest
+from plumecast.schema import (
+    DAY_ROWS,
+    HORIZONS,
+    LAGS,
+    READING_KEY,
+    TARGETS,
+    TRAINING_COLUMNS,
+    WEATHER,
+)
+from plumecast.storage import pin
 
 ROWS_BACK = max(LAGS)
 ROWS_AHEAD = DAY_ROWS * max(HORIZONS)
@@ -110,6 +120,24 @@ def model_inputs(features: DataFrame, weather: DataFrame) -> DataFrame:
     return with_cycles(with_frames(history_with_weather(features, weather), add_trends, ROWS_BACK))
 
 
+def model_inputs_since(features: DataFrame, weather: DataFrame, since_s: int) -> DataFrame:
+    """The `model_inputs` from `since_s` on. `weather` is read twice, so pin it if it is costly.
+
+    Only those rows are windowed, and the 72 joined rows of their stations that they look back at.
+    """
+    time, readings = F.col("epoch_s"), usable_readings(features).select(*READING_KEY)
+    earlier = attach_weather(readings.where(time < since_s), weather).where(all_present(WEATHER))
+    reach = (
+        newest(earlier, ["station_id"], ["epoch_s"], count=ROWS_BACK)
+        .groupBy("station_id")
+        .agg(F.min(time).alias("_from_s"))
+    )
+    active = readings.where(time >= since_s).select("station_id").distinct()
+    bounded = join_per_station(features, pin(active.join(reach, "station_id", "left")), "inner")
+    needed = bounded.where(F.isnull("_from_s") | (time >= F.col("_from_s")))
+    return model_inputs(needed, weather).where(time >= since_s)
+
+
 def labelled_inputs(features: DataFrame, weather: DataFrame) -> DataFrame:
     """`model_inputs` with the columns of `with_targets`, computed in the same pass."""
 

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.functions.clock import DAY_S, HOUR_S, WEEK_S, period_index, utc_date
+from plumecast.functions.clock import DAY_S, HOUR_S, WEEK_S, instant, period_index, utc_date
 from plumecast.operators.series import BLOCK_S
+from plumecast.operators.serving import LOOKBACK_S
+from plumecast.sources.pollution import check_history
+from plumecast.sources.weather import check_weather
 
 BACKFILL_MONTHS = 36
+ANSWER_LIFETIME_S = HOUR_S
 _MONTH_S = 30 * DAY_S
 _REQUEST = ["station_id", "range_start", "range_end"]
 # Weather times have years of four digits, so no span needs to reach further.
@@ -74,6 +78,37 @@ def gap_ranges(
     )
 
 
+def serving_requests(
+    stations: DataFrame, history: DataFrame, weather: DataFrame, now_s: int
+) -> DataFrame:
+    """Each station's history range and weather dates for a forecast, and whether each is due.
+
+    `history` and `weather` are landed payloads with their requested bounds. A request is not due
+    while a usable answer from the last hour covers it. Only such answers are parsed.
+    """
+    start_s, stale_s = now_s - LOOKBACK_S, now_s - ANSWER_LIFETIME_S
+    start_date, end_date = utc_date(F.lit(start_s)), utc_date(F.lit(now_s))
+    is_fresh = F.col("fetched_at") > instant(F.lit(stale_s))
+    covers_range = (F.col("range_start") <= start_s) & (F.col("range_end") > stale_s)
+    covers_dates = (F.col("start_date") <= start_date) & (F.col("end_date") >= end_date)
+    answers = {
+        "history_due": check_history(history.where(is_fresh & covers_range)),
+        "weather_due": check_weather(weather.where(is_fresh & covers_dates)),
+    }
+    plan = stations.select("station_id", "lat", "lon").withColumns(
+        {
+            "range_start": F.lit(start_s).cast("long"),
+            "range_end": F.lit(now_s).cast("long"),
+            "start_date": start_date.cast("string"),
+            "end_date": end_date.cast("string"),
+        }
+    )
+    for due, checked in answers.items():
+        answered = checked.where(F.isnull("reason")).select("station_id", F.lit(False).alias(due))
+        plan = plan.join(answered.distinct(), "station_id", "left")
+    return plan.fillna(True, list(answers))
+
+
 def _spans(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id").agg(
         F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")

@@ -145,6 +145,24 @@ def series_length() -> Scan:
     )
 
 
+def total(value: Column) -> Scan:
+    """The sum of `value` over the series."""
+    return Scan(
+        F.sum(value),
+        lambda sums, blocks: F.sum(sums).over(blocks.whole),
+        lambda carried, rows: carried,
+    )
+
+
+def running_total(value: Column) -> Scan:
+    """The sum of `value`, which is never null, up to and including the row."""
+    return Scan(
+        F.sum(value),
+        lambda sums, blocks: F.zeroifnull(F.sum(sums).over(blocks.earlier)),
+        lambda carried, rows: carried + F.zeroifnull(F.sum(value).over(rows.earlier)) + value,
+    )
+
+
 def greatest(value: Column) -> Scan:
     """The greatest `value` in the series."""
     return Scan(

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from plumecast.operators.cleaning import is_usable
 from plumecast.operators.features import is_training_row
+from plumecast.operators.lookup import join_per_station
 from plumecast.operators.series import row_index, series_length, with_scans
+from plumecast.schema import READING_KEY
+from plumecast.storage import pin
 
 TRAIN_SHARE = 0.85
 STAGES = ["stored_rows", "clean_rows", "joined_rows", "feature_rows", "train_rows", "test_rows"]
@@ -36,6 +39,23 @@ def chronological_split(
     )
 
 
+def with_sides(training: DataFrame, gap_rows: int = 0) -> DataFrame:
+    """Add the `split` of `chronological_split`, in a form that is cheap to read again and again.
+
+    Only the keys are numbered. What is kept is when each station's gap and test rows begin.
+    """
+    time, side = F.col("epoch_s"), F.col("split")
+    borders = (
+        chronological_split(training.select(*READING_KEY), gap_rows=gap_rows)
+        .where(side != "train")
+        .groupBy("station_id")
+        .agg(F.min(time).alias("_gap_s"), F.min(F.when(side == "test", time)).alias("_test_s"))
+    )
+    side = F.when(time >= F.col("_test_s"), "test").when(time >= F.col("_gap_s"), "gap")
+    bordered = join_per_station(training, pin(borders), "inner")
+    return bordered.select(*training.columns, side.otherwise("train").alias("split"))
+
+
 def train_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "train")
 
@@ -44,7 +64,7 @@ def holdout_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "test")
 
 
-def stage_row_counts(features: DataFrame, labelled: DataFrame) -> DataFrame:
+def stage_row_counts(features: DataFrame, labelled: DataFrame, gap_rows: int = 0) -> DataFrame:
     """Per station, the rows left after each stage from `features` to the two sides.
 
     `labelled` is the result of `labelled_inputs` for the same features.
@@ -59,5 +79,6 @@ def stage_row_counts(features: DataFrame, labelled: DataFrame) -> DataFrame:
     return (
         stored.join(joined, "station_id", "left")
         .fillna(0, ["joined_rows", "feature_rows"])
-        .withColumns({"train_rows": train, "test_rows": F.col("feature_rows") - train})
+        .withColumn("train_rows", F.greatest(train - gap_rows, F.lit(0)))
+        .withColumn("test_rows", F.col("feature_rows") - train)
     )

@@ -1,12 +1,10 @@
 """How well issued forecasts did, and what any model has to beat."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plumecast.operators import audit, evaluation
-from plumecast.operators.features import model_inputs
-from plumecast.operators.serving import LOOKBACK_S
-from plumecast.operators.split import chronological_split, holdout_rows
+from plumecast.operators import audit, drift, evaluation, features
+from plumecast.operators.serving import LOOKBACK_S, serving_features
+from plumecast.operators.split import chronological_split, holdout_rows, train_rows, with_sides
 from plumecast.plans.common import (
     NOW_S,
     SQL_WINDOWS,
@@ -17,7 +15,7 @@ from plumecast.plans.common import (
     sql_nan_as_null,
     sql_rounded,
 )
-from plumecast.plans.serving import SERVING_FEATURES_SQL, serving_features
+from plumecast.plans.serving import SERVING_FEATURES_SQL
 from plumecast.plans.training import (
     HISTORY_WITH_WEATHER_SQL,
     LABELLED_INPUTS_SQL,
@@ -153,9 +151,10 @@ GROUP BY station_id, horizon
 def training_serving_skew(spark: SparkSession, data_dir: str, now_s: int = NOW_S) -> DataFrame:
     """How far each model input differs between training and serving for the same hour."""
     data = Dataset(spark, data_dir)
-    trained = model_inputs(data.stored_features(), data.hourly_weather())
-    recent = trained.where(F.col("epoch_s") >= now_s - LOOKBACK_S)
-    return audit.training_serving_skew(recent, serving_features(spark, data_dir, now_s))
+    weather = pin(data.hourly_weather())
+    trained = features.model_inputs_since(data.stored_features(), weather, now_s - LOOKBACK_S)
+    served = serving_features(data.history_readings(), weather, now_s)
+    return audit.training_serving_skew(trained, served)
 
 
 TRAINING_SERVING_SKEW_SQL = f"""
@@ -172,3 +171,40 @@ LEFT JOIN (SELECT *, CASE WHEN distance <= 1e-6 THEN 0 ELSE distance END AS diff
 USING (feature_name)
 GROUP BY feature_name
 """
+
+
+def input_drift(spark: SparkSession, data_dir: str, now_s: int = NOW_S) -> DataFrame:
+    """How far each live model input's distribution has moved from that of the train rows."""
+    data = Dataset(spark, data_dir)
+    weather = pin(data.hourly_weather())
+    examples = features.training_set(data.stored_features(), weather)
+    train = train_rows(with_sides(pin(examples.select(*READING_KEY, *MODEL_INPUTS))))
+    return drift.input_drift(train, serving_features(data.history_readings(), weather, now_s))
+
+
+_SQL_INPUT_VALUES = (
+    f"unnest({MODEL_INPUTS}) AS feature_name, "
+    f"round_even(unnest([{each('{}::DOUBLE', MODEL_INPUTS)}]), 6) + 0 AS value"
+)
+INPUT_DRIFT_SQL = f"""
+WITH sides AS (
+    SELECT {_SQL_INPUT_VALUES}, true AS is_train
+    FROM ({SPLIT_TRAINING_SET_SQL}) WHERE split = 'train'
+    UNION ALL SELECT {_SQL_INPUT_VALUES}, false FROM ({SERVING_FEATURES_SQL})
+), shares AS (
+    SELECT *,
+           sum(is_train::INT) OVER up_to / nullif(sum(is_train::INT) OVER whole, 0)
+           - sum(1 - is_train::INT) OVER up_to / nullif(sum(1 - is_train::INT) OVER whole, 0)
+               AS gap,
+           value NOT BETWEEN min(value) FILTER (is_train) OVER whole
+                         AND max(value) FILTER (is_train) OVER whole AS is_outside
+    FROM sides
+    WHERE value IS NOT NULL
+    WINDOW whole AS (PARTITION BY feature_name), up_to AS (whole ORDER BY value)
+)
+SELECT feature_name, count(*) FILTER (is_train) AS train_count,
+       count(*) FILTER (NOT is_train) AS live_count, max(abs(gap)) AS ks_distance,
+       CASE WHEN ks_distance IS NOT NULL THEN count(*) FILTER (is_outside) END AS outside_count
+FROM (SELECT unnest({MODEL_INPUTS}) AS feature_name) LEFT JOIN shares USING (feature_name)
+GROUP BY feature_name
+"""

@@ -207,3 +207,34 @@ SELECT station_id, event_time, {listed(WEATHER)}
 FROM ({HOURLY_WEATHER_SQL}) JOIN ({WEATHER_REQUEST_DATES_SQL}) USING (station_id)
 WHERE event_time::DATE BETWEEN start_date::DATE AND end_date::DATE
 """
+
+
+def serving_request_plan(spark: SparkSession, data_dir: str, now_s: int = NOW_S) -> DataFrame:
+    """What to fetch for each station before a forecast, unless a fresh answer already covers it."""
+    data = Dataset(spark, data_dir)
+    history, weather = data.history.read(spark), data.weather.read(spark)
+    return fetch_plans.serving_requests(data.stations(), history, weather, now_s)
+
+
+def _sql_freshly_answered(feed: str, covers: str) -> str:
+    return f"""
+    SELECT station_id
+    FROM {feed}_payloads
+    ANTI JOIN (FROM ({QUARANTINED_PAYLOADS_SQL}) WHERE feed = '{feed}') USING (payload_id)
+    WHERE {sql_utc("fetched_at")} > {sql_instant(f"{NOW_S} - 3600")} AND {covers}
+    """
+
+
+_SQL_COVERS_RANGE = f"range_start <= {NOW_S - 345600} AND range_end > {NOW_S - 3600}"
+SERVING_REQUESTS_SQL = f"""
+WITH history AS (
+    {_sql_freshly_answered("history", _SQL_COVERS_RANGE)}
+), weather AS (
+    {_sql_freshly_answered("weather", "start_date <= '2026-10-30' AND end_date >= '2026-11-03'")}
+)
+SELECT station_id, lat, lon, {NOW_S - 345600}::BIGINT AS range_start, {NOW_S}::BIGINT AS range_end,
+       '2026-10-30' AS start_date, '2026-11-03' AS end_date,
+       station_id NOT IN (FROM history) AS history_due,
+       station_id NOT IN (FROM weather) AS weather_due
+FROM stations
+"""

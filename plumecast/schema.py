@@ -65,6 +65,7 @@ TRAINING_SCHEMA = ", ".join(
 
 PAYLOAD_SCHEMA = "payload_id bigint, station_id bigint, fetched_at timestamp, payload string"
 HISTORY_REQUEST_SCHEMA = f"{PAYLOAD_SCHEMA}, range_start bigint, range_end bigint"
+WEATHER_REQUEST_SCHEMA = f"{PAYLOAD_SCHEMA}, start_date date, end_date date"
 
 STATION_SCHEMA = (
     "station_id bigint, station_name string, district string, lat double, lon double, "

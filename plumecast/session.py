@@ -22,8 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch generates more classes than the default cache of 100 would keep for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The month folders of a few years are listed faster directly than by a Spark job.
+    # A few day folders are listed faster directly, and many of them faster by a few tasks.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -16,7 +16,7 @@ class Dataset:
         self.folder = folder
         self.current = Landing(self._path("current_payloads"))
         self.history = Landing(self._path("history_payloads"), schema=schema.HISTORY_REQUEST_SCHEMA)
-        self.weather = Landing(self._path("weather_payloads"))
+        self.weather = Landing(self._path("weather_payloads"), schema=schema.WEATHER_REQUEST_SCHEMA)
         self.feeds = Feeds(self.current, self.history, self.weather)
         self.issued = Landing(self._path("forecast_runs"), schema=schema.FORECAST_RUN_SCHEMA)
         self.staging = self._path("staged_features")

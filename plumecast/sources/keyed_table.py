@@ -1,32 +1,31 @@
-"""Upserts by key on plain Parquet.
+"""Upserts by key on Parquet that is partitioned by day.
 
     spec.json                  schema, key, event-time column and description
-    data/<batch>/month=<m>/    the rows of one upsert
-    commits/<number>.json      for each month, the batches that are readable
+    data/<write>/day=<n>/      all rows of one UTC day, as one upsert left them
+    commits/<number>.json      the pointer: for each day, the folder that holds it
 
-An upsert writes only its own rows and then one small commit file, so its cost does not depend on
-the size of the table, and a job that stops in between leaves the table as it was. Readers lay a
-month's later batches over its first, and a month that has gathered many is written anew. No file
-is ever changed or deleted. A table takes one writer at a time.
+An upsert writes the days that it touches anew and then publishes them by one small pointer file,
+so a job that stops in between leaves the table as it was. A read is a plain scan of the wanted
+days. No file is ever changed or deleted. A table takes one writer at a time.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumecast.functions.clock import DAY_S, utc_date
-from plumecast.operators.versions import newest, overlay
-from plumecast.storage import JsonLog, Location
+from plumecast.functions.clock import DAY_S, period_index
+from plumecast.storage import JsonLog, Location, pin
 
-MAX_BATCHES_PER_MONTH = 24
-MAX_VOLATILE_BATCHES = 3
-# Times outside 1970 to 2100 share the first or last month, so bad data cannot add endless folders.
+# So that a small deployment gets no tiny files, 32 days with fewer rows than this share a folder.
+SPARSE_ROWS = 100_000
+_PACK_DAYS = 32
+# Times outside 1970 to 2100 share the first or last day, so bad data cannot add endless folders.
 _LAST_PARTITION_S = 4_102_444_800
 
 
@@ -34,10 +33,8 @@ _LAST_PARTITION_S = 4_102_444_800
 class TableSpec:
     """What a table holds.
 
-    `partition_seconds` is a SQL expression in epoch seconds that places a row in a month. All
+    `partition_seconds` is a SQL expression in epoch seconds that places a row in a day. All
     versions of a key must agree on it. Without it the table has a single partition.
-
-    In a `volatile` table most upserts replace most rows, so it is compacted sooner.
     """
 
     schema: str
@@ -45,43 +42,20 @@ class TableSpec:
     description: str
     partition_seconds: str | None = None
     event_time: str | None = None
-    volatile: bool = False
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Written rows, readable once published as commit `number`. Months look like `202610`."""
-
-    name: str
-    number: int
-    months: list[int]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of the table: each month's batches, oldest first, and writers' progress marks."""
+    """A state of the table: the folder that holds each day, and the progress marks of jobs."""
 
     number: int = 0
-    batches: dict[int, list[str]] = field(default_factory=dict)
+    folders: dict[int, str] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table between staging and publishing."""
-
-
-def months_spanning(first_s: int, last_s: int) -> set[int]:
-    """The months, as tables name them, from one epoch second to another."""
-    days = (datetime.fromtimestamp(s, UTC) for s in (*range(first_s, last_s, DAY_S), last_s))
-    return {day.year * 100 + day.month for day in days}
-
-
-def _number_of(batch_name: str) -> int:
-    return int(batch_name.partition("-")[0])
-
-
-def _months_in(batch_folder: Location) -> list[int]:
-    return [int(entry.removeprefix("month=")) for entry in batch_folder.names()]
+def days_spanning(first_s: int, last_s: int) -> range:
+    """The days, counted from 1970 as tables do, from one epoch second to another."""
+    return range(first_s // DAY_S, last_s // DAY_S + 1)
 
 
 class KeyedTable:
@@ -109,129 +83,98 @@ class KeyedTable:
     def head(self) -> Commit:
         """The present state. Commit 0 is the empty table."""
         stored = self._commits.last() or asdict(Commit())
-        batches = {int(month): names for month, names in stored["batches"].items()}
-        return Commit(stored["number"], batches, stored["marks"])
-
-    def months(self, after: int = 0) -> list[int]:
-        """The months that hold rows, or only those written to `after` a commit."""
-        return [m for m, names in self.head().batches.items() if _number_of(names[-1]) > after]
-
-    def read(self, months: Iterable[int] | None = None) -> DataFrame:
-        """The rows as they stand now, optionally of some months only."""
-        batches = self.head().batches
-        if months is not None:
-            batches = {month: batches[month] for month in months if month in batches}
-        return self._merged(batches)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The part of the table in which the keys of `rows` can occur."""
-        if not self.spec.partition_seconds or not self.months():
-            return self.read()
-        return self.read([month for (month,) in rows.select(self.month()).distinct().collect()])
-
-    def read_batch(self, batch: Batch, months: Iterable[int] | None = None) -> DataFrame:
-        """The rows that `batch` inserts or replaces, whether or not it is published."""
-        months = batch.months if months is None else {*batch.months} & {*months}
-        return self._visible(self._scan((batch.name, month) for month in months))
-
-    def written_after(self, number: int) -> DataFrame:
-        """The present rows that were written, or rewritten by compaction, after that commit."""
-        later = {
-            month: [name for name in names if _number_of(name) > number]
-            for month, names in self.head().batches.items()
-        }
-        return self._merged({month: names for month, names in later.items() if names})
-
-    def stage(self, rows: DataFrame, delete_where: Column | None = None) -> Batch:
-        """Write rows with distinct, non-null keys without making them readable.
-
-        Rows that meet `delete_where` remove their key from the table.
+        folders = {int(day): folder for day, folder in stored["folders"].items()}
+        return Commit(stored["number"], folders, stored["marks"])
+
+    def day(self) -> Column:
+        """The day in which this table files a row."""
+        seconds = F.expr(self.spec.partition_seconds or "0")
+        clamped = F.least(F.greatest(seconds, F.lit(0)), F.lit(_LAST_PARTITION_S))
+        return period_index(clamped, DAY_S).cast("int")
+
+    def days(self, after: int = 0) -> list[int]:
+        """The days that hold rows, or only those written `after` a commit."""
+        return [day for day, folder in self.head().folders.items() if _number_of(folder) > after]
+
+    def days_of(self, rows: DataFrame) -> dict[int, int]:
+        """The days in which `rows` are filed, each with its number of them."""
+        return dict(rows.groupBy(self.day()).count().collect())
+
+    def read(self, days: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they stand now, optionally of some days only."""
+        folders = self.head().folders
+        if days is None:
+            return self._scan(folders.values())
+        wanted = folders.keys() & days
+        rows = self._scan(map(folders.get, wanted))
+        return rows if wanted == folders.keys() else rows.where(self.day().isin(wanted))
+
+    def stage(self, rows: DataFrame, delete_where: Column | None = None) -> Commit:
+        """Write the days of `rows` with those rows merged in, without making them readable.
+
+        The rows have distinct, non-null keys. Those that meet `delete_where` remove their key.
         """
-        number = self.head().number + 1
-        name = f"{number:010d}-{uuid.uuid4().hex}"
-        folder = self._root / f"data/{name}"
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        (
-            rows.select(
-                *(F.col(column.name).cast(column.dataType) for column in self.schema),
-                F.lit(number).cast("long").alias("_commit"),
-                deleted.alias("_deleted"),
-                self.month().alias("month"),
-            )
-            # Rebalancing splits a crowded month over many tasks and packs sparse ones together.
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", *self.spec.key)
-            .write.partitionBy("month")
-            .parquet(folder.path)
-        )
-        return Batch(name, number, _months_in(folder))
-
-    def publish(self, batch: Batch, marks: dict[str, int] | None = None) -> None:
-        """Make a staged batch readable, and record `marks` in the same atomic step."""
-        if not batch.months and not marks:
-            return
-        parent = self.head()
-        grown = {month: [*parent.batches.get(month, []), batch.name] for month in batch.months}
-        self._record(Commit(batch.number, parent.batches | grown, parent.marks | (marks or {})))
-        self.compact(MAX_VOLATILE_BATCHES if self.spec.volatile else MAX_BATCHES_PER_MONTH)
-
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> Batch:
+        head = self.head()
+        is_deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        typed = (F.col(column.name).cast(column.dataType) for column in self.schema)
+        changes = pin(rows.select(*typed, is_deleted.alias("_deleted")))
+        touched = head.folders.keys() & self.days_of(changes) if head.folders else ()
+        replaced = {head.folders[day] for day in touched}
+        kept = self._scan(replaced).join(changes, list(self.spec.key), "left_anti")
+        merged = kept.unionByName(changes.where("NOT _deleted").drop("_deleted"))
+
+        untouched = {day: folder for day, folder in head.folders.items() if folder not in replaced}
+        written = self._write(merged, f"{head.number + 1:010d}-{uuid.uuid4().hex}")
+        return Commit(head.number + 1, untouched | written, head.marks)
+
+    def publish(self, staged: Commit, marks: dict[str, int] | None = None) -> None:
+        """Make staged days readable, and record `marks` in the same atomic step.
+
+        Raises `FileExistsError` if another writer has published since they were staged.
+        """
+        if marks or staged.folders != self.head().folders:
+            pointer = Commit(staged.number, staged.folders, staged.marks | (marks or {}))
+            self._commits.append(asdict(pointer), pointer.number)
+
+    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert `rows`, each wholly replacing any row with its key."""
-        batch = self.stage(rows, delete_where)
-        self.publish(batch)
-        return batch
-
-    def compact(self, max_batches: int = 1) -> None:
-        """Rewrite the months that have more than `max_batches`, so they read as plain scans."""
-        parent = self.head()
-        crowded = [month for month, names in parent.batches.items() if len(names) > max_batches]
-        if crowded:
-            batch = self.stage(self.read(crowded))
-            kept = {m: names for m, names in parent.batches.items() if m not in crowded}
-            rewritten = {month: [batch.name] for month in batch.months}
-            self._record(Commit(parent.number + 1, kept | rewritten, parent.marks))
-
-    def superseded(self) -> list[str]:
-        """Data folders that the newest commit does not use, for a retention policy to expire."""
+        self.publish(self.stage(rows, delete_where))
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the pointer has left behind, for a retention policy to expire."""
         head, data = self.head(), self._root / "data"
-        return [
-            f"{data.path}/{name}/month={month}"
-            for name in data.names()
-            if _number_of(name) <= head.number
-            for month in _months_in(data / name)
-            if name not in head.batches.get(month, [])
-        ]
-
-    def month(self) -> Column:
-        """The month in which this table files a row."""
-        seconds = F.expr(self.spec.partition_seconds or "0")
-        date = utc_date(F.least(F.greatest(seconds, F.lit(0)), F.lit(_LAST_PARTITION_S)))
-        return F.year(date) * 100 + F.month(date)
-
-    def _merged(self, batches: dict[int, list[str]]) -> DataFrame:
-        revised = {month: names for month, names in batches.items() if len(names) > 1}
-        settled = self._scan((names[0], m) for m, names in batches.items() if m not in revised)
-        if not revised:
-            return self._visible(settled)
-        first = self._scan((names[0], m) for m, names in revised.items())
-        later = self._scan((name, m) for m, names in revised.items() for name in names[1:])
-        if any(len(names) > 2 for names in revised.values()):
-            later = newest(later, self.spec.key, ["_commit"])
-        return self._visible(overlay(first, later, self.spec.key).unionByName(settled))
-
-    def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
-        schema = f"{self.spec.schema}, _commit bigint, _deleted boolean"
-        folders = [f"{self.path}/data/{name}/month={month}" for name, month in parts]
-        if not folders:
-            # The limit shows the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
-
-    def _record(self, commit: Commit) -> None:
-        try:
-            self._commits.append(asdict(commit), commit.number)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from error
+        writes = (name for name in data.names() if _number_of(name) <= head.number)
+        folders = {f"{name}/{day}" for name in writes for day in (data / name).names()}
+        return [f"{data.path}/{folder}" for folder in sorted(folders - {*head.folders.values()})]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := sorted({f"{self.path}/data/{folder}" for folder in folders}):
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        # The limit shows the optimizer that there are no rows, so it drops joins with them.
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _write(self, rows: DataFrame, name: str) -> dict[int, str]:
+        sizes, pack_sizes = self.days_of(rows), Counter()
+        for day, size in sizes.items():
+            pack_sizes[_pack_of(day)] += size
+        sparse = [pack for pack, size in pack_sizes.items() if size < SPARSE_ROWS]
+        pack = _pack_of(self.day())
+        if sizes:
+            (
+                rows.withColumn("day", F.when(pack.isin(sparse), pack).otherwise(self.day()))
+                # Rebalancing splits a crowded day over many tasks.
+                .hint("rebalance", "day")
+                .sortWithinPartitions("day", *self.spec.key)
+                .write.partitionBy("day")
+                .parquet(f"{self.path}/data/{name}")
+            )
+        starts = {day: _pack_of(day) if _pack_of(day) in sparse else day for day in sizes}
+        return {day: f"{name}/day={start}" for day, start in starts.items()}
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _pack_of(day: int | Column) -> int | Column:
+    return day - day % _PACK_DAYS

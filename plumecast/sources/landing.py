@@ -4,15 +4,23 @@ Whatever calls the pollution and weather services drops their answers into a fol
 or JSON Lines records of `payload_id`, `station_id`, `fetched_at` and the body as `payload`.
 """
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumecast.functions.numeric import all_present
 from plumecast.schema import PAYLOAD_SCHEMA
+from plumecast.sources.bodies import allow_repeated_keys
 from plumecast.storage import Location
 
+# By default a stream ignores a file that is dated a week before the newest, such as a backlog.
+_FOREVER = "36500d"
+
 
 def spread(payloads: DataFrame) -> DataFrame:
     """Give every core a share of an input that has fewer splits than there are cores.
@@ -26,7 +34,11 @@ def spread(payloads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder, or a single file, of landed records. A line that names no station is skipped."""
+    """A folder, or a single file, of landed records.
+
+    The first three columns of `schema` say which record it is, of which station and when. A record
+    that lacks one of them is `unreadable`, and is left out everywhere else.
+    """
 
     path: str
     file_format: str = "parquet"
@@ -35,18 +47,67 @@ class Landing:
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that has landed so far."""
         records = spark.read.load(self.path, self.file_format, self.schema)
-        return spread(records.where(F.isnotnull("station_id")))
+        return spread(records.where(_is_readable(records)))
+
+    def unreadable(self, spark: SparkSession) -> DataFrame:
+        """The other records, with what could be read of them and their whole text as `record`."""
+        if self.file_format == "json":
+            lines = spark.read.text(self.path).toDF("record").where(F.col("record").rlike(r"\S"))
+            parsed = lines.select(F.from_json("record", self.schema).alias("fields"), "record")
+            records = parsed.select("fields.*", "record")
+        else:
+            records = spark.read.load(self.path, self.file_format, self.schema)
+            records = records.withColumn("record", F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+        return records.where(~_is_readable(records))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The records as a stream, oldest file first."""
+        allow_repeated_keys(spark)
         path = self.path
         if Location(spark, path).is_file():
             # A file stream takes a folder or a pattern, so one file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = folder + slash + "{" + name + "}"
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        options = {"maxFileAge": _FOREVER}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
         records = spark.readStream.load(path, self.file_format, self.schema, **options)
-        return records.where(F.isnotnull("station_id"))
+        return records.where(_is_readable(records))
+
+    def process_new(
+        self, spark: SparkSession, folder: str, process: Callable[[DataFrame], None]
+    ) -> None:
+        """Hand `process` the records of the files that no call with this `folder` has finished.
+
+        After a stop it gets the same files again, so it must be safe to repeat.
+        """
+        failures = []
+
+        def process_batch(records: DataFrame, _: int) -> None:
+            try:
+                process(spread(records))
+            except Exception as failure:
+                failures.append(failure)
+                raise
+
+        source = uuid.uuid5(uuid.NAMESPACE_URL, Location(spark, self.path).qualified())
+        query = (
+            self.stream(spark)
+            .writeStream.foreachBatch(process_batch)
+            .trigger(availableNow=True)
+            .start(checkpointLocation=f"{folder}/progress/{source}")
+        )
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if not failures:
+                raise
+        if failures:
+            raise failures[0]
+
+
+def _is_readable(records: DataFrame) -> Column:
+    return all_present(records.columns[:3])
 
 
 class Feeds(NamedTuple):

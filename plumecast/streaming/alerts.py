@@ -22,7 +22,6 @@ _LEVELS = TableSpec(
     schema="station_id bigint, issued_at timestamp, run_id bigint, alert_level string",
     key=["station_id"],
     description="Each station's level by its last complete forecast",
-    volatile=True,
 )
 _RUNS = Series(["station_id"], [*RUN_ORDER, "remembered"])
 

@@ -22,7 +22,6 @@ _LAST_READINGS = TableSpec(
     schema="station_id bigint, epoch_s bigint, aqi bigint",
     key=["station_id"],
     description="Each station's last reading that was not late",
-    volatile=True,
 )
 
 
@@ -64,11 +63,12 @@ class ChangeRateStream(TableStream):
         late = (F.col("epoch_s") <= F.col("last.epoch_s")).eqNullSafe(True)
         change = F.when(~late, aqi_change(F.col("aqi"), F.col("last.aqi")))
         polled = F.isnotnull("payload_id")
+        emitted = self.output.read(self.output.days_of(log.where(polled)))
         self.output.upsert(
             with_scans(log, {"last": greatest_earlier(_newest_then_first())}, POLLS)
             .where(polled)
             .withColumns({"is_late": late, "aqi_change_rate": change})
-            .join(self.output.read_around(log.where(polled)), "payload_id", "left_anti")
+            .join(emitted, "payload_id", "left_anti")
         )
         # Remembered last: a replay either finds the old memory, or all of its rows emitted.
         latest = log.groupBy("station_id").agg(F.max(_newest_then_first()).alias("last"))

@@ -9,8 +9,9 @@ from plumecast.operators.summaries import is_unhealthy
 from plumecast.operators.versions import newest
 from plumecast.schema import DAY_ROWS, POLL_ORDER, READING_KEY
 from plumecast.sources.keyed_table import TableSpec
+from plumecast.sources.latest import POLLED_READINGS, absorb
 from plumecast.sources.pollution import current_readings
-from plumecast.streaming.base import POLLED_READINGS, TableStream, absorb
+from plumecast.streaming.base import TableStream
 
 _BOARD = TableSpec(
     schema="station_id bigint, epoch_s bigint, aqi bigint, category string, window_rows bigint, "
@@ -18,7 +19,6 @@ _BOARD = TableSpec(
     "recent array<struct<epoch_s: bigint, fetched_at: timestamp, payload_id: bigint, aqi: bigint>>",
     key=["station_id"],
     description="Each station's newest AQI and its last 24 readings",
-    volatile=True,
 )
 _DAYS = TableSpec(
     schema="station_id bigint, reading_date date, reading_count bigint, mean_aqi double, "
@@ -79,12 +79,12 @@ class DailyAqiStream(TableStream):
 
     def process(self, arrivals: DataFrame) -> None:
         polls = current_readings(arrivals).where(F.col("pm2_5") > 0)
-        batch = absorb(self._readings, polls, POLL_ORDER)
+        arrived = absorb(self._readings, polls, POLL_ORDER)
         derived = {"reading_date": utc_date(F.col("epoch_s")), "aqi": aqi_of(F.col("pm2_5"))}
         day = list(_DAYS.key)
-        touched = self._readings.read_batch(batch).withColumns(derived).select(*day).distinct()
+        touched = arrived.withColumns(derived).select(*day).distinct()
         self.output.upsert(
-            self._readings.read(batch.months)
+            self._readings.read(self._readings.days_of(arrived))
             .withColumns(derived)
             .join(touched, day, "semi")
             .groupBy(*day)

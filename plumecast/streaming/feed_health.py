@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.schema import POLL_ORDER
 from plumecast.sources.keyed_table import TableSpec
 from plumecast.sources.pollution import check_current
+from plumecast.storage import pin
 from plumecast.streaming.base import TableStream
 
 REASONS = ["empty", "not_json", "no_data", "no_time", "missing_pollutant"]
 
+_POLLS = TableSpec(
+    schema="payload_id bigint, hour_start timestamp, reason string",
+    key=["payload_id"],
+    description="Each poll's hour of fetching, and why it was rejected",
+    partition_seconds="unix_seconds(hour_start)",
+)
 _HOURS = TableSpec(
     schema="hour_start timestamp, poll_count bigint, usable_share double, "
     + ", ".join(f"{reason}_polls bigint" for reason in REASONS),
@@ -23,30 +29,27 @@ _HOURS = TableSpec(
 class FeedHealthStream(TableStream):
     """Makes an outage of the pollution service visible, since ingest skips bad polls quietly.
 
-    Unlike a reading, a poll is never revised, so Spark can hold the state and let go of it by a
-    watermark. A poll that lands more than `lateness` behind the newest may go uncounted.
+    Each distinct poll counts, however late it lands. There is no watermark, which one wrong clock
+    or a backlog would turn against the very polls that show an outage. Instead the days on which
+    polls arrived are counted again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str = "3 days"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = self._table("hours", _HOURS)
-        self._lateness = lateness
+        self._polls = self._table("polls", _POLLS)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
+    def process(self, arrivals: DataFrame) -> None:
+        hour_start = F.window("fetched_at", "1 hour")["start"].alias("hour_start")
+        polls = pin(check_current(arrivals).select("payload_id", hour_start, "reason").distinct())
+        self._polls.upsert(polls)
         reason = F.col("reason")
-        return (
-            check_current(source)
-            .select(*POLL_ORDER, "reason")
-            .withWatermark("fetched_at", self._lateness)
-            .dropDuplicates(POLL_ORDER)
-            .groupBy(F.window("fetched_at", "1 hour"))
+        self.output.upsert(
+            self._polls.read(self._polls.days_of(polls))
+            .groupBy("hour_start")
             .agg(
                 F.count("*").alias("poll_count"),
                 F.avg(reason.isNull().cast("int")).alias("usable_share"),
                 *(F.count_if(reason == name).alias(f"{name}_polls") for name in REASONS),
             )
-            .withColumn("hour_start", F.col("window.start"))
         )
-
-    def process(self, arrivals: DataFrame) -> None:
-        self.output.upsert(arrivals)

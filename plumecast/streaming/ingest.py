@@ -1,6 +1,6 @@
 """Continuous ingest of polls into the feature table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.functions.aqi import aqi_change
@@ -10,8 +10,10 @@ from plumecast.operators.series import with_previous
 from plumecast.operators.versions import overlay
 from plumecast.schema import POLL_ORDER, POLLUTANTS, READING_KEY
 from plumecast.sources.feature_store import FeatureTable
+from plumecast.sources.latest import POLLED_READINGS, absorb
 from plumecast.sources.pollution import current_readings
-from plumecast.streaming.base import POLLED_READINGS, TableStream, absorb
+from plumecast.storage import pin
+from plumecast.streaming.base import TableStream
 
 
 def _changes_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ class IngestStream(TableStream):
 
     A streamed row's change in AQI is always against the row before it in time. A late reading
     therefore also repairs the streamed row after it. Rows of other writers are never altered,
-    only replaced.
+    only replaced. However old a reading is, it costs three days of its own station's rows.
     """
 
     def __init__(self, features: FeatureTable, folder: str):
@@ -45,24 +47,25 @@ class IngestStream(TableStream):
 
     def process(self, arrivals: DataFrame) -> None:
         polls = current_readings(arrivals).where(all_present(POLLUTANTS))
-        batch = absorb(self._readings, polls, POLL_ORDER)
-        if not batch.months:
-            return
-        arrived = with_derived_columns(self._readings.read_batch(batch))
-        affected = F.col("epoch_s") >= arrived.agg(F.min("epoch_s")).first()[0]
-        first_month = min(batch.months)
-        months = {month for month in (*self.output.months(), *batch.months) if month >= first_month}
+        arrived = with_derived_columns(absorb(self._readings, polls, POLL_ORDER))
+        near = pin(self._days_around(arrived))
+        days = [day for (day,) in near.select("day").distinct().collect()]
+        stored = self.output.read(days).withColumn("day", self.output.day())
+        neighbours = stored.join(near, near.columns, "semi").select(*READING_KEY, "aqi")
+        streamed = with_derived_columns(self._readings.read(days))
+        self.output.upsert(streamed.join(_changes_around(neighbours, arrived), READING_KEY))
 
-        stored = self._last_unaffected(first_month, affected).unionByName(
-            self.output.read(months).where(affected).select(*READING_KEY, "aqi")
+    def _days_around(self, arrived: DataFrame) -> DataFrame:
+        """For each station, the days of its arrivals and its nearest stored days on either side."""
+        touched = arrived.select("station_id", self.output.day().alias("day")).distinct()
+        stored = self._features.station_days().join(touched, "station_id", "semi")
+        adjacent = Window.partitionBy("station_id").orderBy("day").rowsBetween(-1, 1)
+        return (
+            touched.withColumn("touched", F.lit(True))
+            .unionByName(stored.withColumn("touched", F.lit(False)))
+            .groupBy("station_id", "day")
+            .agg(F.max("touched").alias("touched"))
+            .withColumn("near", F.max("touched").over(adjacent))
+            .where("near")
+            .select("station_id", "day")
         )
-        streamed = with_derived_columns(self._readings.read(months).where(affected))
-        self.output.upsert(streamed.join(_changes_around(stored, arrived), READING_KEY))
-
-    def _last_unaffected(self, first_month: int, affected: Column) -> DataFrame:
-        """Each station's last row before the oldest arrival; no row before that can matter."""
-        rows = self.output.read([first_month]).where(~affected)
-        if earlier := [month for month in self.output.months() if month < first_month]:
-            ends = self._features.month_ends().read(earlier)
-            rows = rows.unionByName(ends, allowMissingColumns=True)
-        return latest_aqi(rows)

@@ -9,15 +9,10 @@ from plumecast.functions.numeric import all_present
 from plumecast.operators.cleaning import attach_weather
 from plumecast.schema import ELEMENT_ORDER, POLL_ORDER, READING_KEY, WEATHER, WEATHER_SCHEMA
 from plumecast.sources.keyed_table import TableSpec
+from plumecast.sources.latest import POLLED_READINGS, WEATHER_HOURS, absorb
 from plumecast.sources.pollution import current_readings
 from plumecast.sources.weather import weather_reports
-from plumecast.streaming.base import (
-    POLLED_READINGS,
-    WEATHER_HOURS,
-    TableStream,
-    absorb,
-    split_feeds,
-)
+from plumecast.streaming.base import TableStream, split_feeds
 
 _JOINED = TableSpec(
     schema=f"station_id bigint, event_time timestamp, pm2_5 double, aqi bigint, {WEATHER_SCHEMA}",
@@ -47,12 +42,10 @@ class WeatherJoinStream(TableStream):
         new_readings = absorb(self._readings, polls, POLL_ORDER)
         new_weather = absorb(self._weather, weather_reports(weather), ELEMENT_ORDER)
 
-        months = {*new_readings.months, *new_weather.months} & {*self._readings.months()}
-        touched = self._readings.read_batch(new_readings).unionByName(
-            self._weather.read_batch(new_weather, months), allowMissingColumns=True
-        )
-        readings = self._readings.read(months).join(touched, READING_KEY, "semi")
-        joined = attach_weather(readings, self._weather.read(months)).withColumns(
+        touched = new_readings.select(*READING_KEY).union(new_weather.select(*READING_KEY))
+        days = {*self._readings.days_of(touched)} & {*self._readings.days()}
+        readings = self._readings.read(days).join(touched, READING_KEY, "semi")
+        joined = attach_weather(readings, self._weather.read(days)).withColumns(
             {"event_time": instant(F.col("epoch_s")), "aqi": aqi_of(F.col("pm2_5"))}
         )
         self.output.upsert(joined, delete_where=~all_present(WEATHER))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from plumecast.session import build_session
+from plumecast.sources.bodies import with_body
 from plumecast.storage import JsonLog
 from tests.exports import AwkwardExport, write_export
 
@@ -47,6 +48,26 @@ def empty_data(spark, tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def folder_per_day(monkeypatch):
+    """Lays out small tables like large ones."""
+    monkeypatch.setattr("plumecast.sources.keyed_table.SPARSE_ROWS", 0)
+
+
+@pytest.fixture
+def parsed_ids(monkeypatch):
+    """The ids of all payloads that reach a parser from now on."""
+    ids = []
+
+    def recording(payloads, schema):
+        ids.extend(row.payload_id for row in payloads.select("payload_id").collect())
+        return with_body(payloads, schema)
+
+    for feed in ("pollution", "weather"):
+        monkeypatch.setattr(f"plumecast.sources.{feed}.with_body", recording)
+    return ids
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Arms one failure of the next commit to a table: `crash(path)`, or just after it."""

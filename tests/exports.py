@@ -25,7 +25,7 @@ SCHEMAS = {
     "stations": schema.STATION_SCHEMA,
     "current_payloads": schema.PAYLOAD_SCHEMA,
     "history_payloads": schema.HISTORY_REQUEST_SCHEMA,
-    "weather_payloads": schema.PAYLOAD_SCHEMA,
+    "weather_payloads": schema.WEATHER_REQUEST_SCHEMA,
     "stored_features": schema.FEATURE_SCHEMA,
     "staged_features": schema.UPLOAD_SCHEMA,
     "forecast_runs": schema.FORECAST_RUN_SCHEMA,

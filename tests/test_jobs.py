@@ -14,11 +14,10 @@ from plumecast.operators.features import training_set
 from plumecast.plans.common import restored_table
 from plumecast.plans.store import MERGED_TABLE_SQL
 from plumecast.schema import FEATURE_SCHEMA
-from plumecast.sources import keyed_table
 from plumecast.sources.dataset import Dataset
 from plumecast.sources.feature_store import FeatureTable
 from plumecast.sources.keyed_table import KeyedTable
-from plumecast.sources.landing import Feeds
+from plumecast.sources.landing import Feeds, Landing
 from tests.builders import (
     HOURLY_WEATHER_SCHEMA,
     frame,
@@ -73,8 +72,7 @@ def written_one_by_one(polls):
     return table
 
 
-def test_hourly_runs_equal_writing_each_poll_in_turn(features, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_BATCHES_PER_MONTH", 2)
+def test_hourly_runs_equal_writing_each_poll_in_turn(features, tmp_path):
     polls = random_polls(90)
     # Every delivery repeats all earlier payloads, and the last brings nothing new.
     for landed in (1, 40, 60, 90, 90):
@@ -104,6 +102,19 @@ def test_hourly_job_creates_its_table_and_takes_in_polls_that_land_late(spark, t
     assert aqi_and_change(table.collect()) == {(1, hour(1)): (50, 0), (1, hour(0)): (42, -8)}
 
 
+def test_a_later_hourly_run_parses_only_new_polls(features, tmp_path, parsed_ids):
+    payloads = as_payloads(random_polls(5))
+    for landed in (payloads[:3], payloads[2:], []):
+        run_hourly_ingest(land(tmp_path / "polls", landed), features)
+    assert sorted(parsed_ids) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("readings", [[], [reading(hour(0), None)]])
+def test_a_backfill_that_saves_nothing_still_counts_what_it_read(features, tmp_path, readings):
+    landing = land(tmp_path / "history", [payload(1, pollution_body(*readings))])
+    assert backfill.run_backfill(landing, features) == (len(readings), 0)
+
+
 def test_backfill_reports_counts_and_can_be_repeated(features, tmp_path, crash):
     first_week = pollution_body(reading(hour(4), 3.0), reading(hour(3), 10.0))
     second_week = pollution_body(reading(hour(4), 12.0), reading(hour(4), None))
@@ -137,7 +148,8 @@ def test_uploads_become_readable_by_merging_and_are_merged_once(spark, features,
 
     features.load(rows((3, 99)))
     materialize.upload(rows((1, 5), (4, 44)), staging, 2, moment(10))
-    assert materialize.run_materialization(staging, features).merged_rows == 1
+    assert materialize.run_materialization(staging, features) == (1, 0)
+    assert materialize.run_materialization(staging, features) == (0, 0)
     assert aqis() == [11, None, 99, 44]
 
 
@@ -168,6 +180,17 @@ def test_quarantine_keeps_each_rejected_text_once(spark, tmp_path):
         ]
 
 
+def test_unreadable_landed_lines_are_set_aside_whole(spark, tmp_path):
+    # Made-up records: one cut off, one without its station, one that is no JSON at all.
+    lines = ['{"payload_id": 2, "cut', '{"payload_id": 3, "fetched_at": "2026-10-28"}', "~"]
+    (tmp_path / "polls.json").write_text("\n\n".join(lines))
+    landing = Landing(str(tmp_path / "polls.json"), "json")
+    stationless = land(tmp_path / "weather", [payload(1, "{}", station_id=None)])
+    kept = run_quarantine(spark, Feeds(landing, landing, stationless), str(tmp_path / "aside"))
+    assert [row["payload"] for row in records(kept.where("feed = 'current'"), "payload")] == lines
+    assert kept.groupBy("reason").count().collect() == [("unreadable", 7)]
+
+
 def test_a_refreshed_training_table_equals_a_rebuild(spark, tmp_path):
     keys = [(station, index) for station in (1, 2, 3, 4) for index in range(170)]
     weather = frame(spark, (weather_hour(s, hour(i)) for s, i in keys), HOURLY_WEATHER_SCHEMA)

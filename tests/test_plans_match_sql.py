@@ -15,6 +15,7 @@ SQL = {
     feeds.backfill_pending_ranges: feeds.PENDING_RANGES_SQL,
     feeds.weather_request_dates: feeds.WEATHER_REQUEST_DATES_SQL,
     feeds.weather_for_span: feeds.WEATHER_FOR_SPAN_SQL,
+    feeds.serving_request_plan: feeds.SERVING_REQUESTS_SQL,
     store.hourly_features: store.HOURLY_FEATURES_SQL,
     store.hourly_ingest: store.INGESTED_TABLE_SQL,
     store.backfill_features: store.BACKFILL_FEATURES_SQL,
@@ -53,6 +54,7 @@ SQL = {
     accuracy.alert_verification: accuracy.ALERT_VERIFICATION_SQL,
     accuracy.persistence_baseline: accuracy.PERSISTENCE_SCORES_SQL,
     accuracy.training_serving_skew: accuracy.TRAINING_SERVING_SKEW_SQL,
+    accuracy.input_drift: accuracy.INPUT_DRIFT_SQL,
     analysis.station_snapshot: analysis.STATION_SNAPSHOT_SQL,
     analysis.aqi_summary: analysis.AQI_SUMMARY_SQL,
     analysis.daily_aqi: analysis.DAILY_AQI_SQL,

@@ -6,6 +6,8 @@ import pytest
 
 from plumecast.operators.features import training_set
 from plumecast.plans import accuracy, analysis, feeds, serving, store, training
+from plumecast.sources import weather
+from plumecast.sources.bodies import with_body
 from plumecast.sources.dataset import Dataset
 
 
@@ -42,6 +44,14 @@ def test_each_feed_is_parsed_once_and_inside_the_jvm(executed, query, feed_count
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("query", [accuracy.training_serving_skew, accuracy.input_drift])
+def test_comparing_training_with_serving_parses_weather_once(executed, monkeypatch, query):
+    parses = []
+    monkeypatch.setattr(weather, "with_body", lambda *given: parses.append(1) or with_body(*given))
+    assert "temperature_2m" not in executed(query)
+    assert len(parses) == 1
+
+
 def test_filters_and_columns_reach_the_scan(executed):
     scan = executed(analysis.daily_aqi).partition("PushedFilters")[2]
     assert "GreaterThan(epoch_s,1700000010)" in scan and "GreaterThan(pm2_5,0.0)" in scan

@@ -5,9 +5,17 @@ from pyspark.errors import StreamingQueryException
 
 from plumecast.plans import streams
 from plumecast.plans.common import restored_table
-from plumecast.schema import FORECAST_RUN_SCHEMA, PAYLOAD_SCHEMA, POLL_ORDER, RUN_ORDER
+from plumecast.schema import (
+    FEATURE_SCHEMA,
+    FORECAST_RUN_SCHEMA,
+    PAYLOAD_SCHEMA,
+    POLL_ORDER,
+    READING_KEY,
+    RUN_ORDER,
+)
 from plumecast.sources.dataset import Dataset
 from plumecast.sources.feature_store import FeatureTable
+from plumecast.streaming import ingest
 from plumecast.streaming.alerts import AlertChangeStream
 from plumecast.streaming.base import with_weather_feed
 from plumecast.streaming.change_rate import ChangeRateStream
@@ -16,12 +24,14 @@ from plumecast.streaming.feed_health import FeedHealthStream
 from plumecast.streaming.ingest import IngestStream
 from plumecast.streaming.weather_join import WeatherJoinStream
 from tests.builders import (
+    frame,
     hour,
     land,
     payload,
     pollution_body,
     reading,
     records,
+    stored_row,
     weather_body,
     weather_hour,
 )
@@ -74,6 +84,37 @@ def test_a_late_reading_repairs_its_successor_months_later(spark, tmp_path):
     assert [row["aqi_change_rate"] for row in records(table, "epoch_s")] == [0, 8]
 
 
+@pytest.mark.usefixtures("folder_per_day")
+def test_an_old_poll_costs_only_its_own_stations_nearest_days(spark, tmp_path, monkeypatch):
+    days = {1: (0, 5, 90, 95), 2: range(0, 100, 5)}
+    stored = (stored_row(station, hour(24 * day)) for station in days for day in days[station])
+    features = FeatureTable(spark, str(tmp_path / "store"))
+    features.load(frame(spark, stored, FEATURE_SCHEMA))
+    windowed, opened, changes_around = [], [], ingest._changes_around
+
+    def recording(neighbours, arrived):
+        windowed.extend(neighbours.select(*READING_KEY).collect())
+        opened.extend(neighbours.inputFiles())
+        return changes_around(neighbours, arrived)
+
+    monkeypatch.setattr(ingest, "_changes_around", recording)
+    landing = land(tmp_path / "polls", [payload(1, pollution_body(reading(hour(24 * 50), 10.0)))])
+    table = IngestStream(features, str(tmp_path / "stream")).catch_up(landing.stream(spark))
+    assert sorted(windowed) == [(1, hour(24 * 5)), (1, hour(24 * 90))]
+    folders = {path.split("/")[-2] for path in opened}
+    assert folders == {f"day={hour(24 * day) // 86_400}" for day in (5, 50, 90)}
+    changed = table.where("aqi_change_rate != 0")
+    assert changed.select("aqi", "aqi_change_rate").collect() == [(42, -8)]
+
+
+def test_feed_health_counts_polls_behind_a_wrong_clock_and_a_backlog(spark, tmp_path):
+    stream = FeedHealthStream(spark, str(tmp_path / "stream"))
+    for first_id, count, fetched_s in [(0, 1, hour(2_400)), (10, 10, hour(0)), (20, 3, hour(-168))]:
+        failed = [payload(first_id + n, None, fetched_s=fetched_s + n) for n in range(count)]
+        hours = stream.catch_up(land(tmp_path / "polls", failed * 2).stream(spark))
+    assert [row["empty_polls"] for row in records(hours, "hour_start")] == [3, 10, 1]
+
+
 def test_join_of_two_shuffled_feeds(spark, awkward_data, tmp_path, survive):
     parts = (deliveries(awkward_data, table) for table in ("current_payloads", "weather_payloads"))
     for index, (polls, weather) in enumerate(zip(*parts, strict=True)):

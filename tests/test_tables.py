@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from plumecast.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
 from plumecast.sources import keyed_table
 from plumecast.sources.feature_store import FeatureTable
-from plumecast.sources.keyed_table import ConcurrentWriteError, KeyedTable, TableSpec
+from plumecast.sources.keyed_table import KeyedTable, TableSpec
 from plumecast.storage import JsonLog, Location, pin, shared_folder, working_folder
 from tests.builders import frame, hour, stored_row
 
 SPEC = TableSpec("epoch_s bigint, value bigint", ["epoch_s"], "For tests", "epoch_s")
-OCTOBER, NOVEMBER = hour(0), hour(200)
+OCTOBER, NOVEMBER = hour(0), hour(500)
+FIRST_DAY = hour(0) // 86_400
 
 
 @pytest.fixture
@@ -29,22 +30,22 @@ def content(result):
     return dict(result.collect())
 
 
-def test_upserts_and_deletes_behave_like_a_dict_across_compactions(table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_BATCHES_PER_MONTH", 3)
+@pytest.mark.parametrize("sparse_rows", [0, 3, 100])
+def test_upserts_and_deletes_behave_like_a_dict(table, monkeypatch, sparse_rows):
+    monkeypatch.setattr(keyed_table, "SPARSE_ROWS", sparse_rows)
     pick, expected = random.Random(0), {}
     keys = [-1, 2**62, *(hour(150 * index) for index in range(8))]
-    for _ in range(8):
+    for _ in range(5):
         changes = {key: pick.choice([-1, None, 1, 2, 3]) for key in pick.sample(keys, 5)}
         table.upsert(rows(table, changes), delete_where=F.col("value") == -1)
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert all(len(names) <= 3 for names in table.head().batches.values())
 
 
 def test_staged_rows_are_unreadable_until_published(table):
-    batch = table.stage(rows(table, {OCTOBER: 1}))
-    assert (content(table.read()), content(table.read_batch(batch))) == ({}, {OCTOBER: 1})
-    table.publish(batch)
+    staged = table.stage(rows(table, {OCTOBER: 1}))
+    assert content(table.read()) == {}
+    table.publish(staged)
     assert content(table.read()) == {OCTOBER: 1}
 
 
@@ -60,26 +61,34 @@ def test_a_failed_commit_leaves_the_table_as_it_was(table, crash):
 def test_the_slower_of_two_writers_is_refused(table):
     slower = table.stage(rows(table, {OCTOBER: 1}))
     table.upsert(rows(table, {OCTOBER: 2}))
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(FileExistsError):
         table.publish(slower)
     assert content(table.read()) == {OCTOBER: 2}
 
 
-def test_compaction_rewrites_only_revised_months_and_disturbs_no_reader(table):
-    table.upsert(rows(table, {OCTOBER: 1, NOVEMBER: 1}))
-    opened_earlier, october_files = table.read(), table.read([202610]).inputFiles()
-    table.upsert(rows(table, {NOVEMBER: 2}))
-    table.compact()
-    assert content(table.read()) == {OCTOBER: 1, NOVEMBER: 2}
-    assert content(opened_earlier) == {OCTOBER: 1, NOVEMBER: 1}
-    assert table.read([202610]).inputFiles() == october_files
-    assert [Path(folder).name for folder in table.superseded()] == ["month=202611"] * 2
+@pytest.mark.usefixtures("folder_per_day")
+def test_an_upsert_rewrites_only_its_days_and_disturbs_no_reader(table):
+    table.upsert(rows(table, {hour(0): 1, hour(24): 1}))
+    opened_earlier, first_files = table.read(), table.read([FIRST_DAY]).inputFiles()
+    table.upsert(rows(table, {hour(24): 2}))
+    assert content(table.read()) == {hour(0): 1, hour(24): 2}
+    assert content(opened_earlier) == {hour(0): 1, hour(24): 1}
+    assert table.read([FIRST_DAY]).inputFiles() == first_files
+    assert table.days(after=1) == [FIRST_DAY + 1]
+    assert [Path(folder).name for folder in table.unused_folders()] == [f"day={FIRST_DAY + 1}"]
 
 
-def test_reading_around_rows_opens_only_their_months(table):
-    table.upsert(rows(table, {OCTOBER: 1, NOVEMBER: 2}))
-    assert content(table.read_around(rows(table, {NOVEMBER + 5: 0}))) == {NOVEMBER: 2}
-    assert keyed_table.months_spanning(OCTOBER, NOVEMBER) == set(table.months())
+def test_a_read_is_a_plain_scan_however_often_rows_were_replaced(table):
+    for value in range(3):
+        table.upsert(rows(table, {OCTOBER: value, NOVEMBER + value: value}))
+    assert table.read()._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+def test_sparse_days_share_a_file_and_can_still_be_read_alone(table):
+    table.upsert(rows(table, {hour(0): 1, hour(24): 2}))
+    assert len(table.read().inputFiles()) == 1
+    assert content(table.read(table.days_of(rows(table, {hour(25): 0})))) == {hour(24): 2}
+    assert set(keyed_table.days_spanning(hour(0), hour(24))) == set(table.days())
 
 
 def test_feature_table_versions_are_separate_and_keep_their_definition(spark, tmp_path):
@@ -94,18 +103,19 @@ def test_feature_table_versions_are_separate_and_keep_their_definition(spark, tm
     assert (first.read().count(), second.read().count()) == (0, 5)
 
 
-def test_month_ends_follow_whoever_writes_the_table(spark, tmp_path):
+def test_the_outline_follows_whoever_writes_the_table(spark, tmp_path):
     features = FeatureTable(spark, str(tmp_path))
 
     def ends_after(*batches):
         for batch in batches:
             made = (stored_row(1, time, aqi=aqi) for time, aqi in batch.items())
             features.load(frame(spark, made, FEATURE_SCHEMA))
-        return content(features.month_ends().read().select("epoch_s", "aqi"))
+        return content(features.outline().select("epoch_s", "aqi"))
 
     assert ends_after({OCTOBER: 1, OCTOBER + 5: 2}) == {OCTOBER + 5: 2}
     assert ends_after({OCTOBER + 1: 3, NOVEMBER: 4}) == {OCTOBER + 5: 2, NOVEMBER: 4}
     assert ends_after({NOVEMBER: 5}, {NOVEMBER: None}) == {OCTOBER + 5: 2, NOVEMBER: None}
+    assert sorted(features.station_days().collect()) == [(1, FIRST_DAY), (1, FIRST_DAY + 20)]
 
 
 def test_json_log_finds_its_end(spark, tmp_path):
