@@ -85,7 +85,8 @@ def _runs_by_document(runs: DataFrame, name: str) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    anchors = texts.mapInArrow(
+    # Salts depend on the order of rows, which must be the same when a lost task runs again.
+    anchors = texts.sortWithinPartitions(*IDENTITY).mapInArrow(
         partial(_list_anchors, window=window, gram=gram),
         f"{_PLACE}, windows int, anchor long, salted boolean",
     )
