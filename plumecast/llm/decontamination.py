@@ -36,7 +36,7 @@ from plumecast.llm.words import split_words
 from plumecast.session import ship_package
 
 _SLICE_BYTES = 2**19
-_SHINGLES_PER_LOOKUP = 2**15
+_PORTION_SHINGLES = 2**15
 _MATCH = "similarity double, hamming long, start long, end long"
 _MATCH_COLUMNS = f"doc_key long, variant long, item_id long, {_MATCH}"
 
@@ -144,8 +144,8 @@ class _ItemIndex:
         sizes = np.diff(self.shingles.offsets)
         self.item_ids = pa.array([item.item_id for item in items], pa.int64()).filter(sizes > 0)
         self.firsts, self.sizes = self.shingles.offsets[:-1][sizes > 0], sizes[sizes > 0]
-        fingerprints = self.shingles.fingerprints(self.firsts, self.sizes)
-        self.fingerprints = HammingIndex(fingerprints, settings.radius)
+        parts = [self.shingles.fingerprints(*part) for part in _portions(self.firsts, self.sizes)]
+        self.fingerprints = HammingIndex(np.concatenate(parts), settings.radius)
 
         # Each shingle with the sizes of the items that have it, behind a sparse table of flags.
         item_sizes = np.repeat(sizes, sizes).astype(np.uint64)
@@ -181,7 +181,8 @@ class _ItemIndex:
         starts = ranges(lowest, highest - lowest + 1)
 
         sizes, firsts = np.divmod(starts, stride)
-        lengths = np.minimum(sizes, text.offsets[text.offsets.searchsorted(firsts, "right")] - firsts)
+        text_ends = text.offsets[text.offsets.searchsorted(firsts, "right")]
+        lengths = np.minimum(sizes, text_ends - firsts)
         known = known_before[keys.searchsorted(starts + lengths)]
         known -= known_before[keys.searchsorted(starts)]
         weight_before = offsets_of(text.weights)
@@ -191,9 +192,7 @@ class _ItemIndex:
 
     def matches(self, text: Shingles) -> Iterator[tuple[int, int, int, int, float]]:
         """The verified windows: first and last shingle, item, Hamming distance, similarity."""
-        windows = self.windows(text)
-        lookups = np.flatnonzero(np.diff(windows[1].cumsum() // _SHINGLES_PER_LOOKUP)) + 1
-        for firsts, lengths, sizes in zip(*(np.split(column, lookups) for column in windows)):
+        for firsts, lengths, sizes in _portions(*self.windows(text)):
             near = self.fingerprints.search(text.fingerprints(firsts, lengths))
             for window, item, distance in zip(*near):
                 if self.sizes[item] != sizes[window]:
@@ -207,6 +206,12 @@ class _ItemIndex:
                     yield first, first + length - 1, item, int(distance), similarity
 
 
+def _portions(firsts: np.ndarray, lengths: np.ndarray, *more: np.ndarray) -> Iterator[tuple]:
+    """Runs of shingles in portions that are small enough to be fingerprinted at once."""
+    cuts = np.flatnonzero(np.diff(lengths.cumsum() // _PORTION_SHINGLES)) + 1
+    return zip(*(np.split(column, cuts) for column in (firsts, lengths, *more)))
+
+
 def _scan(batches: Iterable[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     items: _ItemIndex = index.value
     for batch in slices(batches, "text", _SLICE_BYTES):
