@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements that do not end a block of text.
@@ -18,12 +19,13 @@ RAW = frozenset("iframe noembed noframes noscript script style textarea title".s
 # Elements, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle adslot advert advertisement advertising alert aside banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog foot footer header login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo related replies reply respond share side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# First words of class names that describe an element's state or topic, as in "has-sidebar".
+# Words after which a class name only describes an element's state or topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 # The features of tokens that are not ordinary tags.
@@ -138,7 +140,7 @@ class _Reader:
         self._open[name] -= 1
 
     def _add_tag(self, name: str, inner: _Element) -> None:
-        """The tags at the edge of furniture are not part of it, and are all that is scored of it."""
+        """The tags around furniture do not count as inside it; they are all that is scored."""
         in_furniture = self._path[-1].in_furniture
         feature = FURNITURE_TAG if inner.in_furniture and not in_furniture else name
         self.tokens.append(Token(feature, "", 0, self._block, inner.landmark, in_furniture))
@@ -170,10 +172,11 @@ def _hints(attributes: str) -> tuple[bool, bool]:
     """Whether the attributes mark the main content, and whether furniture or something hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    is_furniture = any(
-        words and words[0] not in QUALIFIERS and not FURNITURE_WORDS.isdisjoint(words)
-        for words in spelled
-    )
+    is_furniture = any(map(_names_furniture, names))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return values.get("role") == "main", is_furniture or is_hidden
+
+
+def _names_furniture(name: str) -> bool:
+    words = (word.lower() for word in _NAME_WORD.findall(name))
+    return not FURNITURE_WORDS.isdisjoint(takewhile(lambda word: word not in QUALIFIERS, words))

@@ -9,6 +9,7 @@ element, or on a page that has neither. One linear scan then finds the best cont
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ TRAINING_PAGES = 5000
 # What a tag that is never part of an article costs, in words that always are.
 TAG_COST = 3.0
 
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+INSIDE, OUTSIDE, UNMARKED = _PLACES = "inside", "outside", "unmarked"
 
 # What running text is made of, and all the features that get weights of their own.
 _RUNNING_TEXT = INLINE | {WORD, *"blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()}
@@ -54,8 +55,7 @@ class TokenWeights:
         return chance if feature in (WORD, LINK_WORD) else TAG_COST * (chance - 1)
 
     def extract(self, pages: pa.Array) -> pa.Array:
-        places = (INSIDE, OUTSIDE, UNMARKED)
-        weights = {(place, name): self.weight(place, name) for place in places for name in _FEATURES}
+        weights = {key: self.weight(*key) for key in product(_PLACES, _FEATURES)}
         return pa.array([_main_text(page, weights) for page in _decoded(pages)], pa.string())
 
 
@@ -128,9 +128,13 @@ def _decoded(texts: pa.Array) -> Iterator[str]:
         yield (text.as_py() or b"").decode(errors="replace")
 
 
+def _unfurnished(tokens: list[Token]) -> list[Token]:
+    return [token for token in tokens if not token.in_furniture]
+
+
 def _landmark(tokens: list[Token]) -> str | None:
     """The narrowest kind of element by which the page marks its content."""
-    present = {token.landmark for token in tokens if not token.in_furniture}
+    present = {token.landmark for token in _unfurnished(tokens)}
     return next((name for name in ("article", "main") if name in present), None)
 
 
@@ -144,7 +148,7 @@ def _describe(tokens: list[Token]) -> Iterator[tuple[str, str, int]]:
 
 
 def _main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
-    tokens = [token for token in tokenize(page) if not token.in_furniture]
+    tokens = _unfurnished(tokenize(page))
     scores = [count * weights[place, feature] for place, feature, count in _describe(tokens)]
     start, end, total = best_subsequence(scores)
     if total < _MIN_SCORE:
@@ -161,7 +165,7 @@ def _marked_texts(pages: pa.Array) -> pa.Array:
     texts = []
     for tokens in map(tokenize, _decoded(pages)):
         landmark = _landmark(tokens)
-        marked = [token for token in tokens if token.landmark == landmark and not token.in_furniture]
+        marked = [token for token in _unfurnished(tokens) if token.landmark == landmark]
         texts.append("\n".join(block_texts(marked).values()) if landmark else None)
     return pa.array(texts, pa.string())
 
@@ -172,7 +176,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         batch = batch.drop_null()
         for page, text in zip(_decoded(batch["html"]), _decoded(batch["text"])):
             tokens, lines = tokenize(page), set(text.split("\n"))
-            shown = block_texts([token for token in tokens if not token.in_furniture])
+            shown = block_texts(_unfurnished(tokens))
             wanted = [block for block, line in shown.items() if line in lines]
             region = range(wanted[0], wanted[-1] + 1) if wanted else range(0)
             unwanted = shown.keys() - wanted
