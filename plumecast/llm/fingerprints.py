@@ -45,8 +45,8 @@ def fingerprint_texts(
         f"right(hex(xxhash64(sample{sample}) | {16**_HEX_DIGITS}), {_HEX_DIGITS})"
         for sample in range(samples)
     )
-    fingerprint = F.expr(f"lower(concat({', '.join(digits)})) AS fingerprint")
-    return winners.select(*(F.col(group).alias(key) for key, group in zip(keys, groups)), fingerprint)
+    fingerprint = F.expr(f"lower(concat({', '.join(digits)}))")
+    return winners.select(*groups, fingerprint).toDF(*keys, "fingerprint")
 
 
 def likeness(left: Column, right: Column) -> Column:

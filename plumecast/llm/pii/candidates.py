@@ -68,7 +68,11 @@ class Generator(NamedTuple):
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _SPELLED_AT = r"(?: ?[\[(](?i:at)[\])] ?| (?i:at) )"
 _SPELLED_DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
-_TRIGGERS = {"has_digit": "[0-9]", "has_at": "@", "has_spelled": r"(?i)[\[(]at[\])]|[ \[(]dot[ \])]"}
+_TRIGGERS = {
+    "has_digit": "[0-9]",
+    "has_at": "@",
+    "has_spelled": r"(?i)[\[(]at[\])]|[ \[(]dot[ \])]",
+}
 
 # Possessive loops and look-behinds keep all patterns linear and off the stack on endless runs.
 GENERATORS = (
@@ -101,7 +105,10 @@ GENERATORS = (
     ),
     Generator("national_id", "has_digit", r"(?<!\d)\d{3}([ -]?)\d{2}\1\d{4}(?!\d)"),
     Generator(
-        "iban", "has_digit", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?\d{1,3})?\b", _passes_mod_97
+        "iban",
+        "has_digit",
+        r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?\d{1,3})?\b",
+        _passes_mod_97,
     ),
     Generator(
         "birth_date", "has_digit", r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d?([./])\d\d?\1\d{4})(?!\d)"

@@ -113,7 +113,7 @@ def labelled_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0)
 
     cue = F.concat(pick("cue", F.col("cues")), pick("link", F.lit(list(_LINKS))))
     is_announced = draw("announced", F.lit(100)) < F.col("announced")
-    lead = F.concat(pick("opening", F.lit(list(_OPENINGS))), F.when(is_announced, cue).otherwise(""))
+    lead = F.concat_ws("", pick("opening", F.lit(list(_OPENINGS))), F.when(is_announced, cue))
     value = F.array_join(F.transform(F.split("shape", ""), fill), "")
     start = F.length(lead).cast("long")
     span = F.struct("kind", start.alias("start"), (start + F.length("shape")).alias("end"))

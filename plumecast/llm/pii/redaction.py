@@ -37,7 +37,8 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     rest = text.substr(F.array_max("spans.end").cast("int") + 1, F.length(text))
     redacted = F.concat(F.array_join(F.transform("cuts", up_to), ""), rest)
-    return unpack(rows.select(F.col("row").withField("text", F.coalesce(redacted, text)).alias("row")))
+    row = F.col("row").withField("text", F.coalesce(redacted, text))
+    return unpack(rows.select(row.alias("row")))
 
 
 def _spans_by_document(documents: DataFrame, model: SpanModel) -> DataFrame:

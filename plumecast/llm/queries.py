@@ -70,7 +70,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article, with weights learned from pages that mark theirs."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, learn_weights(label_by_markup(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +113,11 @@ def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     documents = read_table(spark, data_dir, "documents")
     store = TokenStore.write(documents, working_folder(spark), tokenizer_file, END_ID)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 5, 2, 1 in turn and share 150 percent."""
+    """Words taken from each document when sources weigh 5, 2, 1 in turn and share 150 percent."""
     documents = read_table(spark, data_dir, "documents")
     plan = plan_mix(documents, rotating_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -1,4 +1,4 @@
-"""64-bit SimHash (Charikar, 2002), and a multi-index over Hamming blocks (Norouzi and others, 2012)."""
+"""64-bit SimHash (Charikar, 2002), and a Hamming multi-index (Norouzi and others, 2012)."""
 
 import numpy as np
 

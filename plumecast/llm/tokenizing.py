@@ -58,7 +58,8 @@ class TextEncoder:
             spelling = word.decode("latin-1").translate(_STAND_INS)
             ids = [token.id for token in self._model.tokenize(spelling)]
         else:
-            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            text = word.decode(errors="replace")
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         packed = array("i", ids).tobytes()
         if len(word) <= _CACHED_WORD_BYTES and len(self._known) < CACHED_WORDS:
             self._known[word] = packed

@@ -1,4 +1,4 @@
-"""A wavelet matrix (Claude, Navarro and Ordóñez, 2015): a sequence kept as searchable bit-planes."""
+"""A wavelet matrix (Claude, Navarro and Ordóñez, 2015): a sequence as searchable bit-planes."""
 
 from collections.abc import Sequence
 from functools import cached_property

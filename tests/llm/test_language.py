@@ -22,6 +22,10 @@ def profile_of(texts, size):
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 
+def out_of_place(own, known):
+    return sum(abs(known.index(gram) - n) if gram in known else 1000 for n, gram in enumerate(own))
+
+
 @pytest.fixture(scope="module")
 def labelled():
     return [(n, prose(n, 60, LANGUAGES[lang]), lang) for n, lang in enumerate([*LANGUAGES] * 8)]
@@ -34,15 +38,16 @@ def profiles(spark, labelled):
 
 
 def test_scores_are_the_out_of_place_distances_of_brute_force(spark, labelled, profiles):
-    known = {lang: profile_of([t for _, t, own in labelled if own == lang], 1000) for lang in LANGUAGES}
+    known = {
+        language: profile_of([text for _, text, own in labelled if own == language], 1000)
+        for language in LANGUAGES
+    }
     texts = [prose(n, 1 + 40 * n, sum(LANGUAGES.values(), [])).title() + "!! 7x" for n in range(6)]
     for row in identify_languages(table(spark, enumerate(texts)), profiles).collect():
         own = profile_of([row.text], 300)
-        distance, language = min(
-            (sum(abs(grams.index(g) - at) if g in grams else 1000 for at, g in enumerate(own)), lang)
-            for lang, grams in known.items()
-        )
-        assert (row.lang_pred, row.score) == (language, pytest.approx(1 - distance / 1000 / len(own)))
+        distance, language = min((out_of_place(own, known[name]), name) for name in known)
+        assert row.lang_pred == language
+        assert row.score == pytest.approx(1 - distance / 1000 / len(own))
 
 
 def test_held_out_texts_are_recognised(spark, profiles):

@@ -43,7 +43,7 @@ def model(spark):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, model):
     parts = ["a@b.c", "x_", "@", ".", ".", " ", "-", "+", "+1 (", ")", "1", "255", "256", "0007"]
-    parts += ["10.0.0.1", "4111111111111111", "4111 1111 1111 1111", "555-0100", "é", "😀", "\n", "٣"]
+    parts += ["10.0.0.1", "4111111111111111", "4111 1111 1111 1111", "555-0100", *"é😀\n٣"]
     pick = random.Random(0)
     texts = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(1500)]
     found = find_spans(table(spark, enumerate(texts)), model)

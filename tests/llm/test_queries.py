@@ -34,7 +34,7 @@ def test_shuffled_shards(spark, small_data, texts):
     rows = queries.shuffled_shards(spark, small_data).collect()
     assert_exact_shards(rows, 8)
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
-        doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        n: (len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in texts.items()
     }
 
 

@@ -48,11 +48,13 @@ def test_pointers_order_suffixes_like_sorting_them(data, depth):
 def test_pieces_hold_every_window_once_and_equal_windows_share_anchors(texts, gram, more):
     window, data = gram + more, np.frombuffer(b"".join(texts), np.uint8)
     places, anchors = [], {}
-    for row, start, count, anchor in zip(*cut_pieces(data, offsets_of([*map(len, texts)]), window, gram)):
+    pieces = cut_pieces(data, offsets_of([*map(len, texts)]), window, gram)
+    for row, start, count, anchor in zip(*pieces):
         for at in range(start, start + count):
             places.append((row, at))
             assert anchors.setdefault(texts[row][at : at + window], anchor) == anchor
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = (len(text) - window + 1 for text in texts)
+    assert places == [(row, at) for row, count in enumerate(counts) for at in range(count)]
 
 
 @pytest.mark.parametrize("bucket_pieces", [4096, 2])

@@ -29,7 +29,7 @@ def test_draws_follow_the_hypergeometric_law():
 def test_the_matrix_has_its_margins_beyond_a_billion_rows():
     partitions = np.array([7, 0, 1, 12, 10]) * 10**10
     cells = np.full(6, 5 * 10**10)
-    matrix = np.array([CommunicationMatrix(partitions, cells, 3).row(number) for number in range(5)])
+    matrix = np.array([CommunicationMatrix(partitions, cells, 3).row(n) for n in range(5)])
     assert (matrix.sum(axis=1) == partitions).all() and (matrix.sum(axis=0) == cells).all()
     assert matrix == pytest.approx(np.outer(partitions, cells / cells.sum()), rel=1e-3)
 

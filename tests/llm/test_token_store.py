@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from plumecast.llm.tokenizing import encoder_for
 from plumecast.llm.token_store import TokenStore
+from plumecast.llm.tokenizing import encoder_for
 from plumecast.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import prose, table, with_clashes
 
@@ -36,7 +36,9 @@ def test_encoding_by_words_gives_the_tokenizers_own_ids(any_tokenizer, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
-@pytest.mark.parametrize("length, kinds", [(1, 1), (512, 2), (3000, 256), (5000, 257), (9999, 10**5)])
+@pytest.mark.parametrize(
+    "length, kinds", [(1, 1), (512, 2), (3000, 256), (5000, 257), (9999, 10**5)]
+)
 def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, kinds):
     tokens = np.random.default_rng(length).integers(0, kinds, length)
     matrix = WaveletMatrix.of(tokens)
