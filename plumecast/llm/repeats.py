@@ -88,28 +88,27 @@ def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
     # Salts depend on the order of rows, which must be the same when a lost task runs again.
     anchors = texts.sortWithinPartitions(*IDENTITY).mapInArrow(
         partial(_list_anchors, window=window, gram=gram),
-        f"{_PLACE}, windows int, anchor long, salted boolean",
+        f"{_PLACE}, windows int, anchor long, recurs boolean",
     )
     counted = anchors.withColumn("copies", F.expr("count(*) OVER (PARTITION BY anchor)"))
-    return counted.where("salted OR copies > 1").select(*IDENTITY, "start", "windows")
+    return counted.where("recurs OR copies > 1").select(*IDENTITY, "start", "windows")
 
 
 def _list_anchors(batches: Batches, window: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Two pieces of a batch show that an anchor is shared; any more are salted to spread them."""
+    """Two pieces of a batch show that an anchor recurs; any more are salted to spread them."""
     for batch in batches:
-        parts = []
+        places, cuts = [], []
         for texts in slices([batch], "bytes", _SLICE_BYTES):
-            pieces = cut_pieces(*byte_view(texts["bytes"]), window, gram)
-            extent = {"windows": pieces.windows.astype(np.int32), "anchor": pieces.anchors}
-            parts.append(_placed(texts, pieces.texts, pieces.starts, **extent))
-        listed = pa.concat_batches(parts)
-        anchors = listed["anchor"].to_numpy()
+            cut = cut_pieces(*byte_view(texts["bytes"]), window, gram)
+            places.append(_placed(texts, cut.texts, cut.starts, windows=cut.windows.astype("i4")))
+            cuts.append((cut.anchors, cut.recurs))
+        anchors, recurs = map(np.concatenate, zip(*cuts))
         order = np.argsort(anchors)
         surplus = order[2:][anchors[order[2:]] == anchors[order[:-2]]]
-        salts = np.zeros(len(anchors), np.int64)
-        salts[surplus] = surplus + 1
-        listed = listed.drop_columns("anchor").append_column("anchor", pa.array(anchors ^ salts))
-        yield listed.append_column("salted", pa.array(salts > 0))
+        anchors[surplus] ^= surplus + 1
+        recurs[surplus] = True
+        listed = pa.concat_batches(places).append_column("anchor", pa.array(anchors))
+        yield listed.append_column("recurs", pa.array(recurs))
 
 
 def _fetch_stretches(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
@@ -156,7 +155,7 @@ def _distinct_pieces(stretches: DataFrame, window: int, gram: int) -> DataFrame:
 def _cut_stretches(batches: Batches, window: int, gram: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "bytes", _SLICE_BYTES):
         data, offsets = byte_view(batch["bytes"])
-        rows, starts, windows, anchors = cut_pieces(data, offsets, window, gram)
+        rows, starts, windows, anchors, _ = cut_pieces(data, offsets, window, gram)
         excerpts = _excerpts(data, offsets[rows] + starts, windows + window - 1)
         starts = batch["start"].to_numpy()[rows] + starts
         yield _placed(batch, rows, starts, anchor=anchors, bytes=excerpts)

@@ -10,12 +10,16 @@ _INITIAL_GRAM = 8
 
 
 class Pieces(NamedTuple):
-    """Runs of neighbouring windows with the same anchor. `starts` count within their text."""
+    """Runs of neighbouring windows with the same anchor. `starts` count within their text.
+
+    Only a piece that `recurs`, having its anchor more than once, can hold two equal windows.
+    """
 
     texts: np.ndarray
     starts: np.ndarray
     windows: np.ndarray
     anchors: np.ndarray
+    recurs: np.ndarray
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Pieces:
@@ -24,8 +28,8 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     Equal windows have equal anchors wherever they stand, and neighbours mostly share theirs, so
     one piece stands for many windows: `window` at most. No window crosses the end of a text.
     """
-    anchors = span_hashes(data, slice(max(len(data) - gram + 1, 0)), slice(gram, None))
-    covered = gram
+    hashes = span_hashes(data, slice(max(len(data) - gram + 1, 0)), slice(gram, None))
+    anchors, covered = hashes, gram
     while covered < window:
         step = min(covered - gram + 1, window - covered)
         anchors = np.minimum(anchors[:-step], anchors[step:])
@@ -40,8 +44,11 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     runs = owners(parts)
     starts = cuts[runs] + window * ranges(0, parts)
     windows = np.minimum(cuts[runs + 1] - starts, window)
+    # An anchor recurs if it stands first in a window and yet the next window has it too.
+    leaving = np.flatnonzero(hashes[: len(anchors)] == anchors)
+    recurs = leaving.searchsorted(starts) < leaving.searchsorted(starts + windows - 1)
     texts = texts[runs]
-    return Pieces(texts, starts - offsets[texts], windows, anchors[starts].view(np.int64))
+    return Pieces(texts, starts - offsets[texts], windows, anchors[starts].view(np.int64), recurs)
 
 
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
