@@ -44,7 +44,7 @@ _FORMATS = (
     _Format("ip", "2001:db8::%%%%:%%%", 50),
     _Format("card", "#### #### #### ####", 50),
     _Format("card", "####-####-####-####", 50),
-    _Format("card", "################", 40),
+    _Format("card", "################", 100),
     _Format("phone", "(###) ###-####", 40),
     _Format("phone", "###-###-####", 60),
     _Format("phone", "###.###.####", 70),
@@ -80,7 +80,7 @@ _FORMATS = (
     _Format(None, "##.######", 10),
     _Format(None, "978-#-###-#####-#", 70),
     _Format(None, "#.#.9###.##", 70),
-    _Format(None, "################", 100),
+    _Format(None, "################", 40),
     _Format(None, "###-###-####", 100),
     _Format(None, "###-##-####", 100),
     _Format(None, "######################", 50),
