@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from plumecast.llm import queries
+from plumecast.llm.__main__ import main
 from plumecast.llm.corpus import materialize
 from tests.llm.corpora import edited, prose, table, with_clashes
 from tests.llm.test_decontamination import best_similarity
@@ -101,6 +102,11 @@ def test_source_mix(spark, small_data, texts):
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
+def test_a_query_runs_from_the_command_line(spark, small_data, texts, tmp_path):
+    main(["language_id", "--data", small_data, "--output", str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(texts)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item, clean = prose("item", 30), [(n, prose(n, 100), "xx", f"s{n % 4}") for n in range(40)]
     rejected = [(50, None, None, None), (51, "", "xx", "s0"), (52, "жук жук", None, "s0")]
