@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from plumecast.functions.aqi import aqi_change, aqi_of
 from plumecast.functions.clock import instant
 from plumecast.functions.numeric import all_present, nan_as_null
+from plumecast.operators.blocking import block_cutter
 from plumecast.operators.series import (
     nearest_earlier,
     nearest_later,
     row_index,
-    time_blocks,
     with_previous,
     with_scans,
 )
@@ -78,9 +78,10 @@ def history_with_weather(
     is still worked out after the join, so that it shares its shuffle with later windows.
     """
     readings = usable_readings(features, cutoff_s)
-    joined = time_blocks(attach_weather(readings, weather, "left"))
+    in_blocks = block_cutter(readings)
+    joined = in_blocks(attach_weather(readings, weather, "left"))
     scans = {"_previous": nearest_earlier(F.col("aqi"))}
-    scanned = with_scans(joined, scans, outline=time_blocks(readings))
+    scanned = with_scans(joined, scans, outline=in_blocks(readings))
     return _change_from_previous(scanned).where(all_present(WEATHER))
 
 

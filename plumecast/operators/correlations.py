@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumecast.functions.inputs import input_array, input_name
 from plumecast.functions.metrics import correlation
+from plumecast.operators.blocking import block_cutter
 from plumecast.operators.forecasts import per_horizon
 from plumecast.operators.series import with_frames
 from plumecast.schema import READING_KEY, TARGETS
@@ -37,8 +38,9 @@ def aqi_autocorrelation(readings: DataFrame, lags: Sequence[int] = (1, 24, 48, 7
     def with_past(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({str(lag): F.lag("aqi", lag).over(window) for lag in lags})
 
+    blocked = readings.select(*READING_KEY, "aqi").transform(block_cutter(readings))
     return (
-        with_frames(readings.select(*READING_KEY, "aqi"), with_past, before=max(lags))
+        with_frames(blocked, with_past, before=max(lags))
         .unpivot(["station_id", "aqi"], [str(lag) for lag in lags], "lag_rows", "past_aqi")
         .where(F.isnotnull("past_aqi"))
         .groupBy("station_id", "lag_rows")

@@ -7,6 +7,7 @@ from plumecast.functions.alerts import alert_level, worst_aqi
 from plumecast.functions.clock import month_start
 from plumecast.functions.metrics import error_scores, mae, r2, rmse
 from plumecast.functions.numeric import all_present, nan_as_null
+from plumecast.operators.blocking import block_cutter
 from plumecast.operators.cleaning import attach_weather, usable_readings
 from plumecast.operators.features import with_targets
 from plumecast.operators.forecasts import model_name, per_horizon, rounded
@@ -50,8 +51,9 @@ def with_outcomes(runs: DataFrame, features: DataFrame, weather: DataFrame) -> D
 
     Runs whose origin is not a usable reading with complete weather are left out.
     """
-    history = attach_weather(usable_readings(features), weather).where(all_present(WEATHER))
-    outcomes = with_targets(history).select(
+    readings = usable_readings(features)
+    history = attach_weather(readings, weather).where(all_present(WEATHER))
+    outcomes = with_targets(history.transform(block_cutter(readings))).select(
         "station_id", F.col("epoch_s").alias("origin_s"), PERSISTENCE, *TARGETS.values()
     )
     # A plain shuffle on both sides lets Spark split an origin that very many runs share.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plumecast.functions.clock import calendar_fields, cyclical_fields, local_seconds
 from plumecast.functions.numeric import all_present, denoise
+from plumecast.operators.blocking import block_cutter
 from plumecast.operators.cleaning import attach_weather, history_with_weather, usable_readings
 from plumecast.operators.lookup import join_per_station
 from plumecast.operators.series import with_frames
@@ -76,7 +77,7 @@ def with_local_calendar(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def with_aqi_trends(readings: DataFrame) -> DataFrame:
     """Add the AQI 24, 48 and 72 rows back, and its mean and deviation over the last 24 rows."""
-    return with_frames(readings, _add_aqi_trends, ROWS_BACK)
+    return with_frames(readings.transform(block_cutter(readings)), _add_aqi_trends, ROWS_BACK)
 
 
 def with_weather_trends(weather: DataFrame) -> DataFrame:

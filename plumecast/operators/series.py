@@ -6,7 +6,7 @@ their block, and only a few rows per block ever meet per station:
 
 * `with_frames` serves lags, leads and rolling frames. Rows near the ends of a block are worked
   out in a second window that holds only such rows. For frames of 72 rows either way, that is
-  at most 288 rows per station and month, however often the station reports.
+  at most 288 rows per block, however often the station reports.
 * `with_scans` serves values that depend on arbitrarily distant rows, such as row numbers or
   fills. Each block is reduced to one summary, and the summaries are carried along the series.
 
@@ -23,6 +23,8 @@ from plumecast.functions.clock import DAY_S, period_index
 from plumecast.storage import pin
 
 BLOCK = "_block"
+# The block of a series that is known to be short enough to need no other.
+WHOLE_SERIES = -(2**63)
 # Wide frames need long blocks, or every row of an hourly station would lie near an end. Scans and
 # looks at the previous row do with blocks of a day.
 BLOCK_S = 30 * DAY_S
@@ -77,11 +79,13 @@ def with_frames(
         {"_place": F.row_number().over(in_block), "_size": F.count("*").over(whole_block)}
     )
     rows_before, rows_after = F.col("_place") - 1, F.col("_size") - F.col("_place")
-    sees_enough = (rows_before >= before) & (rows_after >= after)
+    is_whole = F.col(BLOCK) == WHOLE_SERIES
+    sees_enough = is_whole | (rows_before >= before) & (rows_after >= after)
     interior = build(placed, in_block).where(sees_enough)
 
-    # The other rows, and all that they look at, lie this close to an end of some block.
-    ends = placed.where(F.least(rows_before, rows_after) < before + after)
+    # The other rows, and all that they look at, lie this close to an end of some block. A filter
+    # on the block alone would be pushed below the shuffle, which could then not be shared.
+    ends = placed.where(F.least(rows_before, rows_after) < F.when(~is_whole, before + after))
     seams = build(ends, Window.partitionBy(*series.key).orderBy(*series.order)).where(~sees_enough)
     return interior.unionByName(seams).drop("_place", "_size", BLOCK)
 

@@ -10,6 +10,7 @@ from plumecast.functions.numeric import nan_as_null
 from plumecast.jobs.materialize import run_materialization
 from plumecast.jobs.training_table import run_training_table
 from plumecast.operators import cleaning, features, split
+from plumecast.operators.blocking import block_cutter
 from plumecast.plans.common import (
     SQL_CYCLES,
     SQL_WINDOWS,
@@ -143,7 +144,7 @@ FROM (SELECT *, epoch(event_time) AS epoch_s FROM ({HOURLY_WEATHER_SQL})) {SQL_W
 def forward_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean stored AQI of the three days ahead, from each station's 24th row on."""
     stored = Dataset(spark, data_dir).stored_features()
-    labelled = features.with_targets(stored, warm_up_rows=DAY_ROWS - 1)
+    labelled = features.with_targets(stored.transform(block_cutter(stored)), DAY_ROWS - 1)
     return labelled.select(*READING_KEY, *TARGETS.values())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plumecast.operators import series
+from plumecast.operators.blocking import block_cutter
 from plumecast.operators.lookup import join_per_station
 from plumecast.operators.series import BLOCK, Series, balanced_blocks, time_blocks
 from tests.builders import frame
@@ -58,6 +59,16 @@ def test_scans_do_not_depend_on_the_blocks(readings, block_s):
     assert_same_rows(blocked, readings.withColumns(windows))
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_only_busy_stations_are_cut_and_by_how_often_they_report(spark):
+    steps = {1: (200, 3_600), 2: (1_000, 3_600), 3: (1_000, 900)}
+    keys = [(station, n * step) for station, (count, step) in steps.items() for n in range(count)]
+    rows = spark.createDataFrame(keys, ["station_id", "epoch_s"])
+    blocks = rows.transform(block_cutter(rows)).groupBy("station_id", BLOCK).count()
+    sizes = blocks.groupBy("station_id").agg(F.count("*"), F.max("count"))
+    assert sorted(sizes.collect()) == [(1, 1, 200), (2, 6, 192), (3, 6, 192)]
+
+
 def test_an_outline_without_the_blocks_of_the_rows_is_refused(readings):
     with pytest.raises(ValueError):
         series.with_scans(time_blocks(readings), {"index": series.row_index()}, outline=readings)
