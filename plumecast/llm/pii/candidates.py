@@ -135,8 +135,8 @@ OTHER_CUES = (
 )
 
 
-def _has_word(context: Column, words: tuple[str, ...]) -> Column:
-    return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})")
+def _follows(words: tuple[str, ...]) -> Column:
+    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})")
 
 
 def _by_generator(choose: Callable[[Generator], Column]) -> Column:
@@ -144,29 +144,29 @@ def _by_generator(choose: Callable[[Generator], Column]) -> Column:
     return F.coalesce(*cases)
 
 
-def _features() -> dict[str, Column]:
-    value, before, after = F.col("value"), F.col("before"), F.col("after")
-    return {
-        "generator_number": F.col("generator"),
-        "passes_check": F.col("is_checked"),
-        "characters": F.length(value),
-        "digits": F.length(_digits(value)),
-        "letters": F.regexp_count(value, F.lit("[A-Za-z]")),
-        "capitals": F.regexp_count(value, F.lit("[A-Z]")),
-        "groups": F.regexp_count(value, F.lit("[A-Za-z0-9]+")),
-        "dots": F.regexp_count(value, F.lit(r"\.")),
-        "has_brackets": value.rlike(r"[\[(]"),
-        "has_cue": _by_generator(lambda generator: _has_word(before, CUES[generator.kind])),
-        "has_other_cue": _has_word(before, OTHER_CUES),
-        "is_assigned": before.rlike(r"""[=:] ?["']?\z"""),
-        "is_glued": before.rlike(r"(?:[\w/]|\w[.-])\z") | after.rlike(r"^[./-]?\w"),
-    }
-
-
-FEATURES = (
-    *("generator_number", "passes_check", "characters", "digits", "letters", "capitals", "groups"),
-    *("dots", "has_brackets", "has_cue", "has_other_cue", "is_assigned", "is_glued"),
-)
+def _count(pattern: str) -> Column:
+    return F.regexp_count("value", F.lit(pattern))
+
+
+# What the model knows of a candidate `value` and the text `before` and `after` it.
+_FEATURES: dict[str, Callable[[], Column]] = {
+    "generator_number": lambda: F.col("generator"),
+    "passes_check": lambda: F.col("is_checked"),
+    "characters": lambda: F.length("value"),
+    "digits": lambda: _count("[0-9]"),
+    "letters": lambda: _count("[A-Za-z]"),
+    "capitals": lambda: _count("[A-Z]"),
+    "groups": lambda: _count("[A-Za-z0-9]+"),
+    "dots": lambda: _count(r"\."),
+    "has_brackets": lambda: F.col("value").rlike(r"[\[(]"),
+    "has_cue": lambda: _by_generator(lambda generator: _follows(CUES[generator.kind])),
+    "has_other_cue": lambda: _follows(OTHER_CUES),
+    "is_assigned": lambda: F.col("before").rlike(r"""[=:] ?["']?\z"""),
+    "is_glued": lambda: (
+        F.col("before").rlike(r"(?:[\w/]|\w[.-])\z") | F.col("after").rlike(r"^[./-]?\w")
+    ),
+}
+FEATURES = tuple(_FEATURES)
 
 
 def propose_spans(documents: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def propose_spans(documents: DataFrame) -> DataFrame:
         (F.col("end") - F.length("value")).alias("start"),
         "end",
         (_by_generator(lambda entry: F.lit(entry.is_base)) & F.col("is_checked")).alias("is_base"),
-        *(column.cast("double").alias(name) for name, column in _features().items()),
+        *(feature().cast("double").alias(name) for name, feature in _FEATURES.items()),
     )
 
 
