@@ -66,8 +66,8 @@ def remove_repeats(
         partial(_fetch_stretches, window=min_bytes), f"{_PLACE}, bytes binary"
     )
     firsts = _first_occurrences(stretches, min_bytes, grams, bucket_pieces)
-    verdicts = materialize(suspects.join(_runs_by_document(firsts, "firsts"), IDENTITY, "left"))
-    return texts.join(verdicts, IDENTITY, "left").mapInArrow(
+    runs = materialize(suspects.join(_runs_by_document(firsts, "firsts"), IDENTITY, "left"))
+    return texts.join(runs, IDENTITY, "left").mapInArrow(
         partial(_cut_repeats, window=min_bytes),
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )

@@ -8,6 +8,7 @@ Spark writes and commits the files, so any file system serves and a retried task
 """
 
 import json
+from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.llm.arrays import binary_array, offsets_of, slices
@@ -103,8 +104,10 @@ class TokenStore:
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
         """The `token` at each `position` of the stream. Positions outside of it give no row."""
+        parts, starts = list(self._part_starts), list(self._part_starts.values())
+        needed = {parts[bisect(starts, at) - 1] for at in positions if 0 <= at < self.n_tokens}
         read = partial(_tokens_at, positions=np.unique(np.array(positions, np.int64)))
-        return self._scan(read, "position long, token long")
+        return self._scan(read, "position long, token long", F.col("part").isin(needed))
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """The `count` of each `token`, by rank queries alone."""
@@ -116,9 +119,11 @@ class TokenStore:
         columns = "position long, doc_id long, offset long"
         return self._scan(partial(_occurrences, token=token), columns)
 
-    def _scan(self, read: Callable[[Shard], Iterator[dict]], columns: str) -> DataFrame:
+    def _scan(
+        self, read: Callable[[Shard], Iterator[dict]], columns: str, shards: Column | str = "true"
+    ) -> DataFrame:
         scan = partial(_scan_shards, read=read, part_starts=self._part_starts)
-        return self._files.mapInArrow(scan, columns)
+        return self._files.where(shards).mapInArrow(scan, columns)
 
 
 def _encoded(
