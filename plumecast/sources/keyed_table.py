@@ -109,15 +109,19 @@ class KeyedTable:
         rows = self._scan(map(folders.get, wanted))
         return rows if wanted == folders.keys() else rows.where(self.day().isin(wanted))
 
-    def stage(self, rows: DataFrame, delete_where: Column | None = None) -> Commit:
+    def stage(
+        self, rows: DataFrame, delete_where: Column | None = None, stored: bool = False
+    ) -> Commit:
         """Write the days of `rows` with those rows merged in, without making them readable.
 
         The rows have distinct, non-null keys. Those that meet `delete_where` remove their key.
+        They are read several times, and so are pinned first unless they are `stored` already.
         """
         head = self.head()
         is_deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         typed = (F.col(column.name).cast(column.dataType) for column in self.schema)
-        changes = pin(rows.select(*typed, is_deleted.alias("_deleted")))
+        changes = rows.select(*typed, is_deleted.alias("_deleted"))
+        changes = changes if stored else pin(changes)
         touched = head.folders.keys() & self.days_of(changes) if head.folders else ()
         replaced = {head.folders[day] for day in touched}
         kept = self._scan(replaced).join(changes, list(self.spec.key), "left_anti")
@@ -136,9 +140,11 @@ class KeyedTable:
             pointer = Commit(staged.number, staged.folders, staged.marks | (marks or {}))
             self._commits.append(asdict(pointer), pointer.number)
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, delete_where: Column | None = None, stored: bool = False
+    ) -> None:
         """Insert `rows`, each wholly replacing any row with its key."""
-        self.publish(self.stage(rows, delete_where))
+        self.publish(self.stage(rows, delete_where, stored))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the pointer has left behind, for a retention policy to expire."""

@@ -42,7 +42,7 @@ class FeedHealthStream(TableStream):
     def process(self, arrivals: DataFrame) -> None:
         hour_start = F.window("fetched_at", "1 hour")["start"].alias("hour_start")
         polls = pin(check_current(arrivals).select("payload_id", hour_start, "reason").distinct())
-        self._polls.upsert(polls)
+        self._polls.upsert(polls, stored=True)
         reason = F.col("reason")
         self.output.upsert(
             self._polls.read(self._polls.days_of(polls))

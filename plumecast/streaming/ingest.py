@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumecast.functions.aqi import aqi_change
 from plumecast.functions.numeric import all_present
-from plumecast.operators.ingest import latest_aqi, with_derived_columns
+from plumecast.operators.ingest import with_derived_columns
 from plumecast.operators.series import with_previous
 from plumecast.operators.versions import overlay
 from plumecast.schema import POLL_ORDER, POLLUTANTS, READING_KEY
