@@ -84,12 +84,12 @@ class NearDuplicates:
         are not read, and no rows give no rows.
         """
         nodes = self._labelled_nodes(documents)
-        firsts = nodes.groupBy("label").agg(F.min("doc_key").alias("first"))
+        firsts = materialize(nodes.groupBy("label").agg(F.min("doc_key").alias("first")))
         classes = nodes.join(firsts, "label").select("digest", id_of("first").alias("class_id"))
         return documents.select("doc_id", _digest()).join(classes, "digest").drop("digest")
 
     def drop(self, documents: DataFrame) -> DataFrame:
-        """One row of each class, unchanged: that with the least `doc_id`, once if it is repeated."""
+        """One row of each class, unchanged: that with the least `doc_id`, even if repeated."""
         first = F.min(F.struct(*IDENTITY)).alias("first")
         keepers = self._labelled_nodes(documents).groupBy("label").agg(first).select("first.*")
         kept = documents.select(packed_row(), *identity()).join(keepers, IDENTITY, "left_semi")
@@ -137,14 +137,17 @@ class NearDuplicates:
             for first in range(0, batch.num_rows, _SKETCH_ROWS):
                 texts = batch.slice(first, _SKETCH_ROWS)
                 bags = shingle_bags(texts["text"], self.shingle_words)
-                kept = {name: texts[name] for name in (*IDENTITY, "digest")}
                 yield pa.record_batch(
-                    kept
-                    | {"size": bags.sizes(), "buckets": self._buckets(bags), "bitmap": _bitmaps(bags)}
+                    {
+                        **{name: texts[name] for name in (*IDENTITY, "digest")},
+                        "size": bags.sizes(),
+                        "buckets": self._buckets(bags),
+                        "bitmap": _bitmaps(bags),
+                    }
                 )
 
     def _buckets(self, bags: Bags) -> pa.Array:
-        """Band hashes, kept apart by size class. A bag also joins those of its smallest partners."""
+        """Band hashes by size class. A bag also joins the classes of its smallest partners."""
         registers = signatures(bags, self.bands * self.band_registers)
         bands = mix(registers).reshape(-1, self.bands, self.band_registers).sum(axis=2)
         lowest = _size_class(np.ceil(bags.sizes() * self.threshold - _ROUNDING))
@@ -166,7 +169,8 @@ class NearDuplicates:
         members = with_label(members, labels, "node", "label")
         largest = F.max(F.struct("count", "label")).alias("main")
         classes = members.groupBy("bucket", "members", "label").count().where("count < members")
-        members = members.join(classes.groupBy("bucket").agg(largest), "bucket")
+        # Spark splits a skewed join only if no aggregation shares its shuffle.
+        members = members.join(materialize(classes.groupBy("bucket").agg(largest)), "bucket")
 
         rows = F.ceil((F.col("members") - F.col("main.count")) / self.tile_nodes)
         columns = F.ceil(F.col("members") / self.tile_nodes)
@@ -222,7 +226,8 @@ class NearDuplicates:
         for side in ("left", "right"):
             texts = suspects.selectExpr(f"node AS {side}_node", f"text AS {side}_text")
             proposals = proposals.join(texts, f"{side}_node")
-        return materialize(proposals.mapInArrow(self._verify, "left long, right long, linked boolean"))
+        checked = proposals.mapInArrow(self._verify, "left long, right long, linked boolean")
+        return materialize(checked)
 
     def _verify(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "left_text", _SLICE_BYTES):
