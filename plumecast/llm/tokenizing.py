@@ -2,6 +2,7 @@
 
 import json
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -13,7 +14,9 @@ from plumecast.llm.arrays import binary_array, byte_view, offsets_of, ranges
 
 CACHED_WORDS = 500_000
 
-_STOPS = ".,;:!?"
+# Punctuation that ends a word, less that of which special tokens are made.
+_STOPS = set(string.punctuation) - set("<|>")
+_IS_STOP = np.array([chr(byte) in _STOPS for byte in range(0x100)])
 _CACHED_WORD_BYTES = 32
 # Latin letters after at most one space are one pre-token, and can go straight to the BPE model.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
@@ -84,7 +87,7 @@ def _keeps_words_apart(definition: dict) -> bool:
             or token["rstrip"]
             or token["single_word"]
             or token["content"].isalpha()
-            or set(token["content"]) & set(f" \n{_STOPS}")
+            or set(token["content"]) & {" ", "\n", *_STOPS}
             for token in definition["added_tokens"]
         )
     )
@@ -92,9 +95,12 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pre-tokenizer parts the text whatever stands further off."""
-    visible, space, newline = (data > ord(" ")) & (data < 127), data == ord(" "), data == ord("\n")
     letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
-    stop = np.logical_or.reduce([data == byte for byte in _STOPS.encode()])
+    accented = (data[:-1] == 0xC3) & (data[1:] & 0xC0 == 0x80) & (data[1:] | 32 != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
+    visible = letter | (data > ord(" ")) & (data < 127)
+    space, newline, stop = data == ord(" "), data == ord("\n"), _IS_STOP.take(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & (space | newline)[1:] | letter[:-1] & stop[1:]
     is_cut[:-2] |= space[:-1] & visible[1:]
