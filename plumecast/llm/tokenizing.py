@@ -86,7 +86,7 @@ def _keeps_words_apart(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
-            or token["content"].isalpha()
+            or not token["content"].startswith("<")
             or set(token["content"]) & {" ", "\n", *_STOPS}
             for token in definition["added_tokens"]
         )
@@ -103,7 +103,9 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     space, newline, stop = data == ord(" "), data == ord("\n"), _IS_STOP.take(data)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & (space | newline)[1:] | letter[:-1] & stop[1:]
-    is_cut[:-2] |= space[:-1] & visible[1:]
-    is_cut[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]
+    # White space before a special token is split as if the text ended there.
+    goes_on = visible & (data != ord("<"))
+    is_cut[:-2] |= space[:-1] & goes_on[1:]
+    is_cut[2:-1] |= visible[:-2] & newline[1:-1] & goes_on[2:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
