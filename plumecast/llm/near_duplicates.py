@@ -4,38 +4,26 @@ Equal texts are reduced to one *node* first. Nodes that agree in a band of their
 *bucket*. Listing a bucket's pairs would be quadratic, and a class needs only a spanning tree, so
 links are sought in three passes, each on what the passes before it left open:
 
-1. Buckets are salted into small blocks, and every node gets its most promising partner. This is
-   linear, and it joins nearly all of a large group of copies.
-2. Nodes outside a bucket's largest class meet the whole bucket, in tiles of bounded size. A tile
-   proposes a spanning forest.
+1. Buckets are salted into small blocks, and every class gets its most promising partner. This is
+   linear, and is repeated until it has joined nearly all of a large group of copies.
+2. The nodes that might still link two classes meet their whole bucket, in tiles of bounded size.
+   A tile proposes a spanning forest.
 3. If a proposal failed, the pairs for which it stood in are proposed as well.
 
-Tiles see no text, only a parity bitmap of each node's shingles. Bitmaps differ in no more bits than
-the bags differ in shingles, so they rule out pairs without ever losing a link. Every proposal is
-then verified on the texts.
+Every proposal is verified on the texts.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.arrays import (
-    binary_array,
-    byte_view,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-    slices,
-    whole_groups,
-)
+from plumecast.llm import tiles
+from plumecast.llm.arrays import mix, offsets_of, owners, ranges, slices
 from plumecast.llm.bagminhash import Bags, shingle_bags, signatures, weighted_jaccard
 from plumecast.llm.components import merge_components, no_labels, with_label
 from plumecast.llm.corpus import (
@@ -54,9 +42,8 @@ from plumecast.session import ship_package
 
 _SLICE_BYTES = 2**18
 _SKETCH_ROWS = 256
-_BITMAP_BITS_PER_SHINGLE = 4
-_BITMAP_BITS = (2**9, 2**19)
-_ROUNDING = 1e-9
+# The linear pass is repeated while it finds links and some grid would have more rows than this.
+_FEW_ROWS = 4
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -105,22 +92,34 @@ class NearDuplicates:
             members.select("node").distinct(), "node", "left_semi"
         )
         suspects = one_row_each(texts.join(suspects, IDENTITY), IDENTITY, F.col("node"))
-        suspects = materialize(suspects.select("node", "size", "bitmap", "text"))
-
-        labels = no_labels(documents.sparkSession)
-        proposals = self._proposals(self._salted_blocks(members), suspects, spanning=True)
-        checked = self._verified(_best(proposals, F.greatest("left", "right")), suspects)
-        labels = merge_components(labels, checked.where("linked"))
+        labels = self._labels(members, materialize(suspects["node", "size", "bitmap", "text"]))
+        return with_label(nodes.select("node", "digest", *IDENTITY), labels, "node", "label")
 
-        proposals = self._proposals(self._open_tiles(members, labels), suspects, spanning=True)
-        checked = self._verified(_best(proposals, F.col("left"), F.col("right")), suspects)
-        labels = merge_components(labels, checked.where("linked"))
+    def _labels(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        members = tiles.with_roles(members, self._reaches(members, suspects), self.tile_nodes)
+        labels = no_labels(members.sparkSession)
+        labelled = members.withColumn("label", F.col("node"))
 
-        if not checked.where("NOT linked").isEmpty():
-            proposals = self._proposals(self._open_tiles(members, labels), suspects, spanning=False)
-            checked = self._verified(proposals.drop("distance").distinct(), suspects)
+        def link(tiled: DataFrame, one_per: list[str], spanning: bool = True) -> DataFrame:
+            nonlocal labels, labelled
+            proposals = _best(self._proposals(tiled, suspects, spanning), *one_per)
+            checked = self._verified(proposals, suspects)
             labels = merge_components(labels, checked.where("linked"))
-        return with_label(nodes.select("node", "digest", *IDENTITY), labels, "node", "label")
+            labelled = with_label(members, labels, "node", "label")
+            return checked
+
+        while True:
+            checked = link(tiles.salted_blocks(labelled, self.tile_nodes), one_per=["right"])
+            grids = tiles.plan_grids(labelled, self.tile_nodes)
+            if grids.where(grids.rows > _FEW_ROWS).isEmpty() or checked.where("linked").isEmpty():
+                break
+
+        tiled = tiles.grid_tiles(labelled, grids, self.tile_nodes)
+        if not link(tiled, one_per=["left", "right"]).where("NOT linked").isEmpty():
+            grids = tiles.plan_grids(labelled, self.tile_nodes)
+            tiled = tiles.grid_tiles(labelled, grids, self.tile_nodes)
+            link(tiled, one_per=["left_node", "right_node"], spanning=False)
+        return labels
 
     def _nodes(self, texts: DataFrame) -> DataFrame:
         sketches = texts.mapInArrow(
@@ -142,7 +141,7 @@ class NearDuplicates:
                         **{name: texts[name] for name in (*IDENTITY, "digest")},
                         "size": bags.sizes(),
                         "buckets": self._buckets(bags),
-                        "bitmap": _bitmaps(bags),
+                        "bitmap": tiles.parity_bitmaps(bags),
                     }
                 )
 
@@ -150,78 +149,46 @@ class NearDuplicates:
         """Band hashes by size class. A bag also joins the classes of its smallest partners."""
         registers = signatures(bags, self.bands * self.band_registers)
         bands = mix(registers).reshape(-1, self.bands, self.band_registers).sum(axis=2)
-        lowest = _size_class(np.ceil(bags.sizes() * self.threshold - _ROUNDING))
-        spans = _size_class(bags.sizes()) - lowest + 1
+        lowest = tiles.size_class(np.ceil(bags.sizes() * (self.threshold - tiles.ROUNDING)))
+        spans = tiles.size_class(bags.sizes()) - lowest + 1
         buckets = mix(bands[owners(spans)] + ranges(lowest, spans).astype(np.uint64)[:, None])
         return pa.ListArray.from_arrays(offsets_of(spans) * self.bands, buckets.view("i8").ravel())
 
-    def _salted_blocks(self, members: DataFrame) -> DataFrame:
-        block = _share(F.ceil(F.col("members") / self.tile_nodes))
-        return members.select(
-            "node",
-            F.col("node").alias("label"),
-            F.lit(False).alias("is_main"),
-            F.array(_tile(block, block, F.lit(True), F.lit(True))).alias("tiles"),
-        )
+    def _reaches(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """For the nodes of crowded buckets, the greatest size that a partner among them can have.
 
-    def _open_tiles(self, members: DataFrame, labels: DataFrame) -> DataFrame:
-        """A grid per bucket: rows of the nodes outside its main class, columns of all nodes."""
-        members = with_label(members, labels, "node", "label")
-        largest = F.max(F.struct("count", "label")).alias("main")
-        classes = members.groupBy("bucket", "members", "label").count().where("count < members")
-        # Spark splits a skewed join only if no aggregation shares its shuffle.
-        members = members.join(materialize(classes.groupBy("bucket").agg(largest)), "bucket")
-
-        rows = F.ceil((F.col("members") - F.col("main.count")) / self.tile_nodes)
-        columns = F.ceil(F.col("members") / self.tile_nodes)
-        is_main = F.col("label") == F.col("main.label")
-        own_row, own_column = F.when(is_main, -1).otherwise(_share(rows)), _share(columns)
-        as_target = F.transform(
-            F.sequence(F.lit(0), rows - 1),
-            lambda row: _tile(row, own_column, row == own_row, F.lit(True)),
-        )
-        as_probe = F.transform(
-            F.array_remove(F.sequence(F.lit(0), columns - 1), own_column),
-            lambda column: _tile(own_row, column, F.lit(True), F.lit(False)),
+        A shingle that no other of them has can be in no overlap, and what is left must still make
+        up `threshold` of the union.
+        """
+        crowd = members.where(F.col("members") > self.tile_nodes).select("node").distinct()
+        crowd = suspects.select("node", "size", "text").join(crowd, "node", "left_semi")
+        shingles = crowd.mapInArrow(self._list_shingles, "node long, shingle long, count long")
+        holders = shingles.groupBy("shingle").agg(
+            F.min("node").alias("node"), F.max("node").alias("last"), F.sum("count").alias("count")
         )
-        tiles = F.when(is_main, as_target).otherwise(F.concat(as_target, as_probe))
-        return members.select("node", "label", is_main.alias("is_main"), tiles.alias("tiles"))
+        alone = holders.where("node = last").groupBy("node").agg(F.sum("count").alias("alone"))
+        overlap = F.col("size") - F.zeroifnull("alone")
+        reach = overlap / (self.threshold - tiles.ROUNDING) + overlap - F.col("size")
+        sized = crowd.join(alone, "node", "left")
+        return materialize(sized.select("node", "size", reach.alias("reach")))
+
+    def _list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            bags = shingle_bags(batch["text"], self.shingle_words)
+            nodes = batch["node"].take(owners(np.diff(bags.offsets)))
+            shingles = bags.elements.view(np.int64)
+            yield pa.record_batch({"node": nodes, "shingle": shingles, "count": bags.counts})
 
     def _proposals(self, tiled: DataFrame, suspects: DataFrame, spanning: bool) -> DataFrame:
+        propose = partial(tiles.propose_links, threshold=self.threshold, spanning=spanning)
         return (
             tiled.join(suspects.drop("text"), "node")
-            .select("node", "label", "is_main", "size", "bitmap", F.inline_outer("tiles"))
+            .select("node", "label", "is_passive", "size", "bitmap", F.inline_outer("tiles"))
             .repartition(shuffle_width(tiled.sparkSession), "tile")
             .sortWithinPartitions("tile", "node")
-            .mapInArrow(
-                partial(self._propose, spanning=spanning),
-                "left long, right long, left_node long, right_node long, distance double",
-            )
+            .mapInArrow(propose, tiles.PROPOSAL_COLUMNS)
         )
 
-    def _propose(self, batches: Batches, spanning: bool) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            columns = {
-                name: batch[name].to_numpy(zero_copy_only=False)
-                for name in ("node", "label", "is_main", "size", "is_probe", "is_target")
-            }
-            found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-            for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-                tile = _Tile(
-                    bitmaps=_folded(batch["bitmap"][start:end]),
-                    **{name: column[start:end] for name, column in columns.items()},
-                )
-                for probe, targets, distances in tile.plausible_pairs(self.threshold, spanning):
-                    found.append((np.full(len(targets), start + probe), start + targets, distances))
-            probes, targets, distances = map(np.concatenate, zip(*found))
-            labels, nodes = columns["label"], columns["node"]
-            left = np.where(labels[probes] < labels[targets], probes, targets)
-            right = probes + targets - left
-            yield pa.record_batch(
-                [labels[left], labels[right], nodes[left], nodes[right], distances],
-                ["left", "right", "left_node", "right_node", "distance"],
-            )
-
     def _verified(self, proposals: DataFrame, suspects: DataFrame) -> DataFrame:
         for side in ("left", "right"):
             texts = suspects.selectExpr(f"node AS {side}_node", f"text AS {side}_text")
@@ -237,46 +204,6 @@ class NearDuplicates:
             yield batch.select(["left", "right"]).append_column("linked", pa.array(linked))
 
 
-@dataclass(frozen=True)
-class _Tile:
-    """Nodes of one bucket, of which the probes are compared with the targets."""
-
-    node: np.ndarray
-    label: np.ndarray
-    is_main: np.ndarray
-    is_probe: np.ndarray
-    is_target: np.ndarray
-    size: np.ndarray
-    bitmaps: np.ndarray
-
-    def plausible_pairs(
-        self, threshold: float, spanning: bool
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each probe with the targets of other classes that the bitmaps cannot rule out.
-
-        If `spanning`, only the nearest of each class, which counts as joined from then on.
-        """
-        limit = (1 - threshold) / (1 + threshold) + _ROUNDING
-        labels = self.label.copy()
-        for probe in np.flatnonzero(self.is_probe):
-            is_due = self.is_main | (self.node > self.node[probe])
-            targets = np.flatnonzero(self.is_target & is_due & (labels != labels[probe]))
-            if not len(targets):
-                continue
-            sizes, own_size = self.size[targets], self.size[probe]
-            differing = np.bitwise_count(self.bitmaps[targets] ^ self.bitmaps[probe]).sum(axis=1)
-            distances = np.maximum(differing, np.abs(sizes - own_size)) / (sizes + own_size)
-            near = np.flatnonzero(distances <= limit)
-            if not len(near):
-                continue
-            if spanning:
-                near = near[np.argsort(distances[near])]
-                joined, nearest = np.unique(labels[targets[near]], return_index=True)
-                near = near[nearest]
-                labels[np.isin(labels, joined)] = labels[probe]
-            yield probe, targets[near], distances[near]
-
-
 def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
 
@@ -290,38 +217,6 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(distinct.agg(F.min("bucket").alias("bucket")).drop("roster"), "bucket")
 
 
-def _share(shares: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), shares)
-
-
-def _tile(row: Column, column: Column, is_probe: Column, is_target: Column) -> Column:
-    tile = F.xxhash64("bucket", row.cast("long"), column.cast("long"))
-    return F.struct(tile.alias("tile"), is_probe.alias("is_probe"), is_target.alias("is_target"))
-
-
-def _best(proposals: DataFrame, *keys: Column) -> DataFrame:
+def _best(proposals: DataFrame, *keys: str) -> DataFrame:
     nearest = F.min(F.struct("distance", "left", "right", "left_node", "right_node"))
     return proposals.groupBy(*keys).agg(nearest.alias("best")).select("best.*")
-
-
-def _size_class(sizes: np.ndarray) -> np.ndarray:
-    """The exponent of the least power of two that is no smaller."""
-    return np.frexp(np.maximum(sizes, 1) - 1)[1].astype(np.int64)
-
-
-def _bitmaps(bags: Bags) -> pa.Array:
-    """For each bag a power of two of bits; every occurrence of a shingle flips one of them."""
-    sizes = bags.sizes()
-    widths = np.clip(_BITMAP_BITS_PER_SHINGLE << _size_class(sizes), *_BITMAP_BITS)
-    offsets, rows = offsets_of(widths), owners(sizes)
-    places = offsets[rows] + (bags.occurrences().view(np.int64) & (widths[rows] - 1))
-    parities = np.bincount(places, minlength=offsets[-1]).astype(np.uint8) & 1
-    return binary_array(np.packbits(parities), offsets // 8)
-
-
-def _folded(bitmaps: pa.Array) -> np.ndarray:
-    """Bitmaps as rows of words, the longer ones folded on to the width of the shortest."""
-    data, offsets = byte_view(bitmaps)
-    width = np.diff(offsets).min()
-    parts = data.view(np.uint64).reshape(-1, width // 8)
-    return np.bitwise_xor.reduceat(parts, offsets[:-1] // width)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from plumecast.llm import tiles
 from plumecast.llm.arrays import offsets_of
 from plumecast.llm.bagminhash import Bags, shingle_bags, signatures, weighted_jaccard
 from plumecast.llm.components import merge_components, no_labels
@@ -78,6 +79,7 @@ def test_classes_equal_brute_force_whatever_the_tiles(spark, tile_nodes):
         chain.append(edited(chain[-1], step, 2))
     texts = chain + [base] * 5 + [edited(base, n, n % 10) for n in range(120)]
     texts += [f"{passage} {prose(n, n % 40)}" for n in range(80)]
+    texts += [edited(prose("base", 250 - 2 * n), -n, n % 4) for n in range(1, 30)]
     texts += [prose("border", words) for words in (44, 54, 68, 69, 132, 133, 165, 166)]
     texts += [prose(("clean", n), 3 + n) for n in range(40)]
     rows = list(zip(random.Random(1).sample(range(-999, 999), len(texts)), texts))
@@ -85,6 +87,21 @@ def test_classes_equal_brute_force_whatever_the_tiles(spark, tile_nodes):
     assert dict(found.collect()) == brute_force_classes(rows)
 
 
+def test_a_crowd_that_is_alike_but_not_linked_is_not_compared_pair_by_pair(spark, monkeypatch):
+    base, placements, grid_tiles = prose("base", 200), [], tiles.grid_tiles
+
+    def counting(members, *plan):
+        tiled = grid_tiles(members, *plan)
+        placements.append(tiled.selectExpr("explode(tiles)").count() / members.count())
+        return tiled
+
+    monkeypatch.setattr(tiles, "grid_tiles", counting)
+    rows = [(n, edited(base, n, 8 if n % 2 else 1)) for n in range(2000)]
+    classes = dict(NearDuplicates(tile_nodes=16).classes(table(spark, rows)).collect())
+    assert {classes[n] for n in range(0, 2000, 2)} == {0} and len(set(classes.values())) > 950
+    assert max(placements) < 4
+
+
 def test_odd_rows(spark):
     long = prose("long", 150_000)
     rows = [(3, None), (4, ""), (5, " \n"), (6, "one two"), (6, "one two"), (6, "three")]
