@@ -20,9 +20,8 @@ from plumecast.session import heap_per_task_mb
 Result = TypeVar("Result")
 
 # MLlib shuffles a histogram for every tree node from every partition, however few rows it has.
-# Partitions therefore grow in size as well as in number, until they reach this many rows.
-MAX_PARTITION_ROWS = 2_000_000
-_PARTITION_SCALE_ROWS = 20_000
+# With this many rows in each, that is about a quarter of the work.
+PARTITION_ROWS = 65_536
 _MIN_PARTITIONS = 3
 
 
@@ -81,14 +80,16 @@ class ForecastModels:
         return rows.drop("_inputs").withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
 
 
-def _partition_count(row_count: int) -> int:
-    balanced = round(math.sqrt(row_count / _PARTITION_SCALE_ROWS))
-    return max(_MIN_PARTITIONS, balanced, math.ceil(row_count / MAX_PARTITION_ROWS))
+def partition_count(row_count: int) -> int:
+    return max(_MIN_PARTITIONS, math.ceil(row_count / PARTITION_ROWS))
 
 
 def _histogram_mb(spark: SparkSession) -> int:
-    """How much of the histograms one pass fills; a task holds several copies of that much."""
-    return min(max(heap_per_task_mb(spark) // 32, 8), 256)
+    """How much of the histograms one pass fills; a task holds several copies of that much.
+
+    More would save passes, but lose even more to cache misses.
+    """
+    return min(max(heap_per_task_mb(spark) // 32, 8), 24)
 
 
 def fit_models(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> ForecastModels:
@@ -99,7 +100,7 @@ def fit_models(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> F
 
     # Bootstrap samples depend on partitioning and order. Deriving both from the rows alone makes
     # a seed repeatable, and rows of similar AQI that follow one another visit the same nodes.
-    arranged = train.repartition(_partition_count(row_count), *READING_KEY).sortWithinPartitions(
+    arranged = train.repartition(partition_count(row_count), *READING_KEY).sortWithinPartitions(
         "aqi_rolling_mean_24h", *READING_KEY
     )
     assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="_inputs", handleInvalid="keep")

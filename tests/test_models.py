@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plumecast.jobs.forecast import ServingInputs, predict_stations, run_forecast
 from plumecast.jobs.training import compare_versions, train
 from plumecast.models.backtest import retrain_backtest
-from plumecast.models.forest import ForecastModels, ForestSettings, fit_models
+from plumecast.models.forest import ForecastModels, ForestSettings, fit_models, partition_count
 from plumecast.models.per_station import station_model_scores, station_predictions
 from plumecast.models.registry import ModelRegistry, Scores, load_models, save_models
 from plumecast.operators.evaluation import persistence_scores, station_scores
@@ -106,6 +106,10 @@ def test_a_seed_gives_the_same_models_however_the_rows_are_laid_out(training):
     assert_same_rows(again.predict(holdout), training.models.predict(holdout))
 
 
+def test_fit_tasks_grow_in_proportion_to_the_rows():
+    assert partition_count(10**9) == pytest.approx(100 * partition_count(10**7), rel=0.01)
+
+
 def test_predictions_are_null_without_an_input_or_a_model(training):
     predicted = training.models.predict(training.labelled).toPandas()
     for name in PREDICTIONS.values():
