@@ -36,7 +36,7 @@ def spread(payloads: DataFrame) -> DataFrame:
 class Landing:
     """A folder, or a single file, of landed records.
 
-    The first three columns of `schema` say which record it is, of which station and when. A record
+    The first three columns of `schema` say which record it is, whose, and of when. A record
     that lacks one of them is `unreadable`, and is left out everywhere else.
     """
 
