@@ -35,8 +35,10 @@ def merge_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame) -> DataFrame:
+    """Each pass jumps twice. If the second jump moves no node, the first has reached the roots."""
     while True:
-        jumped = materialize(with_label(parents, parents, "label", "ancestor"))
-        parents = jumped.select("node", F.col("ancestor").alias("label"))
-        if jumped.where("ancestor != label").isEmpty():
+        once = with_label(parents, parents, "label", "once")
+        jumped = materialize(with_label(once, parents, "once", "twice"))
+        parents = jumped.select("node", F.col("twice").alias("label"))
+        if jumped.where("once != twice").isEmpty():
             return parents

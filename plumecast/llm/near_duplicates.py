@@ -4,8 +4,8 @@ Equal texts are reduced to one *node* first. Nodes that agree in a band of their
 *bucket*. Listing a bucket's pairs would be quadratic, and a class needs only a spanning tree, so
 links are sought in three passes, each on what the passes before it left open:
 
-1. Buckets are salted into small blocks, and every class gets its most promising partner. This is
-   linear, and is repeated until it has joined nearly all of a large group of copies.
+1. Each node's largest buckets are salted into small blocks, and every class gets its best partner.
+   This is linear, and is repeated until it has joined nearly all of a large group of copies.
 2. The nodes that might still link two classes meet their whole bucket, in tiles of bounded size.
    A tile proposes a spanning forest.
 3. If a proposal failed, the pairs for which it stood in are proposed as well.
@@ -114,11 +114,13 @@ class NearDuplicates:
             if grids.where(grids.rows > _FEW_ROWS).isEmpty() or checked.where("linked").isEmpty():
                 break
 
-        tiled = tiles.grid_tiles(labelled, grids, self.tile_nodes)
-        if not link(tiled, one_per=["left", "right"]).where("NOT linked").isEmpty():
-            grids = tiles.plan_grids(labelled, self.tile_nodes)
-            tiled = tiles.grid_tiles(labelled, grids, self.tile_nodes)
-            link(tiled, one_per=["left_node", "right_node"], spanning=False)
+        tiled = materialize(tiles.grid_tiles(labelled, grids, self.tile_nodes))
+        failed = link(tiled, one_per=["left", "right"]).where("NOT linked")
+        if not failed.isEmpty():
+            # A forest falls apart only at failed proposals, so each part holds an end of one.
+            ends = failed.select(F.explode(F.array("left", "right")).alias("label"))
+            tiled, ends = (with_label(rows, labels, "label", "label") for rows in (tiled, ends))
+            link(tiled.join(ends, "label", "semi"), ["left_node", "right_node"], spanning=False)
         return labels
 
     def _nodes(self, texts: DataFrame) -> DataFrame:
@@ -162,22 +164,27 @@ class NearDuplicates:
         """
         crowd = members.where(F.col("members") > self.tile_nodes).select("node").distinct()
         crowd = suspects.select("node", "size", "text").join(crowd, "node", "left_semi")
-        shingles = crowd.mapInArrow(self._list_shingles, "node long, shingle long, count long")
-        holders = shingles.groupBy("shingle").agg(
-            F.min("node").alias("node"), F.max("node").alias("last"), F.sum("count").alias("count")
+        alone = (
+            crowd.mapInArrow(self._list_shingles, "shingle long, nodes long, node long, count long")
+            .groupBy("shingle")
+            .agg(*map(F.expr, ("sum(nodes) nodes", "max(node) node", "max(count) count")))
+            .where("nodes = 1")
+            .groupBy("node")
+            .agg(F.sum("count").alias("alone"))
         )
-        alone = holders.where("node = last").groupBy("node").agg(F.sum("count").alias("alone"))
         overlap = F.col("size") - F.zeroifnull("alone")
         reach = overlap / (self.threshold - tiles.ROUNDING) + overlap - F.col("size")
         sized = crowd.join(alone, "node", "left")
         return materialize(sized.select("node", "size", reach.alias("reach")))
 
     def _list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
+        """Each batch's shingles with the number of `nodes` that have them, and one of those."""
+        for batch in slices(batches, "text", 16 * _SLICE_BYTES):
             bags = shingle_bags(batch["text"], self.shingle_words)
-            nodes = batch["node"].take(owners(np.diff(bags.offsets)))
-            shingles = bags.elements.view(np.int64)
-            yield pa.record_batch({"node": nodes, "shingle": shingles, "count": bags.counts})
+            hashes, firsts, nodes = np.unique(bags.elements, return_index=True, return_counts=True)
+            node = batch["node"].take(owners(np.diff(bags.offsets))[firsts])
+            columns = [hashes.view(np.int64), nodes, node, bags.counts[firsts]]
+            yield pa.record_batch(columns, ["shingle", "nodes", "node", "count"])
 
     def _proposals(self, tiled: DataFrame, suspects: DataFrame, spanning: bool) -> DataFrame:
         propose = partial(tiles.propose_links, threshold=self.threshold, spanning=spanning)

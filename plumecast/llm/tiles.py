@@ -28,6 +28,7 @@ from plumecast.llm.corpus import materialize
 PROPOSAL_COLUMNS = "left long, right long, left_node long, right_node long, distance double"
 ROUNDING = 1e-9
 
+_BLOCKS_PER_NODE = 4
 _BITS_PER_SHINGLE = 4
 _BITMAP_BITS = (2**9, 2**19)
 
@@ -48,9 +49,11 @@ def parity_bitmaps(bags: Bags) -> pa.Array:
 
 
 def salted_blocks(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """Each member of a bucket in one tile, where it meets about `tile_nodes` of the others."""
+    """Each node in one tile of each of its largest buckets, among about `tile_nodes` others."""
+    by_size = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
+    ranked = members.withColumn("place", F.row_number().over(by_size))
     block = _share(F.ceil(F.col("members") / tile_nodes))
-    return members.select(
+    return ranked.where(F.col("place") <= _BLOCKS_PER_NODE).select(
         "node",
         "label",
         F.lit(False).alias("is_passive"),
@@ -65,17 +68,16 @@ def with_roles(members: DataFrame, reaches: DataFrame, tile_nodes: int) -> DataF
     node of a link reaches its own size, and the `tile_nodes` smallest such nodes are short. A node
     that reaches no further than these is aloof: each of its links has a short node at one end.
     """
-    crowded = members.where(F.col("members") > tile_nodes).join(reaches, "node")
-    size, reach = F.col("size"), F.col("reach")
+    members = members.join(reaches, "node", "left")
+    size, reach = F.col("size"), F.when(F.col("members") > tile_nodes, F.col("reach"))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(size)).alias("place")
-    ranked = crowded.where(reach >= size).select("bucket", size.alias("border"), place)
+    ranked = members.where(reach >= size).select("bucket", size.alias("border"), place)
     borders = materialize(ranked.where(F.col("place") == tile_nodes))
     border = F.coalesce("border", F.lit(float("inf")))
     roles = {"short": (reach >= size) & (size < border), "aloof": reach < F.least(size, border)}
-    marked = crowded.join(borders, "bucket", "left").withColumns(roles)
-    plain = members.where(F.col("members") <= tile_nodes)
-    plain = plain.withColumns(dict.fromkeys(roles, F.lit(False)))
-    return materialize(plain.unionByName(marked.select(*plain.columns)))
+    marks = (role.eqNullSafe(True).alias(name) for name, role in roles.items())
+    bordered = members.join(borders, "bucket", "left")
+    return materialize(bordered.select("bucket", "node", "members", *marks))
 
 
 def plan_grids(members: DataFrame, tile_nodes: int) -> DataFrame:
