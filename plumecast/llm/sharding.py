@@ -16,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.llm.arrays import run_offsets
-from plumecast.llm.corpus import packed_row, row_hash, unpack
+from plumecast.llm.arrays import owners, run_offsets
+from plumecast.llm.corpus import materialize, packed_row, row_hash, unpack
 from plumecast.session import ship_package
 
+# Chance alone gives no partition twice the mean and so many rows more.
+_SLACK_ROWS = 64
+
 
 def draw_without_replacement(
     generator: np.random.Generator, colours: np.ndarray, count: int
@@ -63,12 +66,17 @@ class CommunicationMatrix:
         return room
 
     def cells(self, partitions: pa.Array, positions: pa.Array) -> pa.Array:
-        """The cell for the row at each position of a permuted partition."""
+        """The cell for the row at each position of a partition, once that is permuted.
+
+        The permutation is one of positions, so equal rows go their separate ways too.
+        """
         partitions, positions = partitions.to_numpy(), positions.to_numpy()
         cells = np.empty(len(partitions), np.int64)
         for start, end in pairwise(run_offsets(partitions)):
-            borders = np.cumsum(self.row(partitions[start]))
-            cells[start:end] = np.searchsorted(borders, positions[start:end], "right")
+            partition = partitions[start]
+            generator = np.random.default_rng([self.seed, partition, partition + 1])
+            destinations = generator.permutation(owners(self.row(partition)))
+            cells[start:end] = destinations[positions[start:end]]
         return pa.array(cells)
 
 
@@ -81,18 +89,16 @@ def shuffle_into_shards(
     result depends on the rows and `seed`, not on their order or partitioning. `rows` is read three
     times and must give the same ids each time.
 
-    Repeated rows, and rows with equal or null ids, each get a slot of their own. Other columns may
-    hold anything; those named `shard` or `slot` are replaced. No rows give no rows.
+    Repeated rows, and rows with equal or null ids, each get an independent slot of their own,
+    however many they are. Other columns may hold anything; those named `shard` or `slot` are
+    replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     ship_package(rows.sparkSession)
     total = rows.count()
     partitions = max(1, isqrt(total))
-    partition = F.pmod(F.xxhash64(id_column, F.lit(seed)), F.lit(partitions)).alias("partition")
-    partition_sizes = np.zeros(partitions, np.int64)
-    for number, size in rows.groupBy(partition).count().collect():
-        partition_sizes[number] = size
+    dealt, partition_sizes = deal_into_partitions(rows, partitions, seed, id_column)
 
     # Cells belong to the shards in turn, so the longer cells spread evenly over the shards.
     cells = shards * -(-partitions // shards)
@@ -101,8 +107,7 @@ def shuffle_into_shards(
     cell_of = F.arrow_udf(CommunicationMatrix(partition_sizes, cell_sizes, seed).cells, "long")
 
     placed = (
-        rows.select(packed_row(), partition)
-        .withColumn("position", _permuted("partition", seed, row_hash()))
+        dealt.withColumn("position", _permuted("partition", seed, row_hash()))
         .withColumn("cell", cell_of("partition", "position"))
         .withColumn("place", _permuted("cell", seed, F.col("partition"), F.col("position")))
     )
@@ -113,6 +118,47 @@ def shuffle_into_shards(
     return unpack(placed, shard=shard.cast("int"), slot=slot)
 
 
+def deal_into_partitions(
+    rows: DataFrame, partitions: int, seed: int, id_column: str
+) -> tuple[DataFrame, np.ndarray]:
+    """Each packed `row` with its `partition`, and the partitions' sizes, which are near equal.
+
+    Rows are dealt by their ids. Where many share one, they are dealt again, each on its own.
+    """
+
+    def partition(*keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(partitions)).alias("partition")
+
+    dealt = rows.select(packed_row(), partition(id_column))
+    sizes = _sizes(dealt, partitions)
+    crowded = np.flatnonzero(sizes > 2 * sizes.mean() + _SLACK_ROWS)
+    if not len(crowded):
+        return dealt, sizes
+    is_crowded = F.col("partition").isin(crowded.tolist())
+    copies = _numbered_copies(dealt.where(is_crowded), partitions)
+    spread = copies.select("row", partition("content", "copy"))
+    sizes[crowded] = 0
+    return dealt.where(~is_crowded).unionByName(spread), sizes + _sizes(spread, partitions)
+
+
+def _sizes(dealt: DataFrame, partitions: int) -> np.ndarray:
+    sizes = np.zeros(partitions, np.int64)
+    for number, size in dealt.groupBy("partition").count().collect():
+        sizes[number] = size
+    return sizes
+
+
+def _numbered_copies(rows: DataFrame, salts: int) -> DataFrame:
+    """Give the rows of each `content` a `copy` number from 1, without bringing them together."""
+    ticket, group = F.monotonically_increasing_id().alias("ticket"), ["content", "salt"]
+    ticketed = materialize(rows.select("row", row_hash().alias("content"), ticket))
+    salted = ticketed.withColumn("salt", F.pmod(F.xxhash64("ticket"), F.lit(salts)))
+    so_far = F.sum("count").over(Window.partitionBy("content").orderBy("salt"))
+    earlier = salted.groupBy(*group).count().withColumn("earlier", so_far - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("ticket"))
+    return salted.join(earlier, group).withColumn("copy", F.col("earlier") + place)
+
+
 def _permuted(group: str, seed: int, *keys: Column) -> Column:
     order = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), *keys), *keys)
     return F.row_number().over(order) - 1

@@ -6,6 +6,7 @@ import pytest
 
 from plumecast.llm.sharding import (
     CommunicationMatrix,
+    deal_into_partitions,
     draw_without_replacement,
     shuffle_into_shards,
     write_shards,
@@ -53,6 +54,28 @@ def test_the_shuffle_is_uniform_and_depends_on_the_seed_alone(spark):
     assert 60 < ((counts - counts.mean()) ** 2 / counts.mean()).sum() < 140
 
 
+def test_equal_rows_land_as_far_apart_as_any_others(spark):
+    twice = spark.range(8000).selectExpr("id DIV 2 AS doc_id")
+    places = np.array(sorted(shuffle_into_shards(twice, 8).collect()))
+    apart = np.abs(places[::2] - places[1::2])
+    assert (apart[:, 1] == 0).mean() == pytest.approx(1 / 8, abs=0.02)
+    assert apart[:, 2].mean() == pytest.approx(1000 / 3, rel=0.05)
+
+
+def test_crowds_of_one_id_are_spread_and_the_layout_still_has_no_effect(spark):
+    given = [(7, "copy")] * 1200 + [(key, str(n)) for n in range(1200) for key in (n, None)]
+    documents = with_clashes(table(spark, given))
+    first, again = (
+        shuffle_into_shards(rows, 8).select("doc_id", "text", "shard", "slot").collect()
+        for rows in (documents, documents.repartition(3))
+    )
+    _, sizes = deal_into_partitions(documents, 60, 0, "doc_id")
+    assert sizes.max() < 2 * sizes.mean()
+    assert set(first) == set(again)
+    assert Counter(row[:2] for row in first) == Counter(given)
+    assert_exact_shards(first, 8)
+
+
 def test_odd_rows_each_get_a_slot_and_keep_their_columns(spark):
     given = [(1, "a")] * 5 + [(1, "b"), (None, None), (None, ""), (2, "long " * 400_000)]
     documents = with_clashes(table(spark, given)).selectExpr("*", "'old' AS SLOT")
