@@ -9,7 +9,7 @@ source is left to land.
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from random import Random
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ from plumecast.llm.corpus import (
     one_row_each,
     packed_row,
     row_hash,
+    shuffle_width,
     text_or_empty,
     unpack,
 )
@@ -46,8 +47,7 @@ def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def rotating_weights(weights: Sequence[float]) -> Column:
     """Weights dealt in turn to the sources in code point order, the null source last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.array(*map(F.lit, weights))[turn % len(weights)]
+    return F.array(*map(F.lit, weights))[F.col("source_rank") % len(weights)]
 
 
 def source_targets(
@@ -57,10 +57,11 @@ def source_targets(
 
     The sources share `budget` times their total size by `weight`. A target stops at `max_repeats`
     times the source's size, and the excess is shared again until no target is above its limit.
-    A null or negative weight counts as 0, and such a source gives nothing.
+    A null or negative weight counts as 0, and such a source gives nothing. `weight` may also read
+    `source_rank`, which counts the sources from 0 in code point order, the null source last.
     """
     weight = F.greatest(weight.cast("double"), F.lit(0.0))
-    sources = materialize(sources.withColumn("weight", weight))
+    sources = materialize(_ranked(sources).withColumn("weight", weight).drop("source_rank"))
     limit = F.col("source_size") * float(max_repeats)
     per_weight = 0.0
     while True:
@@ -110,6 +111,18 @@ def mix_documents(
     return unpack(one_row_each(rows, _UNIT, row_hash()).select("row", repeats))
 
 
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Sources may be as many as there are web hosts, so they are numbered range by range."""
+    order = F.asc_nulls_last("source")
+    in_ranges = sources.repartitionByRange(shuffle_width(sources.sparkSession), order)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1
+    rank = F.lit(list(starts))[F.col("_range")] + place
+    return ranges.withColumn("source_rank", rank).drop("_range")
+
+
 def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
