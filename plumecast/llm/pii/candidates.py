@@ -173,13 +173,14 @@ def propose_spans(documents: DataFrame) -> DataFrame:
     """All candidates: the document's identity, `kind`, `start`, `end`, `is_base` and `FEATURES`.
 
     Positions count code points, and `end` is exclusive. A document without candidates has one row
-    with a null `kind`. Only the matches and their surroundings are shuffled, by document.
+    with a null `kind`. Only the matches and their surroundings are shuffled, and those of repeated
+    rows are reduced on the map side.
     """
     running = Window.partitionBy(*IDENTITY, "generator").orderBy("number")
     matches = (
         _matches(documents)
-        .repartition(*IDENTITY)
         .distinct()
+        .repartition(*IDENTITY)
         .withColumn("end", F.sum(F.col("skipped") + F.length("value")).over(running))
         .withColumn("is_checked", _by_generator(lambda entry: entry.check(F.col("value"))))
     )

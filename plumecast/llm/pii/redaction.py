@@ -7,6 +7,10 @@ from plumecast.llm.corpus import IDENTITY, id_of, identity, packed_row, unpack
 from plumecast.llm.pii.candidates import KINDS, propose_spans
 from plumecast.llm.pii.model import SpanModel
 
+# A part of UTF-8 text is found by counting from its start, but one of UTF-32 by its offset.
+_WIDE, _POINT_BYTES = "UTF-32", 4
+_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+
 
 def find_spans(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Each `doc_id` with the `spans` of personal data in its whole text, by start and then kind.
@@ -25,22 +29,29 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Every row, with each span in its `text` replaced by its kind, as in `[EMAIL]`.
 
     Overlapping spans are replaced together, by the first one's kind. A null text stays null, and
-    repeated rows and other columns stay as they are.
+    repeated rows and other columns stay as they are. The cost is linear in the text.
     """
     found = _spans_by_document(documents, model).where(F.size("spans") > 0)
     rows = documents.select(packed_row(), *identity()).join(found, IDENTITY, "left")
     text = F.col("row.text")
-
-    def up_to(cut: Column) -> Column:
-        gap = text.substr(cut["covered"] + 1, cut["start"] - cut["covered"])
-        return F.concat(gap, F.lit("["), F.upper(cut["kind"]), F.lit("]"))
-
+    # As the argument of a function over an array of one, the text is encoded once for all cuts.
+    wide = F.when(F.isnotnull("cuts"), F.array(F.encode(text, _WIDE)))
     rest = text.substr(F.array_max("spans.end").cast("int") + 1, F.length(text))
-    redacted = F.concat(F.array_join(F.transform("cuts", up_to), ""), rest)
+    redacted = F.concat(F.transform(wide, _up_to_last_cut)[0], rest)
     row = F.col("row").withField("text", F.coalesce(redacted, text))
     return unpack(rows.select(row.alias("row")))
 
 
+def _up_to_last_cut(wide: Column) -> Column:
+    def up_to(cut: Column) -> Column:
+        start, end = _POINT_BYTES * cut["covered"], _POINT_BYTES * cut["start"]
+        # The decoder drops one leading mark, which must not be the text's own.
+        gap = F.concat(F.lit(_BYTE_ORDER_MARK), wide.substr(start + 1, end - start))
+        return F.concat(F.decode(gap, _WIDE), F.lit("["), F.upper(cut["kind"]), F.lit("]"))
+
+    return F.array_join(F.transform("cuts", up_to), "")
+
+
 def _spans_by_document(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Also gives `cuts`: the spans that start a replacement, and how far earlier ones `covered`."""
     is_taken = F.col("is_base") | model.accepts(F.col("kind"), F.col("probability"))
