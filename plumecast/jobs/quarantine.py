@@ -1,6 +1,6 @@
 """Validation of landed payloads. The unusable ones are kept aside with their text and a reason."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +22,30 @@ _CHECKS = {"current": check_current, "history": check_history, "weather": check_
 
 
 def run_quarantine(spark: SparkSession, feeds: Feeds, folder: str) -> DataFrame:
-    """Check every payload of all feeds; return the quarantine table in `folder` as read back.
+    """Check what has landed since the last run; return the whole quarantine table in `folder`.
 
     A landed record that lacks its id, station or time has the reason `unreadable`. Its whole text
     is kept as the payload, under an id made from that text.
     """
-    table, rejected = KeyedTable.get_or_create(spark, folder, _QUARANTINE), []
+    table = KeyedTable.get_or_create(spark, folder, _QUARANTINE)
+    for feed, landing in feeds._asdict().items():
+        set_aside = partial(_set_aside, table, feed)
+        landing.process_new(spark, f"{table.path}/{feed}", set_aside, with_unreadable=True)
+    return table.read()
+
+
+def _set_aside(table: KeyedTable, feed: str, records: DataFrame) -> None:
     as_payload = {
-        "payload_id": F.xxhash64("record"),
-        "payload": F.col("record"),
+        "payload_id": F.xxhash64("unreadable"),
+        "payload": F.col("unreadable"),
         "reason": F.lit("unreadable"),
     }
-    for feed, landing in feeds._asdict().items():
-        unusable = _CHECKS[feed](landing.read(spark)).where(F.isnotnull("reason"))
-        for rows in (unusable, landing.unreadable(spark).withColumns(as_payload)):
-            rejected.append(rows.withColumn("feed", F.lit(feed)).to(table.schema))
-    table.upsert(reduce(DataFrame.unionByName, rejected).distinct())
-    return table.read()
+    checked = _CHECKS[feed](records.where(F.isnull("unreadable")).drop("unreadable"))
+    unusable, unreadable = (
+        rows.withColumn("feed", F.lit(feed)).to(table.schema)
+        for rows in (
+            checked.where(F.isnotnull("reason")),
+            records.where(F.isnotnull("unreadable")).withColumns(as_payload),
+        )
+    )
+    table.upsert(unusable.unionByName(unreadable).distinct())

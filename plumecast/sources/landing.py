@@ -37,7 +37,7 @@ class Landing:
     """A folder, or a single file, of landed records.
 
     The first three columns of `schema` say which record it is, whose, and of when. A record
-    that lacks one of them is `unreadable`, and is left out everywhere else.
+    that lacks one of them is unreadable, and is left out unless it is asked for.
     """
 
     path: str
@@ -49,33 +49,32 @@ class Landing:
         records = spark.read.load(self.path, self.file_format, self.schema)
         return spread(records.where(_is_readable(records)))
 
-    def unreadable(self, spark: SparkSession) -> DataFrame:
-        """The other records, with what could be read of them and their whole text as `record`."""
-        if self.file_format == "json":
-            lines = spark.read.text(self.path).toDF("record").where(F.col("record").rlike(r"\S"))
-            parsed = lines.select(F.from_json("record", self.schema).alias("fields"), "record")
-            records = parsed.select("fields.*", "record")
-        else:
-            records = spark.read.load(self.path, self.file_format, self.schema)
-            records = records.withColumn("record", F.to_json(F.struct("*"), {"timeZone": "UTC"}))
-        return records.where(~_is_readable(records))
-
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The records as a stream, oldest file first."""
-        allow_repeated_keys(spark)
-        path = self.path
-        if Location(spark, path).is_file():
-            # A file stream takes a folder or a pattern, so one file is named by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = folder + slash + "{" + name + "}"
-        options = {"maxFileAge": _FOREVER}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = files_per_batch
-        records = spark.readStream.load(path, self.file_format, self.schema, **options)
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        records = self._files(spark, self.file_format, self.schema, **options)
         return records.where(_is_readable(records))
 
+    def stream_with_unreadable(self, spark: SparkSession) -> DataFrame:
+        """All records as a stream. An unreadable one has its whole text as `unreadable`."""
+        if self.file_format == "json":
+            lines = self._files(spark, "text", "value string").where(F.col("value").rlike(r"\S"))
+            records = lines.select(F.from_json("value", self.schema).alias("fields"), "value")
+        else:
+            fields = F.struct("*")
+            records = self._files(spark, self.file_format, self.schema).select(
+                fields.alias("fields"), F.to_json(fields, {"timeZone": "UTC"}).alias("value")
+            )
+        records = records.select("fields.*", "value")
+        text = F.when(~_is_readable(records), F.col("value"))
+        return records.withColumn("unreadable", text).drop("value")
+
     def process_new(
-        self, spark: SparkSession, folder: str, process: Callable[[DataFrame], None]
+        self,
+        spark: SparkSession,
+        folder: str,
+        process: Callable[[DataFrame], None],
+        with_unreadable: bool = False,
     ) -> None:
         """Hand `process` the records of the files that no call with this `folder` has finished.
 
@@ -91,9 +90,9 @@ class Landing:
                 raise
 
         source = uuid.uuid5(uuid.NAMESPACE_URL, Location(spark, self.path).qualified())
+        stream = self.stream_with_unreadable(spark) if with_unreadable else self.stream(spark)
         query = (
-            self.stream(spark)
-            .writeStream.foreachBatch(process_batch)
+            stream.writeStream.foreachBatch(process_batch)
             .trigger(availableNow=True)
             .start(checkpointLocation=f"{folder}/progress/{source}")
         )
@@ -105,6 +104,15 @@ class Landing:
         if failures:
             raise failures[0]
 
+    def _files(self, spark: SparkSession, file_format: str, schema: str, **options) -> DataFrame:
+        allow_repeated_keys(spark)
+        path = self.path
+        if Location(spark, path).is_file():
+            # A file stream takes a folder or a pattern, so one file is named by a pattern.
+            folder, slash, name = path.rpartition("/")
+            path = folder + slash + "{" + name + "}"
+        return spark.readStream.load(path, file_format, schema, maxFileAge=_FOREVER, **options)
+
 
 def _is_readable(records: DataFrame) -> Column:
     return all_present(records.columns[:3])

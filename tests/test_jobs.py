@@ -180,6 +180,22 @@ def test_quarantine_keeps_each_rejected_text_once(spark, tmp_path):
         ]
 
 
+def test_quarantine_checks_each_file_once_and_resumes_after_a_stop(
+    spark, tmp_path, parsed_ids, crash
+):
+    # Made-up bodies that are cut off.
+    feeds, aside = Feeds(*[land(tmp_path / "in", [payload(1, "{")])] * 3), str(tmp_path / "aside")
+    run_quarantine(spark, feeds, aside)
+    parsed_ids.clear()
+    land(tmp_path / "in", [payload(2, "[")])
+    crash(aside)
+    with pytest.raises(OSError):
+        run_quarantine(spark, feeds, aside)
+    kept = run_quarantine(spark, feeds, aside)
+    assert sorted(row.payload_id for row in kept.collect()) == [1, 1, 1, 2, 2, 2]
+    assert set(parsed_ids) == {2}
+
+
 def test_unreadable_landed_lines_are_set_aside_whole(spark, tmp_path):
     # Made-up records: one cut off, one without its station, one that is no JSON at all.
     lines = ['{"payload_id": 2, "cut', '{"payload_id": 3, "fetched_at": "2026-10-28"}', "~"]
