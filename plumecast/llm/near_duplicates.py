@@ -7,7 +7,7 @@ links are sought in three passes, each on what the passes before it left open:
 1. Each node's largest buckets are salted into small blocks, and every class gets its best partner.
    This is linear, and is repeated until it has joined nearly all of a large group of copies.
 2. The nodes that might still link two classes meet their whole bucket, in tiles of bounded size.
-   A tile proposes a spanning forest.
+   Buckets around the same class may be met as one. A tile proposes a spanning forest.
 3. If a proposal failed, the pairs for which it stood in are proposed as well.
 
 Every proposal is verified on the texts.
@@ -54,7 +54,7 @@ class NearDuplicates:
 
     With the default bands, a pair right at 0.8 shares no bucket 5 times in a million, and a pair
     at 0.85 six times in a billion. Nothing else loses links. `tile_nodes` bounds the work and the
-    memory of one comparison and has no effect on the result.
+    memory of one comparison, and no value of it loses a link between texts that share a bucket.
     """
 
     shingle_words: int = 5

@@ -99,8 +99,9 @@ def plan_grids(members: DataFrame, tile_nodes: int) -> DataFrame:
 
 def grid_tiles(members: DataFrame, grids: DataFrame, tile_nodes: int) -> DataFrame:
     """Each member with the tiles of its column and, unless it is passive, those of its row."""
-    rows, columns = F.col("rows"), F.ceil(F.col("members") / tile_nodes)
     is_passive = F.col("aloof") | ~F.col("short") & (F.col("label") == F.col("largest"))
+    placed = _pooled(members.join(grids, "bucket").withColumn("is_passive", is_passive), tile_nodes)
+    rows, columns, is_passive = F.col("rows"), _columns(tile_nodes), F.col("is_passive")
     own_row, own_column = F.when(is_passive, -1).otherwise(_share(rows)), _share(columns)
     as_target = F.transform(
         F.sequence(F.lit(0), rows - 1),
@@ -111,8 +112,39 @@ def grid_tiles(members: DataFrame, grids: DataFrame, tile_nodes: int) -> DataFra
         lambda column: _tile(own_row, column, F.lit(True), F.lit(False)),
     )
     tiles = F.when(is_passive, as_target).otherwise(F.concat(as_target, as_probe))
-    placed = members.join(grids, "bucket")
-    return placed.select("node", "label", is_passive.alias("is_passive"), tiles.alias("tiles"))
+    return placed.select("node", "label", "is_passive", tiles.alias("tiles"))
+
+
+def _pooled(placed: DataFrame, tile_nodes: int) -> DataFrame:
+    """Let the buckets around one class share a grid, if that places fewer nodes in tiles.
+
+    A large group of near copies fills a bucket in every band, each with much the same nodes. In
+    their shared grid a node stands once, and is passive only if it is so in all of them. So every
+    pair that one of the buckets would compare still meets. Only crowded buckets know who is aloof,
+    so they are pooled apart from the others.
+    """
+    placed = materialize(placed.withColumn("is_crowded", F.col("members") > tile_nodes))
+    pool, rows, other_columns = ["largest", "is_crowded"], F.col("rows"), _columns(tile_nodes) - 1
+    nodes = materialize(
+        placed.groupBy(*pool, "node", "label").agg(
+            F.min("bucket").alias("bucket"),
+            F.bool_and("is_passive").alias("is_passive"),
+            F.sum(rows + F.when(~F.col("is_passive"), other_columns).otherwise(0)).alias("apart"),
+        )
+    )
+    active = F.count_if(~F.col("is_passive"))
+    pools = nodes.groupBy(*pool).agg(
+        F.min("bucket").alias("bucket"),
+        F.count("*").alias("members"),
+        active.alias("active"),
+        F.ceil(active / tile_nodes).alias("rows"),
+        F.sum("apart").alias("apart"),
+    )
+    together = F.col("members") * rows + F.col("active") * other_columns
+    pools = materialize(pools.where(together < F.col("apart")))
+    kept = ["bucket", "members", "rows", "node", "label", "is_passive"]
+    shared = nodes.drop("bucket").join(pools, pool).select(*kept)
+    return placed.join(pools, pool, "left_anti").select(*kept).unionByName(shared)
 
 
 def propose_links(
@@ -180,6 +212,10 @@ class _Tile:
             yield probe, targets[near], distances[near]
 
 
+def _columns(tile_nodes: int) -> Column:
+    return F.ceil(F.col("members") / tile_nodes)
+
+
 def _share(shares: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), shares)
 

@@ -102,6 +102,23 @@ def test_a_crowd_that_is_alike_but_not_linked_is_not_compared_pair_by_pair(spark
     assert max(placements) < 4
 
 
+def test_a_group_that_crowds_every_band_is_tiled_once_and_keeps_its_pairs(spark):
+    # Nodes below 100 are one class. Each bucket lacks some of them, and some of five outsiders.
+    rosters = [[n for n in range(105) if (n + bucket) % 5] for bucket in range(40)]
+    rows = [
+        (bucket, node, len(roster), False, False, node if node >= 100 else 0)
+        for bucket, roster in enumerate(rosters)
+        for node in roster
+    ]
+    members = spark.createDataFrame(rows, ["bucket", "node", "members", "short", "aloof", "label"])
+    tiled = tiles.grid_tiles(members, tiles.plan_grids(members, 16), 16)
+    placed = tiled.selectExpr("node", "inline(tiles)").toPandas()
+    met = placed[placed.is_probe].merge(placed[placed.is_target], on="tile")
+    due = {(a, b) for roster in rosters for a in roster if a >= 100 for b in roster}
+    assert due <= set(zip(met.node_x, met.node_y))
+    assert len(placed) < 2 * 105
+
+
 def test_odd_rows(spark):
     long = prose("long", 150_000)
     rows = [(3, None), (4, ""), (5, " \n"), (6, "one two"), (6, "one two"), (6, "three")]
