@@ -82,3 +82,21 @@ def test_a_frequent_value_does_not_use_up_the_bins():
 def test_a_row_without_an_input_is_refused(examples):
     with pytest.raises(Exception, match="must not be null"):
         fit_models(examples.withColumn("co", F.when(F.col("epoch_s") > 0, 1.0)), SETTINGS)
+
+
+@pytest.mark.parametrize(
+    ("bins", "node_count", "passes"), [(32, 1, 13), (32, 4, 13), (16, 1, 13), (300, 256, 25)]
+)
+def test_large_nodes_count_two_inputs_in_a_pass(monkeypatch, bins, node_count, passes):
+    rng = np.random.default_rng(2)
+    codes = rng.integers(bins, size=(25, 20_000)).astype(np.min_scalar_type(bins - 1))
+    rows, nodes = np.arange(0, 20_000, 2), rng.integers(node_count, size=10_000, dtype=np.uint8)
+    values = rng.integers(1, 9, 10_000) * (1 + 1j * rng.integers(2**24, size=10_000))
+    found, expected = np.ones((2, 25, node_count, bins), complex)
+    np.add.at(expected, (np.arange(25)[:, None], nodes, codes[:, rows]), np.tile(values, (25, 1)))
+
+    picks, pick = [], histograms.pick
+    monkeypatch.setattr(histograms, "pick", lambda *given: picks.append(1) or pick(*given))
+    histograms.count_rows(found, codes, histograms.paired_codes(codes, bins), rows, nodes, values)
+    np.testing.assert_array_equal(found, expected)
+    assert len(picks) == passes
