@@ -100,3 +100,27 @@ def test_large_nodes_count_two_inputs_in_a_pass(monkeypatch, bins, node_count, p
     histograms.count_rows(found, codes, histograms.paired_codes(codes, bins), rows, nodes, values)
     np.testing.assert_array_equal(found, expected)
     assert len(picks) == passes
+
+
+def test_deep_trees_need_no_set_of_rows_for_each_node(monkeypatch):
+    rng = np.random.default_rng(3)
+    codes = rng.integers(32, size=(25, 5_000), dtype=np.uint8)
+    # Equal labels end some branches early, so that there are leaves at many depths.
+    labels = codes[1:9].sum(0, dtype=np.uint32) // 16 * (codes[0] > 3)
+    hashes = rng.integers(2**64, size=5_000, dtype=np.uint64)
+    block = {"hash": hashes, "codes": codes, TARGETS[1]: labels}
+
+    def grow():
+        levels, splits = [], []
+        for _ in range(12):
+            counted = growing._count_partition([([0], block)], {(0, 1): levels}, 32, 42)
+            splits = list(growing._split_trees([*counted, *splits], is_last=False))
+            levels += [level for _, (level, _) in splits]
+        return levels
+
+    sizes, members = [], histograms._members
+    monkeypatch.setattr(histograms, "_members", lambda s: sizes.append(len(s)) or members(s))
+    found = grow()
+    assert max(sizes) <= 64 < max(len(level.parents) for level in found)
+    monkeypatch.setattr(histograms, "_SET_LEVELS", 12)
+    np.testing.assert_equal(found, grow())
