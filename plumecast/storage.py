@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Location:
     """A path on any file system that Spark can reach. Data files are left to Spark itself."""
@@ -130,8 +132,14 @@ def pin_columns(frame: DataFrame) -> DataFrame:
     """`pin` for a wide frame that is read often. It is kept until the application ends.
 
     As Parquet it takes a fraction of a checkpoint's space, and a pass reads only its own columns.
+    Spark drops the shuffles that led to it at once, not at some later garbage collection.
     """
     spark = frame.sparkSession
     path = f"{working_folder(spark)}/rows"
-    frame.write.parquet(path, compression="zstd")
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
