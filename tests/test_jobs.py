@@ -5,7 +5,7 @@ import random
 import pytest
 
 from plumecast.functions.aqi import GAPPED_SCALE
-from plumecast.jobs import backfill, materialize
+from plumecast.jobs import backfill, materialize, training_table
 from plumecast.jobs.hourly import run_hourly_ingest
 from plumecast.jobs.quarantine import run_quarantine
 from plumecast.jobs.run_log import RunLog
@@ -254,3 +254,25 @@ def test_updating_the_tail_of_long_histories_equals_a_rebuild(spark, tmp_path):
         features.load(frame(spark, rows, FEATURE_SCHEMA))
         run_training_table(features, weather, folder)
         assert_same_rows(KeyedTable(spark, folder).read(), training_set(features.read(), weather))
+
+
+def test_an_update_compares_whole_rows_only_where_digests_differ(spark, tmp_path, monkeypatch):
+    keys = [(station, index) for station in (1, 2) for index in range(170)]
+    weather = frame(spark, (weather_hour(s, hour(i)) for s, i in keys), HOURLY_WEATHER_SCHEMA)
+    stored = [stored_row(s, hour(i), wavy_pm2_5(s, i)) for s, i in keys]
+    features, folder = FeatureTable(spark, str(tmp_path / "store")), str(tmp_path / "training")
+    run_training_table(features.load(frame(spark, stored, FEATURE_SCHEMA)), weather, folder)
+    features.load(frame(spark, (stored[i] | {"co": 7.5} for i in (80, 83)), FEATURE_SCHEMA))
+    compared, between = [], training_table._between
+
+    def recording(rows, spans):
+        compared.append(between(rows, spans))
+        return compared[-1]
+
+    monkeypatch.setattr(training_table, "_between", recording)
+    changes = records(run_training_table(features, weather, folder), "epoch_s")
+    assert [(row["epoch_s"], row["change_kind"]) for row in changes] == [
+        (hour(80), "changed"),
+        (hour(83), "changed"),
+    ]
+    assert [rows.count() for rows in compared] == [4, 4]
