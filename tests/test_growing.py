@@ -63,6 +63,29 @@ def test_models_depend_on_neither_partitions_nor_blocks(examples, predicted, mon
     np.testing.assert_array_equal(predictions(examples.repartition(9)), predicted)
 
 
+def test_many_rows_grow_the_same_trees_in_batches(examples, predicted, monkeypatch):
+    batches, grow = [], growing.grow_levels
+    monkeypatch.setattr("plumecast.models.forest.BATCHING_ROWS", ROWS)
+    monkeypatch.setattr("plumecast.models.forest._BATCH_TREES", 4)
+    monkeypatch.setattr(growing, "grow_levels", lambda *a: batches.append(len(a[1])) or grow(*a))
+    np.testing.assert_array_equal(predictions(examples), predicted)
+    assert batches == [4, 4, 3]
+
+
+def test_bulk_predictions_equal_those_of_mllib_to_the_last_digit(examples):
+    # A constant label gives trees that are one leaf, and a step gives leaves at several depths.
+    step = F.when(F.col("co") > 0, F.col(TARGETS[2])).otherwise(0.0)
+    labels = {TARGETS[1]: F.lit(7.0), TARGETS[2]: step}
+    models = fit_models(examples.withColumns(labels), SETTINGS)
+    on_thresholds = examples.withColumns({name: F.col(name) + 0.25 for name in MODEL_INPUTS})
+    odd = F.get(F.array(F.lit(None), F.lit(float("nan")), "co"), (F.col("epoch_s") % 3).cast("int"))
+    rows = examples.union(on_thresholds.withColumns({"station_id": F.lit(2), "co": odd}))
+    for some in (models, models.only(3)):
+        found = some.predict_in_bulk(rows).orderBy(*READING_KEY).select(*PREDICTIONS.values())
+        expected = some.predict(rows).orderBy(*READING_KEY).select(*PREDICTIONS.values())
+        assert found.collect() == expected.collect()
+
+
 def test_millions_of_rows_share_one_set_of_shuffled_histograms():
     assert partition_count(20_000_000) <= 5
 
